@@ -8,11 +8,20 @@ checkpoint root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnlake.operators import features, marts, refine
-from txnlake.session import ensure_utc
-from txnlake.sources.tables import read_bronze
+from txnlake.operators import audit, features, marts, model, quality, refine, scores, scoring
+from txnlake.plans import batch, sql
+from txnlake.schema import SILVER_MODEL_INPUTS
+from txnlake.session import ensure_utc, scratch_path
+from txnlake.sources import landing
+from txnlake.sources.lake import Lake, publish, read_current
+from txnlake.sources.tables import (
+    ACCESS_REQUESTS, CARD_TXNS, FRAUD_SCORES, LANDING_FILES, read_bronze, read_table, table_path,
+)
+from txnlake.streaming import counts as counts_mod
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +144,245 @@ def speed_vs_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     ensure_utc(spark)
     bronze = read_bronze(spark, data_dir)
     return marts.speed_vs_batch_reconciliation(bronze, refine.silver_transactions(bronze))
+
+
+# --- data quality over bronze and landing lines ------------------------------------------
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.column_null_profile(read_bronze(spark, data_dir))
+
+
+def header_rows_in_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.header_rows_in_bronze(read_bronze(spark, data_dir))
+
+
+def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.late_rows_report(read_bronze(spark, data_dir))
+
+
+def unix_time_offset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.unix_time_offset_profile(read_bronze(spark, data_dir))
+
+
+def invalid_card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.invalid_card_numbers(read_bronze(spark, data_dir))
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.category_variants(read_bronze(spark, data_dir))
+
+
+def duplicate_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.duplicate_lines_by_file(read_bronze(spark, data_dir))
+
+
+def transactions_with_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.transactions_with_versions(read_bronze(spark, data_dir))
+
+
+def holder_profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.holder_profile_conflicts(read_bronze(spark, data_dir))
+
+
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.landing_file_inventory(read_table(spark, data_dir, LANDING_FILES))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.redelivered_files(read_table(spark, data_dir, LANDING_FILES))
+
+
+def csv_bad_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landing lines that do not parse cleanly to a quarantine table and return it.
+
+    Bronze is not touched: it keeps its permissive rows.
+    """
+    ensure_utc(spark)
+    lake = Lake(scratch_path(spark, "quarantine"))
+    bad = landing.bad_lines(read_table(spark, data_dir, LANDING_FILES))
+    return spark.read.parquet(publish(spark, bad, lake.quarantine_dir, lake.fmt))
+
+
+# --- stored scores ---------------------------------------------------------------------------
+
+def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return scores.prediction_counts(read_table(spark, data_dir, FRAUD_SCORES))
+
+
+def duplicate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return scores.duplicate_scores(read_table(spark, data_dir, FRAUD_SCORES))
+
+
+def scoring_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return scores.scoring_batch_summary(read_table(spark, data_dir, FRAUD_SCORES))
+
+
+def score_confusion_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return scores.score_confusion_by_model(read_table(spark, data_dir, FRAUD_SCORES),
+                                           read_bronze(spark, data_dir))
+
+
+def model_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.model_precision_recall(score_confusion_by_model(spark, data_dir))
+
+
+# --- access audit ------------------------------------------------------------------------------
+
+def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return audit.access_audit(read_table(spark, data_dir, ACCESS_REQUESTS))
+
+
+def access_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.access_audit_summary(access_audit(spark, data_dir))
+
+
+# --- scoring with the stand-in model ---------------------------------------------------------
+
+SCORE_OUTPUT = ["source_file", "Unnamed", "trans_num", "amt", "distancia_cliente_comerciante",
+                "category", "time_category", "fraud_prediction"]
+
+
+def stand_in_model(spark: SparkSession, lake: Lake):
+    """Save the stand-in rule model in the lake and load it back once, as a real model is."""
+    path = scoring.save_python_model(spark, scoring.RuleModel(), lake.model_dir("rule-model"))
+    return scoring.load_python_model(spark, path)
+
+
+def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows with features, scored by the stand-in model loaded once and broadcast."""
+    ensure_utc(spark)
+    model = stand_in_model(spark, Lake(scratch_path(spark, "score")))
+    featured = features.derive_features(read_bronze(spark, data_dir))
+    return scoring.score(featured, model).select(*SCORE_OUTPUT)
+
+
+def rule_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels against the stand-in rule's predictions over silver, in the JVM."""
+    featured = features.with_silver_features(_silver(spark, data_dir))
+    pred = scoring.rule_prediction(scoring.RuleModel(), SILVER_MODEL_INPUTS)
+    return scores.confusion_counts(featured.withColumn("fraud_prediction", pred), "fraude") \
+                 .select("fraude", "fraud_prediction", "total")
+
+
+# --- model training ------------------------------------------------------------------------------
+
+TRAIN_CUTOFF = "2024-07-01"
+
+
+def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    featured = features.with_silver_features(_silver(spark, data_dir))
+    complete = None
+    for c in SILVER_MODEL_INPUTS:
+        cond = F.col(c).isNotNull()
+        complete = cond if complete is None else complete & cond
+    return model.as_model_inputs(featured.where(complete), SILVER_MODEL_INPUTS)
+
+
+def train_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on labelled rows dated before the cut-off, save, reload, and score every
+    eligible row with the reloaded model."""
+    rows = _model_rows(spark, data_dir).where(F.col("fraude").isin(0, 1)) \
+        .withColumn("label", F.col("fraude").cast("double"))
+    lake = Lake(scratch_path(spark, "train"))
+    path = lake.model_dir("fraud-gbt")
+    rows = checkpointed(spark, rows, lake.path("staging", "model-rows"))
+    train = rows.where(F.col("data_transacao") < F.lit(TRAIN_CUTOFF).cast("timestamp"))
+    model.fit_fraud_classifier(train).write().save(path)
+    reloaded = PipelineModel.load(path)
+    return model.predict(reloaded, rows).select("id_transacao", "data_transacao", "fraude", "fraud_prediction")
+
+
+def train_learnable_label_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a tree on a label it can learn exactly and reproduce it on every eligible row."""
+    built = ((F.col("categoria") == F.lit(scoring.RULE_CATEGORY))
+             & (F.col("time_category") == F.lit("Noite"))).cast("int")
+    rows = _model_rows(spark, data_dir).withColumn("label_int", built) \
+        .withColumn("label", F.col("label_int").cast("double"))
+    lake = Lake(scratch_path(spark, "tree"))
+    rows = checkpointed(spark, rows, lake.path("staging", "model-rows"))
+    path = lake.model_dir("learnable-tree")
+    model.fit_decision_tree(rows).write().save(path)
+    scored = model.predict(PipelineModel.load(path), rows)
+    return scored.select("id_transacao", "categoria", "time_category",
+                         F.col("label_int").alias("label"), "fraud_prediction")
+
+
+def checkpointed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to shared storage and read it back, cutting its lineage.
+
+    Iterative training reads its input many times; a written table is computed once and
+    survives the loss of an executor.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- live counters over stored tables ------------------------------------------------------
+
+def _run_counter(spark: SparkSession, counts: DataFrame, name: str) -> DataFrame:
+    lake = Lake(scratch_path(spark, name))
+    query = counts_mod.start_counter(spark, counts, lake.gold_dir(name), lake.checkpoint(name),
+                                     available_now=True)
+    query.awaitTermination()
+    return read_current(spark, lake.gold_dir(name), lake.fmt)
+
+
+def live_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction counts kept by a stream over the stored scores, one file per batch."""
+    ensure_utc(spark)
+    schema = read_table(spark, data_dir, FRAUD_SCORES).schema
+    stream = counts_mod.stream_table(spark, data_dir, FRAUD_SCORES, schema, max_files_per_trigger=1)
+    return _run_counter(spark, counts_mod.prediction_count_stream(stream), "live_prediction_counts")
+
+
+def windowed_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    schema = read_table(spark, data_dir, FRAUD_SCORES).schema
+    stream = counts_mod.stream_table(spark, data_dir, FRAUD_SCORES, schema, max_files_per_trigger=1)
+    return _run_counter(spark, counts_mod.windowed_prediction_count_stream(stream),
+                        "windowed_prediction_counts")
+
+
+def streaming_fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    schema = read_table(spark, data_dir, CARD_TXNS).schema
+    stream = counts_mod.stream_table(spark, data_dir, CARD_TXNS, schema, max_files_per_trigger=1)
+    return _run_counter(spark, counts_mod.category_fraud_rate_stream(stream),
+                        "streaming_fraud_rate_by_category")
+
+
+# --- batch pipeline pieces over the given bronze ---------------------------------------------
+
+def gold_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver and the three marts over the given bronze table; return the marts in
+    long form."""
+    ensure_utc(spark)
+    lake = Lake(scratch_path(spark, "gold"), history=table_path(data_dir, CARD_TXNS))
+    silver_path = batch.rebuild_silver(spark, lake)
+    batch.refresh_gold_marts(spark, lake, spark.read.parquet(silver_path))
+    return batch.marts_long(spark, lake)
+
+
+def lake_sql(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
+    """Build silver and the marts over the given bronze, name the tables, answer ``text``."""
+    ensure_utc(spark)
+    lake = Lake(scratch_path(spark, "lake"), history=table_path(data_dir, CARD_TXNS))
+    silver_path = batch.rebuild_silver(spark, lake)
+    batch.refresh_gold_marts(spark, lake, spark.read.parquet(silver_path))
+    return sql.lake_sql(spark, lake, text or sql.CATEGORY_OVERVIEW_SQL)
