@@ -62,3 +62,21 @@ def access_audit_summary(audited: DataFrame) -> DataFrame:
     return audited.groupBy("user_name", "table_name").agg(
         F.count_if(F.col("allowed")).alias("allowed"),
         F.count_if(~F.col("allowed")).alias("denied"))
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------------
+
+ACCESS_AUDIT_SQL = """
+SELECT *, coalesce(
+  (user_name IN ('analista', 'cientista') AND catalog_name = 'delta' AND schema_name = 'default'
+     AND table_name IN ('live_deteccao_fraude', 'taxa_fraude_por_categoria',
+                        'total_transacoes_por_comerciante', 'valor_medio_por_faixa_etaria')
+     AND privilege = 'SELECT')
+  OR (user_name = 'cientista' AND catalog_name = 'delta' AND schema_name = 'default'
+     AND table_name = 'bronze_transactions' AND privilege = 'SELECT'), false) AS allowed
+FROM access_requests"""
+
+ACCESS_AUDIT_SUMMARY_SQL = f"""
+SELECT user_name, table_name, count(*) FILTER (WHERE allowed) AS allowed,
+       count(*) FILTER (WHERE NOT allowed) AS denied
+FROM ({ACCESS_AUDIT_SQL}) a GROUP BY user_name, table_name"""

@@ -199,3 +199,103 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
                  .agg(count_where(F.col("line") == F.col("_copy_line")).alias("_same")))
     return (same.where(F.col("_same") == F.col("lines"))
                 .select("file_path", "file_time", "copy_of_path", "copy_of_time", "lines"))
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------------
+
+_HEADER_ROW_SQL = """(cc_num IS NOT DISTINCT FROM 'cc_num' AND merchant IS NOT DISTINCT FROM 'merchant'
+    AND category IS NOT DISTINCT FROM 'category' AND "first" IS NOT DISTINCT FROM 'first'
+    AND "last" IS NOT DISTINCT FROM 'last' AND gender IS NOT DISTINCT FROM 'gender'
+    AND street IS NOT DISTINCT FROM 'street' AND city IS NOT DISTINCT FROM 'city'
+    AND state IS NOT DISTINCT FROM 'state' AND zip IS NOT DISTINCT FROM 'zip'
+    AND job IS NOT DISTINCT FROM 'job' AND trans_num IS NOT DISTINCT FROM 'trans_num'
+    AND merch_zipcode IS NOT DISTINCT FROM 'merch_zipcode' AND "Unnamed" IS NULL
+    AND trans_date_trans_time IS NULL AND amt IS NULL AND lat IS NULL AND "long" IS NULL
+    AND city_pop IS NULL AND dob IS NULL AND unix_time IS NULL AND merch_lat IS NULL
+    AND merch_long IS NULL AND is_fraud IS NULL)"""
+
+_BRONZE_COLUMN_NAMES = TRANSACTION_COLUMNS + ["source_file"]
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS "rows", count(*) FILTER (WHERE "{c}" IS NULL) AS nulls
+FROM card_txns""" for c in _BRONZE_COLUMN_NAMES)
+
+HEADER_ROWS_IN_BRONZE_SQL = f"""
+SELECT source_file, count(*) AS header_rows FROM card_txns WHERE {_HEADER_ROW_SQL} GROUP BY source_file"""
+
+LATE_ROWS_REPORT_SQL = """
+WITH d AS (
+  SELECT TRY_CAST(nullif(regexp_extract(source_file, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1), '') AS DATE) AS file_date,
+         DATE '1970-01-01' + CAST(floor(epoch(trans_date_trans_time) / 86400) AS INTEGER) AS day
+  FROM card_txns WHERE trans_date_trans_time IS NOT NULL)
+SELECT file_date, count(*) AS "rows", count(*) FILTER (WHERE file_date - day > 0) AS late_rows,
+       CAST(max(CASE WHEN file_date - day > 0 THEN file_date - day END) AS INTEGER) AS max_days_late
+FROM d GROUP BY file_date"""
+
+UNIX_TIME_OFFSET_PROFILE_SQL = """
+SELECT unix_time - CAST(floor(epoch(trans_date_trans_time)) AS BIGINT) AS offset_seconds,
+       count(*) AS "rows", count(DISTINCT cc_num) AS cards
+FROM card_txns WHERE unix_time IS NOT NULL AND trans_date_trans_time IS NOT NULL
+GROUP BY offset_seconds"""
+
+INVALID_CARD_NUMBERS_SQL = """
+SELECT cc_num, count(*) AS "rows" FROM card_txns
+WHERE NOT coalesce(regexp_full_match(cc_num, '[0-9]{12,19}'), false)
+GROUP BY cc_num"""
+
+CATEGORY_VARIANTS_SQL = """
+WITH v AS (SELECT category, count(*) AS "rows",
+                  lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS norm
+           FROM card_txns WHERE category IS NOT NULL GROUP BY category)
+SELECT norm, category, "rows" FROM v
+WHERE norm IN (SELECT norm FROM v GROUP BY norm HAVING count(*) > 1)"""
+
+DUPLICATE_LINES_BY_FILE_SQL = """
+SELECT source_file, count(*) AS "rows",
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM card_txns d WHERE d.source_file = t.source_file)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM card_txns d WHERE d.source_file = t.source_file))
+         AS repeated_rows
+FROM card_txns t GROUP BY source_file"""
+
+TRANSACTIONS_WITH_VERSIONS_SQL = f"""
+WITH k AS (SELECT * FROM card_txns WHERE trans_num IS NOT NULL),
+v AS (SELECT trans_num, count(*) AS versions, count(DISTINCT is_fraud) > 1 AS labels_differ,
+             count(DISTINCT amt) > 1 AS amounts_differ
+      FROM (SELECT DISTINCT {", ".join(f'"{c}"' for c in TRANSACTION_COLUMNS)} FROM k) d
+      GROUP BY trans_num HAVING count(*) > 1),
+f AS (SELECT trans_num, count(DISTINCT source_file) AS files FROM k GROUP BY trans_num)
+SELECT v.trans_num, versions, files, labels_differ, amounts_differ FROM v JOIN f USING (trans_num)"""
+
+HOLDER_PROFILE_CONFLICTS_SQL = """
+SELECT cc_num, count(DISTINCT ("first", "last", gender, street, city, state, zip, dob, job)) AS profiles,
+       count(*) AS "rows"
+FROM card_txns WHERE cc_num IS NOT NULL GROUP BY cc_num
+HAVING count(DISTINCT ("first", "last", gender, street, city, state, zip, dob, job)) > 1"""
+
+LANDING_FILE_INVENTORY_SQL = """
+WITH v AS (
+  SELECT file_path, file_time, count(*) AS lines, arg_min(line, line_no) AS first_line,
+         bool_and(suffix(line, chr(13))) AS crlf,
+         count(*) FILTER (WHERE regexp_replace(line, '\\r$', '') = '') AS blank_lines
+  FROM landing_files GROUP BY file_path, file_time),
+h AS (
+  SELECT *, prefix(first_line, chr(65279)) AS has_bom,
+         prefix(regexp_replace(regexp_replace(first_line, '^' || chr(65279), ''), '\\r$', ''),
+                ',trans_date_trans_time,cc_num,') AS has_header
+  FROM v)
+SELECT file_path, file_time, lines, has_bom, has_header, crlf, blank_lines,
+       lines - blank_lines - CASE WHEN has_header THEN 1 ELSE 0 END AS data_lines,
+       file_time = min(file_time) OVER (PARTITION BY file_path) AS first_version
+FROM h"""
+
+REDELIVERED_FILES_SQL = """
+WITH c AS (
+  SELECT file_path, file_time, count(*) AS lines,
+         string_agg(line, chr(10) ORDER BY line_no) AS content
+  FROM landing_files GROUP BY file_path, file_time),
+p AS (
+  SELECT a.file_path, a.file_time, b.file_path AS copy_of_path, b.file_time AS copy_of_time, a.lines,
+         row_number() OVER (PARTITION BY a.file_path, a.file_time ORDER BY b.file_time, b.file_path) AS rn
+  FROM c a JOIN c b ON a.content = b.content AND a.lines = b.lines AND a.file_path <> b.file_path
+   AND (b.file_time < a.file_time OR (b.file_time = a.file_time AND b.file_path < a.file_path)))
+SELECT file_path, file_time, copy_of_path, copy_of_time, lines FROM p WHERE rn = 1"""

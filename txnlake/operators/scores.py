@@ -105,3 +105,49 @@ def model_precision_recall(confusion: DataFrame) -> DataFrame:
 def confusion_counts(labelled: DataFrame, label: str, prediction: str = "fraud_prediction") -> DataFrame:
     """Rows per (label, prediction) pair, NULLs as their own values."""
     return labelled.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("total"))
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------------
+
+PREDICTION_COUNTS_SQL = """
+SELECT count(*) AS total, fraud_prediction FROM fraud_scores GROUP BY fraud_prediction"""
+
+DUPLICATE_SCORES_SQL = """
+WITH s AS (SELECT DISTINCT score_id, trans_num, source_file, fraud_prediction
+           FROM fraud_scores WHERE trans_num IS NOT NULL)
+SELECT trans_num, count(DISTINCT score_id) AS scores, count(DISTINCT source_file) AS files,
+       coalesce(count(DISTINCT fraud_prediction) > 1, false) AS predictions_differ
+FROM s GROUP BY trans_num HAVING count(DISTINCT score_id) > 1"""
+
+SCORING_BATCH_SUMMARY_SQL = """
+SELECT batch_id, max(scored_at) AS scored_at, count(*) AS "rows",
+       count(DISTINCT score_id) AS distinct_scores, count(*) - count(DISTINCT score_id) AS rewritten_rows,
+       count(DISTINCT score_id) FILTER (WHERE fraud_prediction = 1.0) AS predicted_fraud,
+       count(DISTINCT score_id) FILTER (WHERE fraud_prediction IS NULL) AS null_predictions,
+       count(DISTINCT source_file) AS files
+FROM fraud_scores GROUP BY batch_id"""
+
+_LABELS_SQL = """SELECT trans_num,
+         CAST(CASE WHEN bool_or(is_fraud = 1) THEN 1 WHEN bool_or(is_fraud = 0) THEN 0 END AS INTEGER) AS label
+  FROM card_txns WHERE trans_num IS NOT NULL GROUP BY trans_num"""
+
+SCORE_CONFUSION_BY_MODEL_SQL = f"""
+WITH l AS ({_LABELS_SQL}),
+s AS (SELECT DISTINCT score_id, model_version, trans_num, fraud_prediction
+      FROM fraud_scores WHERE trans_num IS NOT NULL)
+SELECT model_version, label, fraud_prediction, count(DISTINCT score_id) AS total
+FROM s LEFT JOIN l USING (trans_num) GROUP BY model_version, label, fraud_prediction"""
+
+MODEL_PRECISION_RECALL_SQL = f"""
+WITH c AS ({SCORE_CONFUSION_BY_MODEL_SQL}),
+m AS (SELECT model_version,
+             coalesce(sum(total) FILTER (WHERE label = 1 AND fraud_prediction = 1.0), 0) AS true_pos,
+             coalesce(sum(total) FILTER (WHERE label = 0 AND fraud_prediction = 1.0), 0) AS false_pos,
+             coalesce(sum(total) FILTER (WHERE label = 1 AND fraud_prediction = 0.0), 0) AS false_neg,
+             coalesce(sum(total) FILTER (WHERE label = 0 AND fraud_prediction = 0.0), 0) AS true_neg
+      FROM c GROUP BY model_version)
+SELECT model_version, CAST(true_pos AS BIGINT) AS true_pos, CAST(false_pos AS BIGINT) AS false_pos,
+       CAST(false_neg AS BIGINT) AS false_neg, CAST(true_neg AS BIGINT) AS true_neg,
+       true_pos / nullif(true_pos + false_pos, 0) AS "precision",
+       true_pos / nullif(true_pos + false_neg, 0) AS recall
+FROM m"""

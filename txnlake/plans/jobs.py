@@ -56,6 +56,14 @@ def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver(spark, data_dir)
 
 
+def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver from the given bronze table, replace the stored silver whole, and
+    return the stored table."""
+    ensure_utc(spark)
+    lake = Lake(scratch_path(spark, "silver"), history=table_path(data_dir, CARD_TXNS))
+    return spark.read.parquet(batch.rebuild_silver(spark, lake))
+
+
 # --- gold marts and dashboard ----------------------------------------------------------
 
 def avg_amount_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
