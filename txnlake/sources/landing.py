@@ -136,18 +136,27 @@ def ingested_lines(lines: DataFrame, header: bool = True) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Ingested lines that do not parse cleanly: a field count other than 24, or a
-    non-empty field among the first 24 that its column's type cannot hold."""
-    fields = split_fields(clean_line(F.col("line")))
-    parsed = ingested_lines(lines).withColumn("_f", fields)
-    flags = []
-    for i, (name, sql_type) in enumerate(TRANSACTION_FIELDS):
-        value = F.get(F.col("_f"), i)
-        bad = value.isNotNull() & (value != "") & ~F.coalesce(field_fits(value, sql_type), F.lit(False))
-        flags.append(F.when(bad, F.lit(name)))
-    bad_fields = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    non-empty field among the first 24 that its column's type cannot hold.
+
+    The line is split once; the 24 checks are one higher-order function over the split
+    fields paired with the column names and types, so the split is not repeated per field.
+    """
+    meta = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type"))
+                     for n, t in TRANSACTION_FIELDS])
+
+    def check(value: Column, column: Column) -> Column:
+        fits = F.lit(True)
+        for sql_type in sorted({t for _, t in TRANSACTION_FIELDS} - {"STRING"}):
+            fits = F.when(column["type"] == sql_type, field_fits(value, sql_type)).otherwise(fits)
+        bad = value.isNotNull() & (value != "") & ~F.coalesce(fits, F.lit(False))
+        return F.when(bad, column["name"])
+
+    parsed = ingested_lines(lines).withColumn("_f", split_fields(clean_line(F.col("line"))))
+    first24 = F.slice(F.col("_f"), 1, len(TRANSACTION_FIELDS))
+    flags = F.zip_with(first24, F.slice(meta, 1, F.size(first24)), check)
     return (parsed.select("line_id", "file_path", "line_no",
                           F.size("_f").cast("int").alias("field_count"),
-                          bad_fields.alias("bad_fields"))
+                          F.filter(flags, lambda x: x.isNotNull()).alias("bad_fields"))
                   .where((F.col("field_count") != len(TRANSACTION_FIELDS)) | (F.size("bad_fields") > 0)))
 
 
