@@ -1,0 +1,71 @@
+"""A plain-Python reading of landing CSV text, to check the Spark ingest against."""
+
+from __future__ import annotations
+
+import csv
+import datetime as dt
+import re
+
+from txnlake.schema import TRANSACTION_FIELDS
+
+INT_RE = re.compile(r"^[+-]?[0-9]+$")
+DOUBLE_RE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+def split(line: str) -> list[str]:
+    return next(csv.reader([line], quotechar='"', doublequote=True))
+
+
+def convert(value: str | None, sql_type: str):
+    if value is None or value == "":
+        return None
+    if sql_type == "STRING":
+        return value
+    if sql_type in ("INT", "BIGINT"):
+        if not INT_RE.match(value):
+            return None
+        n = int(value)
+        bound = 2 ** 31 if sql_type == "INT" else 2 ** 63
+        return n if -bound <= n < bound else None
+    if sql_type == "DOUBLE":
+        return float(value) if DOUBLE_RE.match(value) else None
+    if sql_type == "DATE":
+        try:
+            return dt.datetime.strptime(value, "%Y-%m-%d").date()
+        except ValueError:
+            return None
+    if sql_type == "TIMESTAMP":
+        try:
+            return dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+    raise ValueError(sql_type)
+
+
+def data_lines(text: str, header: bool) -> list[str]:
+    if text.startswith("﻿"):
+        text = text[1:]
+    out = []
+    for i, line in enumerate(text.split("\n")):
+        line = line[:-1] if line.endswith("\r") else line
+        if (header and i == 0) or line == "":
+            continue
+        out.append(line)
+    return out
+
+
+def parse_file(text: str, source_file: str, header: bool = True) -> list[tuple]:
+    rows = []
+    for line in data_lines(text, header):
+        fields = split(line)
+        values = [convert(fields[i] if i < len(fields) else None, t)
+                  for i, (_, t) in enumerate(TRANSACTION_FIELDS)]
+        rows.append(tuple(values) + (source_file,))
+    return rows
+
+
+def bad_fields(line: str) -> tuple[int, list[str]]:
+    fields = split(line)
+    bad = [name for (name, t), v in zip(TRANSACTION_FIELDS, fields)
+           if v != "" and t != "STRING" and convert(v, t) is None]
+    return len(fields), bad

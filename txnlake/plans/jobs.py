@@ -355,14 +355,14 @@ def live_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction counts kept by a stream over the stored scores, one file per batch."""
     ensure_utc(spark)
     schema = read_table(spark, data_dir, FRAUD_SCORES).schema
-    stream = counts_mod.stream_table(spark, data_dir, FRAUD_SCORES, schema, max_files_per_trigger=1)
+    stream = counts_mod.stream_table(spark, table_path(data_dir, FRAUD_SCORES), schema, max_files_per_trigger=1)
     return _run_counter(spark, counts_mod.prediction_count_stream(stream), "live_prediction_counts")
 
 
 def windowed_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     schema = read_table(spark, data_dir, FRAUD_SCORES).schema
-    stream = counts_mod.stream_table(spark, data_dir, FRAUD_SCORES, schema, max_files_per_trigger=1)
+    stream = counts_mod.stream_table(spark, table_path(data_dir, FRAUD_SCORES), schema, max_files_per_trigger=1)
     return _run_counter(spark, counts_mod.windowed_prediction_count_stream(stream),
                         "windowed_prediction_counts")
 
@@ -370,7 +370,7 @@ def windowed_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     schema = read_table(spark, data_dir, CARD_TXNS).schema
-    stream = counts_mod.stream_table(spark, data_dir, CARD_TXNS, schema, max_files_per_trigger=1)
+    stream = counts_mod.stream_table(spark, table_path(data_dir, CARD_TXNS), schema, max_files_per_trigger=1)
     return _run_counter(spark, counts_mod.category_fraud_rate_stream(stream),
                         "streaming_fraud_rate_by_category")
 

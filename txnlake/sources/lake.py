@@ -96,6 +96,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Version directories of a table whose write committed, oldest first."""
     fs, hpath = _fs(spark, table_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions import fraud_count, rate_percent
-from txnlake.sources.lake import publish
+from txnlake.sources.lake import is_directory, publish
 
 # Shuffle partitions of a counter's state; fixed by its checkpoint once started.
 STATE_PARTITIONS = 8
@@ -64,12 +64,14 @@ def start_counter(spark: SparkSession, counts: DataFrame, table_dir: str, checkp
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema,
+def stream_table(spark: SparkSession, path: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet files of one table (``<name>.parquet`` or ``<name>/``) as a stream."""
-    reader = (spark.readStream.schema(schema)
-                   .option("pathGlobFilter", f"{name}*")
-                   .option("recursiveFileLookup", "true"))
+    """Read a Parquet table as a stream: every file under a directory (nested folders
+    included), or a single file, which the file source can only watch through its folder."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
