@@ -12,10 +12,8 @@ from txnlake.session import build_session  # isort: skip
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="txnlake-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="txnlake-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnlake-tests-"))
     yield session
     session.stop()
 

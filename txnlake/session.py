@@ -53,13 +53,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     neither is set -- a local session, as in tests -- a fresh local folder is made and
     registered, so later calls in the same session share it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnlake-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="txnlake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
