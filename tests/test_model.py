@@ -34,7 +34,7 @@ def test_saved_pipeline_predicts_identically(spark):
             for a, d, c, p, lbl in [(10, 0.1, "x", "Noite", 0), (500, 2.0, "y", "Noite", 1),
                                     (20, 0.3, "x", "Tarde", 0), (700, 1.5, "y", "Madrugada", 1)] * 25]
     df = spark.createDataFrame(rows, "f0 DOUBLE, f1 DOUBLE, f2 STRING, f3 STRING, label DOUBLE")
-    fitted = model.fit_fraud_classifier(df, max_iter=5)
+    fitted = model.fit_fraud_classifier(df, trees=5)
     path = tempfile.mkdtemp(prefix="model-") + "/gbt"
     fitted.write().save(path)
     a = [r.fraud_prediction for r in model.predict(fitted, df).collect()]

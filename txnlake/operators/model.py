@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -47,16 +47,27 @@ def _max_bins(cat, part) -> int:
     return max(32, len(cat.labelsArray[0]) + 1, len(part.labelsArray[0]) + 1)
 
 
-def fit_fraud_classifier(train: DataFrame, seed: int = 7, max_iter: int = 40,
-                         max_depth: int = 5) -> PipelineModel:
-    """Gradient-boosted trees on the four inputs, with the decision threshold tuned for F1
-    on the training rows.  ``train`` carries ``f0``..``f3`` and ``label`` (0 or 1)."""
+def fit_fraud_classifier(train: DataFrame, seed: int = 7, kind: str = "forest",
+                         trees: int = 50, max_depth: int = 8, max_iter: int = 20) -> PipelineModel:
+    """A tree ensemble on the four inputs, with the decision threshold tuned for F1 on the
+    training rows.  ``train`` carries ``f0``..``f3`` and ``label`` (0 or 1).
+
+    ``kind="forest"`` grows all trees of a random forest together, one pass over the data
+    per tree level; ``kind="gbt"`` boosts ``max_iter`` trees one after another.
+    """
     cat, part = _indexers(train)
     assembler = _assembler()
     prepared = assembler.transform(part.transform(cat.transform(train)))
-    gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=max_iter,
-                        maxDepth=max_depth, maxBins=_max_bins(cat, part), seed=seed)
-    fitted = gbt.fit(prepared)
+    bins = _max_bins(cat, part)
+    if kind == "forest":
+        estimator = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=trees,
+                                           maxDepth=max_depth, maxBins=bins, seed=seed)
+    elif kind == "gbt":
+        estimator = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=max_iter,
+                                  maxDepth=min(max_depth, 5), maxBins=bins, seed=seed)
+    else:
+        raise ValueError(kind)
+    fitted = estimator.fit(prepared)
     threshold = tune_threshold(fitted.transform(prepared))
     fitted.setThresholds([1.0 - threshold, threshold])
     return PipelineModel(stages=[cat, part, assembler, fitted])

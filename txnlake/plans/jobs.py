@@ -308,7 +308,7 @@ def train_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _model_rows(spark, data_dir).where(F.col("fraude").isin(0, 1)) \
         .withColumn("label", F.col("fraude").cast("double"))
     lake = Lake(scratch_path(spark, "train"))
-    path = lake.model_dir("fraud-gbt")
+    path = lake.model_dir("fraud-forest")
     rows = checkpointed(spark, rows, lake.path("staging", "model-rows"))
     train = rows.where(F.col("data_transacao") < F.lit(TRAIN_CUTOFF).cast("timestamp"))
     model.fit_fraud_classifier(train).write().save(path)
