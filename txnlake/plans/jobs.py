@@ -19,7 +19,8 @@ from txnlake.session import ensure_utc, scratch_path
 from txnlake.sources import landing
 from txnlake.sources.lake import Lake, publish, read_current
 from txnlake.sources.tables import (
-    ACCESS_REQUESTS, CARD_TXNS, FRAUD_SCORES, LANDING_FILES, read_bronze, read_table, table_path,
+    ACCESS_REQUESTS, CARD_TXNS, FRAUD_SCORES, LANDING_FILES, read_bronze, read_table, spread_for_cpu,
+    table_path,
 )
 from txnlake.streaming import counts as counts_mod
 
@@ -218,7 +219,7 @@ def csv_bad_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     lake = Lake(scratch_path(spark, "quarantine"))
-    bad = landing.bad_lines(read_table(spark, data_dir, LANDING_FILES))
+    bad = landing.bad_lines(spread_for_cpu(read_table(spark, data_dir, LANDING_FILES)))
     return spark.read.parquet(publish(spark, bad, lake.quarantine_dir, lake.fmt))
 
 
@@ -276,7 +277,7 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows with features, scored by the stand-in model loaded once and broadcast."""
     ensure_utc(spark)
     model = stand_in_model(spark, Lake(scratch_path(spark, "score")))
-    featured = features.derive_features(read_bronze(spark, data_dir))
+    featured = features.derive_features(spread_for_cpu(read_bronze(spark, data_dir)))
     return scoring.score(featured, model).select(*SCORE_OUTPUT)
 
 
