@@ -19,6 +19,7 @@ from txnlake.functions import (
 )
 from txnlake.operators.features import SILVER_FEATURES_SQL_SELECT, with_silver_features
 from txnlake.operators.refine import SILVER_TRANSACTIONS_SQL
+from txnlake.schema import TRANSACTION_COLUMNS
 
 TOP_K = 10
 # Relative standard deviation of the distinct-card sketch (HyperLogLog++).
@@ -192,21 +193,22 @@ def approx_amount_quantiles_by_category(silver: DataFrame,
                           F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def speed_vs_batch_reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def speed_vs_batch_reconciliation(bronze: DataFrame) -> DataFrame:
     """Rows per category as the scoring path sees them (no header rows, repeats kept)
     against the rows silver keeps.
 
-    Both sides are tagged and unioned, then aggregated once: no join, one shuffle.
+    One scan and one distinct-row aggregate carrying each row's count: whether a row is
+    a header line depends only on its transaction columns, so the copies of a distinct row
+    are all header or all data.  Summing the counts of data rows gives the speed path's
+    rows; counting distinct rows gives silver's.
     """
-    speed = (bronze.where(~is_header_row())
-                   .select("category", F.lit(1).alias("_s"), F.lit(0).alias("_b")))
-    batch = silver.select(F.col("categoria").alias("category"), F.lit(0).alias("_s"),
-                          F.lit(1).alias("_b"))
-    return (speed.unionByName(batch)
-                 .groupBy("category")
-                 .agg(F.sum("_s").cast("bigint").alias("speed_rows"),
-                      F.sum("_b").cast("bigint").alias("silver_rows"))
-                 .withColumn("extra_rows", F.col("speed_rows") - F.col("silver_rows")))
+    distinct_rows = (bronze.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+                           .withColumn("_header", is_header_row()))
+    return (distinct_rows.groupBy("category")
+                         .agg(F.sum(F.when(~F.col("_header"), F.col("_n")).otherwise(0)).cast("bigint")
+                              .alias("speed_rows"),
+                              F.count(F.lit(1)).alias("silver_rows"))
+                         .withColumn("extra_rows", F.col("speed_rows") - F.col("silver_rows")))
 
 
 __all__ = [

@@ -160,13 +160,15 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
     A version's content is fingerprinted without collecting it: the line count and the
     sums of two independent 64-bit hashes of (line_no, line), which partial aggregation
-    computes per task.  Within a class of equal fingerprints, ordered by (file_time,
-    file_path), the earliest version ``first`` and the earliest version under another
-    path than ``first``'s (``second``) are found by aggregation.  A version's copy is
-    ``first`` when its path differs from ``first``'s, else ``second`` when that is
+    computes per task.  The fingerprints -- one small row per version -- are checkpointed,
+    so the lines are scanned once for them.  Within a class of equal fingerprints, ordered
+    by (file_time, file_path), the earliest version ``first`` and the earliest version
+    under another path than ``first``'s (``second``) are found by aggregation.  A version's
+    copy is ``first`` when its path differs from ``first``'s, else ``second`` when that is
     earlier -- one candidate per version, never all pairs of a class.  Each candidate is
-    then confirmed exactly by joining the two versions' lines on line number, so a hash
-    collision cannot report a false copy.
+    then confirmed exactly in one more pass over the lines: every line of the two versions
+    is tagged with its pair and side, and the pair holds when every line number carries
+    the same text on both sides.  A hash collision can therefore never report a false copy.
     """
     h1 = F.xxhash64(F.col("line_no"), F.col("line"))
     h2 = F.xxhash64(F.lit("second-hash"), F.col("line"), F.col("line_no"))
@@ -174,7 +176,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(h1.cast("decimal(38,0)")).alias("_f1"),
         F.sum(h2.cast("decimal(38,0)")).alias("_f2"),
-    )
+    ).checkpoint()
     fp = ["lines", "_f1", "_f2"]
     version = F.struct(F.col("file_time"), F.col("file_path"))
     first = versions.groupBy(*fp).agg(F.min(version).alias("_first"))
@@ -189,16 +191,22 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
                      .select("file_path", "file_time",
                              F.col("_copy.file_path").alias("copy_of_path"),
                              F.col("_copy.file_time").alias("copy_of_time"), "lines"))
-    mine = lines.select("file_path", "file_time", "line_no", "line")
-    theirs = lines.select(F.col("file_path").alias("copy_of_path"),
-                          F.col("file_time").alias("copy_of_time"),
-                          "line_no", F.col("line").alias("_copy_line"))
-    same = (pairs.join(mine, ["file_path", "file_time"])
-                 .join(theirs, ["copy_of_path", "copy_of_time", "line_no"])
-                 .groupBy("file_path", "file_time", "copy_of_path", "copy_of_time", "lines")
-                 .agg(count_where(F.col("line") == F.col("_copy_line")).alias("_same")))
-    return (same.where(F.col("_same") == F.col("lines"))
-                .select("file_path", "file_time", "copy_of_path", "copy_of_time", "lines"))
+    pair_key = ["_pair_path", "_pair_time"]
+    sides = (pairs.select(F.col("file_path").alias("_pair_path"), F.col("file_time").alias("_pair_time"),
+                          "file_path", "file_time", F.lit(0).alias("_side"))
+                  .unionByName(pairs.select(F.col("file_path").alias("_pair_path"),
+                                            F.col("file_time").alias("_pair_time"),
+                                            F.col("copy_of_path").alias("file_path"),
+                                            F.col("copy_of_time").alias("file_time"), F.lit(1).alias("_side"))))
+    per_line = (lines.join(sides, ["file_path", "file_time"])
+                     .groupBy(*pair_key, "line_no")
+                     .agg(F.countDistinct("_side").alias("_sides"),
+                          F.min("line").alias("_lo"), F.max("line").alias("_hi")))
+    matched = (per_line.groupBy(*pair_key)
+                       .agg(count_where((F.col("_sides") == 2) & (F.col("_lo") == F.col("_hi"))).alias("_same")))
+    return (pairs.join(matched, (pairs.file_path == matched._pair_path) & (pairs.file_time == matched._pair_time))
+                 .where(F.col("_same") == F.col("lines"))
+                 .select("file_path", "file_time", "copy_of_path", "copy_of_time", "lines"))
 
 
 # --- SQL statements of the same results, for DuckDB ---------------------------------------

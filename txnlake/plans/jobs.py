@@ -151,8 +151,7 @@ def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> D
 
 def speed_vs_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    bronze = read_bronze(spark, data_dir)
-    return marts.speed_vs_batch_reconciliation(bronze, refine.silver_transactions(bronze))
+    return marts.speed_vs_batch_reconciliation(read_bronze(spark, data_dir))
 
 
 # --- data quality over bronze and landing lines ------------------------------------------
