@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.operators import audit, features, marts, model, quality, refine, scores, scoring
+from txnlake.operators import audit, features, insights, marts, model, quality, refine, scores, scoring
 from txnlake.plans import batch, sql
 from txnlake.schema import SILVER_MODEL_INPUTS
 from txnlake.session import ensure_utc, scratch_path
@@ -394,3 +394,23 @@ def lake_sql(spark: SparkSession, data_dir: str, text: str | None = None) -> Dat
     silver_path = batch.rebuild_silver(spark, lake)
     batch.refresh_gold_marts(spark, lake, spark.read.parquet(silver_path))
     return sql.lake_sql(spark, lake, text or sql.CATEGORY_OVERVIEW_SQL)
+
+
+# --- further fraud analytics ----------------------------------------------------------------
+
+def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.card_velocity_alerts(_silver(spark, data_dir))
+
+
+def merchant_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.merchant_distance_outliers(_silver(spark, data_dir))
+
+
+def chargeback_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return insights.chargeback_latency(read_bronze(spark, data_dir))
+
+
+def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return insights.model_drift_by_month(read_table(spark, data_dir, FRAUD_SCORES), read_bronze(spark, data_dir))
