@@ -70,3 +70,15 @@ def test_incremental_silver_equals_full_rebuild(spark, sf001):
     batch.refresh_silver(spark, lake, new)
     full = refine.silver_transactions(old.unionByName(new))
     assert normalized(read_current(spark, lake.silver_dir).collect()) == normalized(full.collect())
+
+
+def test_incremental_refresh_reads_only_the_new_rows_days(spark, sf001):
+    from datetime import date
+    assert batch.day_ranges([date(2024, 1, 3), date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 9)]) == \
+        [(date(2024, 1, 1), date(2024, 1, 3)), (date(2024, 1, 9), date(2024, 1, 9))]
+    silver = refine.silver_transactions(read_bronze(spark, sf001))
+    cond = batch.time_filter([date(2024, 1, 1)], has_null=True)
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"))
+    stored = spark.read.parquet(publish(spark, silver.sortWithinPartitions("data_transacao"), lake.silver_dir))
+    pushed = stored.where(cond)._jdf.queryExecution().executedPlan().toString()
+    assert "data_transacao" in pushed.split("PushedFilters")[1].split("]")[0]

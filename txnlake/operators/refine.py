@@ -47,24 +47,6 @@ def age_at_transaction(bronze: DataFrame) -> DataFrame:
     return aged.select("trans_num", "trans_date_trans_time", "dob", "idade", "faixa_etaria")
 
 
-def append_new_distinct(silver: DataFrame, new_bronze: DataFrame) -> DataFrame:
-    """Rows of ``new_bronze`` that silver lacks, deduplicated and in silver's shape.
-
-    A left anti join against silver's 24 transaction columns (NULLs equal) keeps only
-    unseen rows; existing silver rows are not touched.  The join keys are the whole row,
-    so no single key value can dominate a partition unless the rows are identical -- and
-    identical rows are collapsed by the dedup before the join.
-    """
-    fresh = silver_transactions(new_bronze)
-    keys = [c for c in fresh.columns if c not in ("idade", "faixa_etaria")]
-    existing = silver.select(*keys)
-    cond = None
-    for k in keys:
-        c = fresh[k].eqNullSafe(existing[k])
-        cond = c if cond is None else cond & c
-    return fresh.join(existing, cond, "left_anti")
-
-
 # --- SQL statements of the same results, for DuckDB over ``card_txns`` -----------------
 
 _TRANSACTION_COLUMN_LIST = ", ".join(f'"{c}"' for c in TRANSACTION_COLUMNS)

@@ -8,9 +8,14 @@ back, instead of each mart recomputing the deduplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions import utc_date
+from txnlake.session import ensure_utc
+
 from txnlake.operators import marts, refine
 from txnlake.schema import (
     BRONZE_TABLE, MART_AVG_BY_AGE_BAND, MART_COUNT_BY_MERCHANT, MART_FRAUD_RATE, SILVER_TABLE,
@@ -33,8 +38,14 @@ MART_COLUMNS = {
 
 
 def rebuild_silver(spark: SparkSession, lake: Lake) -> str:
-    """Rebuild silver from all of bronze and publish it; returns the new version's path."""
-    return publish(spark, refine.silver_transactions(read_bronze(spark, lake)), lake.silver_dir, lake.fmt)
+    """Rebuild silver from all of bronze and publish it; returns the new version's path.
+
+    Rows are sorted by transaction time within each output file (no extra shuffle), so
+    the Parquet statistics of every row group cover a narrow span of time and a filter on
+    ``data_transacao`` skips most of them.
+    """
+    silver = refine.silver_transactions(read_bronze(spark, lake)).sortWithinPartitions("data_transacao")
+    return publish(spark, silver, lake.silver_dir, lake.fmt)
 
 
 def refresh_gold_marts(spark: SparkSession, lake: Lake, silver: DataFrame | None = None) -> dict[str, str]:
@@ -83,11 +94,56 @@ def run_daily_batch(spark: SparkSession, lake: Lake, header: bool = True) -> Dat
     return table_row_counts(spark, lake)
 
 
+def day_ranges(days: list) -> list[tuple]:
+    """Merge calendar days into runs of consecutive days, as [first, last] pairs."""
+    runs: list[list] = []
+    for day in sorted(days):
+        if runs and (day - runs[-1][1]).days == 1:
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    return [tuple(r) for r in runs]
+
+
+def time_filter(days: list, has_null: bool) -> Column | None:
+    """A predicate on ``data_transacao`` selecting the given UTC days (and NULL times),
+    written as ranges so Parquet row-group statistics can skip everything else."""
+    cond = None
+    for first, last in day_ranges(days):
+        start = F.lit(datetime.datetime.combine(first, datetime.time())).cast("timestamp")
+        stop = F.lit(datetime.datetime.combine(last + datetime.timedelta(days=1), datetime.time())).cast("timestamp")
+        c = (F.col("data_transacao") >= start) & (F.col("data_transacao") < stop)
+        cond = c if cond is None else cond | c
+    if has_null:
+        c = F.col("data_transacao").isNull()
+        cond = c if cond is None else cond | c
+    return cond
+
+
 def refresh_silver(spark: SparkSession, lake: Lake, new_rows: DataFrame) -> None:
-    """Append to the current silver only the new rows it lacks; existing rows stay as they are."""
+    """Append to the current silver only the new rows it lacks; existing rows stay as they are.
+
+    A new row can only equal a silver row with the same transaction time, so silver is
+    read only for the calendar days the new rows carry.  The day list is bounded by the
+    calendar, not by the data, and is the only thing collected.
+    """
+    ensure_utc(spark)
     current = current_version(spark, lake.silver_dir, lake.fmt)
     silver = spark.read.format(lake.fmt).load(current)
-    refine.append_new_distinct(silver, new_rows).write.format(lake.fmt).mode("append").save(current)
+    fresh = refine.silver_transactions(new_rows)
+    days = fresh.select(utc_date(F.col("data_transacao")).alias("d")).distinct().collect()
+    known = [r.d for r in days if r.d is not None]
+    cond = time_filter(known, has_null=len(known) < len(days))
+    if cond is None:
+        return
+    existing = silver.where(cond)
+    keys = [c for c in fresh.columns if c not in ("idade", "faixa_etaria")]
+    match = None
+    for k in keys:
+        c = fresh[k].eqNullSafe(existing[k])
+        match = c if match is None else match & c
+    added = fresh.join(existing.select(*keys), match, "left_anti").sortWithinPartitions("data_transacao")
+    added.write.format(lake.fmt).mode("append").save(current)
 
 
 def start_silver_refresh(spark: SparkSession, lake: Lake, available_now: bool = True):
