@@ -9,6 +9,7 @@ per row, so it never shuffles.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,17 @@ LAKE_GRANT_RULES: tuple[GrantRule, ...] = (
 )
 
 
+def parse_grant_rules(text: str) -> tuple[GrantRule, ...]:
+    """Rules from the SQL layer's JSON rules file: ``{"tables": [{"user", "catalog",
+    "schema", "table", "privileges"}]}``; a missing pattern matches anything."""
+    rules = []
+    for entry in json.loads(text).get("tables", []):
+        rules.append(GrantRule(entry.get("user", ".*"), entry.get("catalog", ".*"),
+                               entry.get("schema", ".*"), entry.get("table", ".*"),
+                               tuple(entry.get("privileges", ()))))
+    return tuple(rules)
+
+
 def _whole_match(value: Column, pattern: str) -> Column:
     return F.coalesce(value.rlike(f"^(?:{pattern})\\z"), F.lit(False))
 
