@@ -13,10 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions import (
-    count_where, distance_band, fraud_count, fraud_flag, is_header_row, month_start,
-    rate_percent, utc_date,
-)
+from txnlake.functions import distance_band, fraud_count, is_header_row, month_start, rate_percent, utc_date
 from txnlake.operators.features import SILVER_FEATURES_SQL_SELECT, with_silver_features
 from txnlake.operators.refine import SILVER_TRANSACTIONS_SQL
 from txnlake.schema import TRANSACTION_COLUMNS
@@ -214,8 +211,8 @@ def speed_vs_batch_reconciliation(bronze: DataFrame) -> DataFrame:
 __all__ = [
     "amount_stats_by_category", "approx_amount_quantiles_by_category",
     "approx_distinct_cards_per_merchant", "avg_amount_by_age_band", "card_activity_summary",
-    "count_by_merchant", "count_where", "daily_transaction_volume", "distance_band_fraud_rate",
-    "fraud_count_by_category", "fraud_flag", "fraud_rate_by", "fraud_rate_by_age_band",
+    "count_by_merchant", "daily_transaction_volume", "distance_band_fraud_rate",
+    "fraud_count_by_category", "fraud_rate_by", "fraud_rate_by_age_band",
     "fraud_rate_by_category", "fraud_rate_by_category_day_part", "fraud_rate_by_day_part",
     "fraud_rate_by_state", "fraud_rate_share", "hourly_fraud_profile", "merchant_fraud_rate",
     "monthly_fraud_trend", "speed_vs_batch_reconciliation", "top_fraud_merchants",

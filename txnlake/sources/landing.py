@@ -158,10 +158,3 @@ def bad_lines(lines: DataFrame) -> DataFrame:
                           F.size("_f").cast("int").alias("field_count"),
                           F.filter(flags, lambda x: x.isNotNull()).alias("bad_fields"))
                   .where((F.col("field_count") != len(TRANSACTION_FIELDS)) | (F.size("bad_fields") > 0)))
-
-
-def count_ingested_lines(lines: DataFrame) -> DataFrame:
-    """Rows ingest should produce per file, for reconciling bronze with landing."""
-    return (ingested_lines(lines).groupBy("file_path")
-                                 .agg(F.count(F.lit(1)).alias("rows")))
-
