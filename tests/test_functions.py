@@ -136,3 +136,10 @@ def test_top_merchants_breaks_ties_by_name_with_null_last(spark):
     out = [(r.comerciante, r.total_transacoes) for r in marts.top_merchants(counts).collect()]
     assert out[:4] == [("c", 9), ("a", 5), ("b", 5), (None, 5)]
     assert len(out) == 10 and out[4:] == [(f"m{i:02d}", 1) for i in range(6)]
+
+
+def test_normalized_text_trims_unicode_space_and_lowers(spark):
+    from txnlake.functions import normalized_text
+    df = spark.createDataFrame([("  Fuel_Station\t",), (" FUEL_STATION ",), ("fuel station",)], "c STRING")
+    out = [r.n for r in df.select(normalized_text(F.col("c")).alias("n")).collect()]
+    assert out == ["fuel_station", "fuel_station", "fuel station"]

@@ -40,3 +40,21 @@ def test_saved_pipeline_predicts_identically(spark):
     a = [r.fraud_prediction for r in model.predict(fitted, df).collect()]
     b = [r.fraud_prediction for r in model.predict(PipelineModel.load(path), df).collect()]
     assert a == b and a[:4] == [0.0, 1.0, 0.0, 1.0]
+
+
+def test_stream_scoring_agrees_with_batch(spark, sf001):
+    rows = jobs._model_rows(spark, sf001).where(F.col("fraude").isin(0, 1)) \
+        .withColumn("label", F.col("fraude").cast("double"))
+    folder = tempfile.mkdtemp(prefix="rows-")
+    rows.write.parquet(folder + "/rows")
+    stored = spark.read.parquet(folder + "/rows")
+    fitted = model.fit_fraud_classifier(stored, trees=10)
+    batch_out = {r.id_transacao: r.fraud_prediction for r in model.predict(fitted, stored).collect()}
+    stream = spark.readStream.schema(stored.schema).parquet(folder + "/rows")
+    collected = []
+    q = (model.predict(fitted, stream).select("id_transacao", "fraud_prediction").writeStream
+              .foreachBatch(lambda df, _: collected.extend(df.collect()))
+              .option("checkpointLocation", folder + "/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    stream_out = {r.id_transacao: r.fraud_prediction for r in collected}
+    assert stream_out == batch_out and len(stream_out) > 0

@@ -11,8 +11,9 @@ CARD_NUMBER_PATTERN = r"^[0-9]{12,19}$"
 
 
 def normalized_text(text: Column) -> Column:
-    """Lower-cased text with leading and trailing white space removed."""
-    return F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
+    """Lower-cased text with leading and trailing white space removed, both by Unicode rules
+    (no-break and other wide spaces count as white space)."""
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
 
 
 def valid_card_number(cc_num: Column) -> Column:

@@ -253,7 +253,7 @@ GROUP BY cc_num"""
 
 CATEGORY_VARIANTS_SQL = """
 WITH v AS (SELECT category, count(*) AS "rows",
-                  lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS norm
+                  lower(regexp_replace(category, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS norm
            FROM card_txns WHERE category IS NOT NULL GROUP BY category)
 SELECT norm, category, "rows" FROM v
 WHERE norm IN (SELECT norm FROM v GROUP BY norm HAVING count(*) > 1)"""
