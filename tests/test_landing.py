@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from tests.landing_reference import bad_fields, parse_file
+from tests.plain_csv import bad_fields, parse_file
 from txnlake.sources import landing
 from txnlake.sources.lake import Lake, read_sink
 from txnlake.streaming.ingest import ingest_new_files
