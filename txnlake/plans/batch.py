@@ -20,7 +20,9 @@ from txnlake.operators import marts, refine
 from txnlake.schema import (
     BRONZE_TABLE, MART_AVG_BY_AGE_BAND, MART_COUNT_BY_MERCHANT, MART_FRAUD_RATE, SILVER_TABLE,
 )
-from txnlake.sources.lake import Lake, current_version, publish, read_bronze, read_current
+from txnlake.sources.lake import (
+    Lake, committed_versions, current_version, publish, read_bronze, read_current,
+)
 from txnlake.streaming.ingest import ingest_new_files
 
 MART_BUILDERS = {
@@ -83,14 +85,23 @@ def table_row_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     return out
 
 
-def run_daily_batch(spark: SparkSession, lake: Lake, header: bool = True) -> DataFrame:
-    """Ingest new landing files, rebuild silver, rebuild the marts; then report row counts.
+def run_daily_batch(spark: SparkSession, lake: Lake, header: bool = True,
+                    incremental: bool = False) -> DataFrame:
+    """Ingest new landing files, bring silver up to date, rebuild the marts; then report
+    row counts.
 
-    A rerun with no new files ingests nothing and rebuilds the same silver and marts.
+    By default silver is rebuilt from all of bronze.  With ``incremental`` (once a silver
+    version exists) only bronze's newly committed rows are deduplicated against silver
+    and appended, which gives the same silver without shuffling all history every day.
+    A rerun with no new files ingests nothing and leaves the same silver and marts.
     """
     ingest_new_files(spark, lake, header=header)
-    silver_path = rebuild_silver(spark, lake)
-    refresh_gold_marts(spark, lake, spark.read.format(lake.fmt).load(silver_path))
+    if incremental and committed_versions(spark, lake.silver_dir):
+        start_silver_refresh(spark, lake).awaitTermination()
+        silver = read_current(spark, lake.silver_dir, lake.fmt)
+    else:
+        silver = spark.read.format(lake.fmt).load(rebuild_silver(spark, lake))
+    refresh_gold_marts(spark, lake, silver)
     return table_row_counts(spark, lake)
 
 

@@ -16,11 +16,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "txnlake",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  initial_shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the lake's jobs.
 
     Adaptive execution coalesces small shuffles and splits skewed ones at run time; the
-    web UI stays off.
+    web UI stays off.  For large inputs set ``initial_shuffle_partitions`` to about the
+    shuffled bytes over 128 MB; adaptive execution then merges partitions that come out
+    small, so one setting serves both small and large days.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +38,9 @@ def build_session(master: str | None = None, app_name: str = "txnlake",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if initial_shuffle_partitions:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                                 str(initial_shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
