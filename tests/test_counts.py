@@ -42,6 +42,7 @@ def test_prediction_counts_after_each_batch_and_restart(spark, sf001):
     # restart on the same checkpoint after the last file lands
     _write_part(scored, folder, "fraud_scores", 2, 3)
     run()
+    # the restarted run keeps its own newest version and the first run's two
     assert len(committed_versions(spark, target)) == 3
     assert normalized(read_current(spark, target).collect()) == \
         normalized(scores.prediction_counts(scored).collect())
@@ -63,3 +64,18 @@ def test_streaming_category_rate_matches_batch(spark, odd_dir):
         F.count(F.lit(1)), F.count_if(F.col("is_fraud") == 1),
         100 * (F.count_if(F.col("is_fraud") == 1) / F.count(F.lit(1))))
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_counter_keeps_only_its_newest_versions(spark, sf001):
+    scored = read_table(spark, sf001, FRAUD_SCORES)
+    folder = tempfile.mkdtemp(prefix="scores-")
+    for i in range(4):
+        _write_part(scored, folder, "fraud_scores", i, 4)
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"))
+    stream = counts.stream_table(spark, folder, scored.schema, max_files_per_trigger=1)
+    q = counts.start_counter(spark, counts.prediction_count_stream(stream), lake.gold_dir("c"),
+                             lake.checkpoint("c"), available_now=True, keep_versions=2)
+    q.awaitTermination()
+    assert len(committed_versions(spark, lake.gold_dir("c"))) == 2
+    assert normalized(read_current(spark, lake.gold_dir("c")).collect()) == \
+        normalized(scores.prediction_counts(scored).collect())

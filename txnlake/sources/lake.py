@@ -101,6 +101,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def remove_own_version(spark: SparkSession, path: str) -> None:
+    """Delete a version directory that the caller itself published earlier in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Version directories of a table whose write committed, oldest first."""
     fs, hpath = _fs(spark, table_dir)

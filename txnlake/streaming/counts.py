@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions import fraud_count, rate_percent
-from txnlake.sources.lake import is_directory, publish
+from txnlake.sources.lake import is_directory, publish, remove_own_version
 
 # Shuffle partitions of a counter's state; fixed by its checkpoint once started.
 STATE_PARTITIONS = 8
@@ -42,10 +42,22 @@ def category_fraud_rate_stream(bronze: DataFrame) -> DataFrame:
 
 
 def start_counter(spark: SparkSession, counts: DataFrame, table_dir: str, checkpoint: str,
-                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregate and publish the complete table after each micro-batch."""
+                  available_now: bool = False, interval: str | None = None,
+                  keep_versions: int = 2) -> StreamingQuery:
+    """Run a streaming aggregate and publish the complete table after each micro-batch.
+
+    Of the versions this query publishes while it runs, only the newest
+    ``keep_versions`` are kept; older ones (its own, from this run) are removed, so a
+    counter on a 2-second trigger does not pile up a directory per batch.  Versions from
+    earlier runs or other writers are never touched.
+    """
+    published: list[str] = []
+
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.sparkSession, batch, table_dir)
+        session = batch.sparkSession
+        published.append(publish(session, batch, table_dir))
+        while len(published) > max(keep_versions, 1):
+            remove_own_version(session, published.pop(0))
 
     writer = (counts.writeStream.outputMode("complete")
                     .option("checkpointLocation", checkpoint)
