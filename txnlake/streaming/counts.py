@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions import fraud_count, rate_percent
-from txnlake.sources.lake import is_directory, publish, remove_own_version
+from txnlake.schema import LIVE_SCORED_TABLE
+from txnlake.sources.lake import Lake, is_directory, publish, remove_own_version
 
 # Shuffle partitions of a counter's state; fixed by its checkpoint once started.
 STATE_PARTITIONS = 8
@@ -87,3 +88,18 @@ def stream_table(spark: SparkSession, path: str, schema,
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def start_live_prediction_counts(spark: SparkSession, lake: Lake, table: str | None = None,
+                                 available_now: bool = False, interval: str | None = "5 seconds") -> StreamingQuery:
+    """Keep prediction counts of the live scored table current.
+
+    The scored sink is read as a stream through its commit log, so every committed
+    micro-batch is counted once; the counts are published under ``gold/<table>_counts``.
+    """
+    name = table or LIVE_SCORED_TABLE
+    scored_schema = spark.read.format(lake.fmt).load(lake.live_dir(name)).schema
+    scored = spark.readStream.schema(scored_schema).format(lake.fmt).load(lake.live_dir(name))
+    return start_counter(spark, prediction_count_stream(scored), lake.gold_dir(f"{name}_counts"),
+                         lake.checkpoint(f"{name}_counts"), available_now=available_now,
+                         interval=None if available_now else interval)
