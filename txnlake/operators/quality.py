@@ -103,18 +103,19 @@ def duplicate_lines_by_file(bronze: DataFrame) -> DataFrame:
 def transactions_with_versions(bronze: DataFrame) -> DataFrame:
     """Transaction ids whose rows differ: re-exports, corrected amounts, label changes."""
     keyed = bronze.where(F.col("trans_num").isNotNull())
+    # "more than one distinct non-NULL value" is min != max, which needs no distinct count
     versions = (keyed.select(*TRANSACTION_COLUMNS).dropDuplicates()
                      .groupBy("trans_num")
                      .agg(F.count(F.lit(1)).alias("versions"),
-                          F.count_distinct("is_fraud").alias("_labels"),
-                          F.count_distinct("amt").alias("_amounts"))
+                          F.min("is_fraud").alias("_l0"), F.max("is_fraud").alias("_l1"),
+                          F.min("amt").alias("_a0"), F.max("amt").alias("_a1"))
                      .where(F.col("versions") > 1))
     files = (keyed.select("trans_num", "source_file").dropDuplicates()
                   .groupBy("trans_num").agg(F.count("source_file").alias("files")))
     return (versions.join(files, "trans_num")
                     .select("trans_num", "versions", "files",
-                            (F.col("_labels") > 1).alias("labels_differ"),
-                            (F.col("_amounts") > 1).alias("amounts_differ")))
+                            F.coalesce(F.col("_l0") != F.col("_l1"), F.lit(False)).alias("labels_differ"),
+                            F.coalesce(F.col("_a0") != F.col("_a1"), F.lit(False)).alias("amounts_differ")))
 
 
 def holder_profile_conflicts(bronze: DataFrame) -> DataFrame:
