@@ -82,3 +82,11 @@ def test_incremental_refresh_reads_only_the_new_rows_days(spark, sf001):
     stored = spark.read.parquet(publish(spark, silver.sortWithinPartitions("data_transacao"), lake.silver_dir))
     pushed = stored.where(cond)._jdf.queryExecution().executedPlan().toString()
     assert "data_transacao" in pushed.split("PushedFilters")[1].split("]")[0]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from txnlake.__main__ import available_jobs, main
+    assert {"fraud_rate_by_category", "silver_transactions", "access_audit"} <= set(available_jobs())
+    out = tempfile.mkdtemp(prefix="cli-") + "/top"
+    assert main(["top_merchants", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 10
