@@ -224,6 +224,8 @@ __all__ = [
 
 _WITH_SILVER = f"WITH silver AS ({SILVER_TRANSACTIONS_SQL})"
 _WITH_SILVER_FEATURES = f"{_WITH_SILVER}, silver_f AS ({SILVER_FEATURES_SQL_SELECT})"
+# Silver with the scoring features, as the CTE ``silver_f``, for other reports' SQL.
+WITH_SILVER_FEATURES_SQL = _WITH_SILVER_FEATURES
 _RATE_COLUMNS = """count(*) AS transacoes, count(*) FILTER (WHERE fraude = 1) AS fraudes,
        100 * (count(*) FILTER (WHERE fraude = 1) / count(*)) AS taxa_fraude_percentual"""
 

@@ -150,3 +150,10 @@ def score(df: DataFrame, model, features: Sequence[str] = MODEL_INPUTS,
 
 def rule_prediction(model: RuleModel, features: Sequence[str] = MODEL_INPUTS) -> Column:
     return model.as_column(*[F.col(c) for c in features])
+
+
+# --- SQL statements of the same results, for DuckDB ----------------------------------------
+
+RULE_PREDICTION_SQL_EXPR = """CAST(CASE WHEN {amt} IS NULL OR {dist} IS NULL OR {cat} IS NULL THEN NULL
+            WHEN ({amt} > 120 AND {part} IN ('Madrugada', 'Noite'))
+              OR ({cat} = 'online_retail' AND {dist} > 1.0) THEN 1.0 ELSE 0.0 END AS FLOAT)"""

@@ -414,3 +414,32 @@ def chargeback_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return insights.model_drift_by_month(read_table(spark, data_dir, FRAUD_SCORES), read_bronze(spark, data_dir))
+
+
+# --- SQL statements of the same results, for DuckDB ----------------------------------------
+
+SCORE_TRANSACTIONS_SQL = f"""
+WITH f AS ({features.DERIVE_FEATURES_SQL})
+SELECT source_file, "Unnamed", trans_num, amt, distancia_cliente_comerciante, category, time_category,
+       {scoring.RULE_PREDICTION_SQL_EXPR.format(amt="amt", dist="distancia_cliente_comerciante",
+                                                cat="category", part="time_category")} AS fraud_prediction
+FROM f"""
+
+RULE_MODEL_CONFUSION_SQL = f"""
+{marts.WITH_SILVER_FEATURES_SQL}
+SELECT fraude, fraud_prediction, count(*) AS total
+FROM (SELECT fraude, {scoring.RULE_PREDICTION_SQL_EXPR.format(
+          amt="valor", dist="distancia_cliente_comerciante", cat="categoria", part="time_category")}
+          AS fraud_prediction FROM silver_f) p
+GROUP BY fraude, fraud_prediction"""
+
+GOLD_MARTS_REFRESH_SQL = f"""
+WITH a AS ({marts.AVG_AMOUNT_BY_AGE_BAND_SQL}),
+     c AS ({marts.COUNT_BY_MERCHANT_SQL}),
+     r AS ({marts.FRAUD_RATE_BY_CATEGORY_SQL})
+SELECT 'valor_medio_por_faixa_etaria' AS mart, CAST(faixa_etaria AS VARCHAR) AS group_value,
+       CAST(valor_medio_transacoes AS DOUBLE) AS measure FROM a
+UNION ALL
+SELECT 'total_transacoes_por_comerciante', comerciante, CAST(total_transacoes AS DOUBLE) FROM c
+UNION ALL
+SELECT 'taxa_fraude_por_categoria', categoria, CAST(taxa_fraude_percentual AS DOUBLE) FROM r"""

@@ -103,3 +103,17 @@ def start_live_prediction_counts(spark: SparkSession, lake: Lake, table: str | N
     return start_counter(spark, prediction_count_stream(scored), lake.gold_dir(f"{name}_counts"),
                          lake.checkpoint(f"{name}_counts"), available_now=available_now,
                          interval=None if available_now else interval)
+
+
+# --- SQL statements of the same final results, for DuckDB ----------------------------------
+
+WINDOWED_PREDICTION_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch(scored_at) / 3600) * 3600) AS window_start,
+       to_timestamp(floor(epoch(scored_at) / 3600) * 3600 + 3600) AS window_end,
+       fraud_prediction, count(*) AS total
+FROM fraud_scores GROUP BY 1, 2, 3"""
+
+STREAMING_FRAUD_RATE_BY_CATEGORY_SQL = """
+SELECT category, count(*) AS transactions, count(*) FILTER (WHERE is_fraud = 1) AS frauds,
+       100 * (count(*) FILTER (WHERE is_fraud = 1) / count(*)) AS rate
+FROM card_txns GROUP BY category"""
