@@ -135,3 +135,18 @@ def test_ingested_lines_take_first_version_only(spark):
                         t0=dt.datetime(2024, 11, 19))
     kept = landing.ingested_lines(first.unionByName(rewrite)).collect()
     assert sorted(r.line for r in kept) == ["x", "y"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_quarantine_matches_plain_python_on_landed_lines(spark, test_data_root, scale):
+    data_dir = os.path.join(test_data_root, scale)
+    lines = spark.read.parquet(os.path.join(data_dir, "landing_files.parquet"))
+    got = {(r.line_id, r.field_count, tuple(r.bad_fields)) for r in landing.bad_lines(lines).collect()}
+    want = set()
+    for r in landing.ingested_lines(lines).collect():
+        clean = r.line.lstrip("﻿")
+        clean = clean[:-1] if clean.endswith("\r") else clean
+        count, bad = bad_fields(clean)
+        if count != 24 or bad:
+            want.add((r.line_id, count, tuple(bad)))
+    assert got == want and got
