@@ -55,3 +55,27 @@ def test_distance_outliers_use_each_merchant_median(spark, sf001):
         values = sorted(by_merchant[r.comerciante])
         assert statistics.median_low(values) * 0.98 <= r.median_distance <= statistics.median_high(values) * 1.02
         assert r.distancia_cliente_comerciante > max(5 * r.median_distance, 1.0)
+
+
+@pytest.mark.parametrize("bucket", [60, 3600, 86400 * 30])
+def test_consecutive_pairs_equal_a_plain_sort(spark, sf001, bucket):
+    silver = jobs.silver_view(spark, sf001).where(
+        F.col("numero_cartao").isNotNull() & F.col("unix_time").isNotNull()) \
+        .withColumn("_id", F.coalesce(F.col("id_transacao"), F.lit("")))
+    got = insights.consecutive_pairs(silver, "numero_cartao", "unix_time", "_id", ["valor"], bucket)
+    got = sorted((r.numero_cartao, r.prev_unix_time, r.prev__id, r.unix_time, r._id) for r in got.collect())
+    by_card = {}
+    for r in silver.select("numero_cartao", "unix_time", "_id").collect():
+        by_card.setdefault(r.numero_cartao, []).append((r.unix_time, r._id))
+    want = []
+    for card, events in by_card.items():
+        events.sort()
+        want += [(card, a[0], a[1], b[0], b[1]) for a, b in zip(events, events[1:])]
+    assert got == sorted(want)
+
+
+def test_travel_speed_flags_only_fast_far_pairs(spark, sf001):
+    out = jobs.holder_travel_speed(spark, sf001).collect()
+    for r in out:
+        assert r.distance_km >= insights.TRAVEL_MIN_KM
+        assert r.speed_kmh is None or r.speed_kmh > insights.TRAVEL_MAX_KMH

@@ -7,7 +7,7 @@ in one task, so a card or merchant holding a large share of the rows stays cheap
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions import count_where, fraud_flag
@@ -137,3 +137,73 @@ SELECT model_version, month, count(*) AS scores,
          / nullif(count(*) FILTER (WHERE label IS NOT NULL), 0) AS labelled_fraud_rate
 FROM s LEFT JOIN l ON s.trans_num = l.trans_num
 GROUP BY model_version, month"""
+
+
+# --- impossible travel between consecutive transactions of a card --------------------------
+
+TRAVEL_MAX_KMH = 900.0
+TRAVEL_MIN_KM = 500.0
+EARTH_RADIUS_KM = 6371.0
+HOUR = 3600
+
+
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in kilometres."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dphi, dlam = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
+    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlam / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def consecutive_pairs(events: DataFrame, key: str, time_col: str, order_col: str,
+                      payload: list[str], bucket_seconds: int = HOUR) -> DataFrame:
+    """Each event of ``key`` paired with the one before it in (``time_col``, ``order_col``)
+    order, as ``prev_<col>`` columns.
+
+    The order is cut into time buckets: inside a (key, bucket) a window finds the
+    predecessor; the first event of a bucket takes the last event of the key's previous
+    non-empty bucket, found by a window over one summary row per (key, bucket).  So no
+    task ever holds all events of one key -- at most one bucket's -- and the summary window
+    is bounded by the number of buckets in the calendar.
+    """
+    cols = [time_col, order_col, *payload]
+    ev = events.withColumn("_b", F.floor(F.col(time_col) / bucket_seconds))
+    in_bucket = Window.partitionBy(key, "_b").orderBy(time_col, order_col)
+    ev = ev.withColumn("_rn", F.row_number().over(in_bucket))
+    inner = ev
+    for c in cols:
+        inner = inner.withColumn(f"prev_{c}", F.lag(c).over(in_bucket))
+    inner = inner.where(F.col("_rn") > 1)
+    last = F.max_by(F.struct(*cols), F.struct(time_col, order_col))
+    summary = ev.groupBy(key, "_b").agg(last.alias("_last"))
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    summary = summary.withColumn("_prev", F.lag("_last").over(by_bucket)).where(F.col("_prev").isNotNull())
+    firsts = ev.where(F.col("_rn") == 1).join(summary.select(key, "_b", "_prev"), [key, "_b"])
+    for c in cols:
+        firsts = firsts.withColumn(f"prev_{c}", F.col(f"_prev.{c}"))
+    out_cols = [key, *cols, *[f"prev_{c}" for c in cols]]
+    return inner.select(*out_cols).unionByName(firsts.select(*out_cols))
+
+
+def holder_travel_speed(silver: DataFrame, max_kmh: float = TRAVEL_MAX_KMH,
+                        min_km: float = TRAVEL_MIN_KM) -> DataFrame:
+    """Consecutive transactions of a card (by true UTC time) whose merchant positions are
+    at least ``min_km`` apart and would need more than ``max_kmh`` to travel between."""
+    events = silver.where(F.col("numero_cartao").isNotNull() & F.col("unix_time").isNotNull()
+                          & F.col("latitude_comerciante").isNotNull()
+                          & F.col("longitude_comerciante").isNotNull()) \
+                   .withColumn("_id", F.coalesce(F.col("id_transacao"), F.lit("")))
+    pairs = consecutive_pairs(events, "numero_cartao", "unix_time", "_id",
+                              ["id_transacao", "latitude_comerciante", "longitude_comerciante", "fraude"])
+    km = haversine_km(F.col("prev_latitude_comerciante"), F.col("prev_longitude_comerciante"),
+                      F.col("latitude_comerciante"), F.col("longitude_comerciante"))
+    hours = (F.col("unix_time") - F.col("prev_unix_time")) / F.lit(float(HOUR))
+    speed = F.when(hours > 0, km / hours)
+    flagged = pairs.withColumn("distance_km", km).withColumn("hours", hours) \
+                   .withColumn("speed_kmh", speed) \
+                   .where((F.col("distance_km") >= min_km)
+                          & (F.col("speed_kmh").isNull() | (F.col("speed_kmh") > max_kmh)))
+    return flagged.select("numero_cartao", F.col("prev_id_transacao").alias("previous_transacao"),
+                          "id_transacao", F.timestamp_seconds("prev_unix_time").alias("previous_time"),
+                          F.timestamp_seconds("unix_time").alias("time"), "distance_km", "hours",
+                          "speed_kmh", "fraude")

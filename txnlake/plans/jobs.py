@@ -406,6 +406,10 @@ def merchant_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.merchant_distance_outliers(_silver(spark, data_dir))
 
 
+def holder_travel_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.holder_travel_speed(_silver(spark, data_dir))
+
+
 def chargeback_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return insights.chargeback_latency(read_bronze(spark, data_dir))
