@@ -14,6 +14,7 @@ from txnlake.functions import count_where, fraud_flag
 from txnlake.operators.features import with_silver_features
 from txnlake.operators.quality import file_date
 from txnlake.operators.scores import transaction_labels
+from txnlake.session import reliable_checkpoint
 
 VELOCITY_WINDOW = "1 hour"
 VELOCITY_SLIDE = "15 minutes"
@@ -192,7 +193,11 @@ def holder_travel_speed(silver: DataFrame, max_kmh: float = TRAVEL_MAX_KMH,
     events = silver.where(F.col("numero_cartao").isNotNull() & F.col("unix_time").isNotNull()
                           & F.col("latitude_comerciante").isNotNull()
                           & F.col("longitude_comerciante").isNotNull()) \
-                   .withColumn("_id", F.coalesce(F.col("id_transacao"), F.lit("")))
+                   .withColumn("_id", F.coalesce(F.col("id_transacao"), F.lit(""))) \
+                   .select("numero_cartao", "unix_time", "_id", "id_transacao", "latitude_comerciante",
+                           "longitude_comerciante", "fraude")
+    # the pairs read the events three times; compute the (deduplicated) events once
+    events = reliable_checkpoint(events)
     pairs = consecutive_pairs(events, "numero_cartao", "unix_time", "_id",
                               ["id_transacao", "latitude_comerciante", "longitude_comerciante", "fraude"])
     km = haversine_km(F.col("prev_latitude_comerciante"), F.col("prev_longitude_comerciante"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions import count_where, is_header_row, normalized_text, utc_date, valid_card_number
 from txnlake.schema import TRANSACTION_COLUMNS
+from txnlake.session import reliable_checkpoint
 
 HOLDER_PROFILE = ["first", "last", "gender", "street", "city", "state", "zip", "dob", "job"]
 HEADER_PREFIX = ",trans_date_trans_time,cc_num,"
@@ -173,11 +174,11 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     """
     h1 = F.xxhash64(F.col("line_no"), F.col("line"))
     h2 = F.xxhash64(F.lit("second-hash"), F.col("line"), F.col("line_no"))
-    versions = lines.groupBy("file_path", "file_time").agg(
+    versions = reliable_checkpoint(lines.groupBy("file_path", "file_time").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(h1.cast("decimal(38,0)")).alias("_f1"),
         F.sum(h2.cast("decimal(38,0)")).alias("_f2"),
-    ).checkpoint()
+    ))
     fp = ["lines", "_f1", "_f2"]
     version = F.struct(F.col("file_time"), F.col("file_path"))
     first = versions.groupBy(*fp).agg(F.min(version).alias("_first"))

@@ -70,3 +70,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` under the checkpoint root and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, so it is
+    computed once; the files live on the shared checkpoint storage and survive the loss
+    of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
