@@ -55,7 +55,10 @@ def merchant_distance_outliers(silver: DataFrame, ratio: float = OUTLIER_RATIO,
     lets adaptive execution broadcast them when small or split a hot merchant's partition.
     """
     featured = with_silver_features(silver).where(
-        F.col("comerciante").isNotNull() & F.col("distancia_cliente_comerciante").isNotNull())
+        F.col("comerciante").isNotNull() & F.col("distancia_cliente_comerciante").isNotNull()) \
+        .select("comerciante", "id_transacao", "data_transacao", "fraude", "distancia_cliente_comerciante")
+    # the medians and the rows both read these columns; compute them once
+    featured = reliable_checkpoint(featured)
     medians = featured.groupBy("comerciante").agg(
         F.percentile_approx("distancia_cliente_comerciante", 0.5, MEDIAN_ACCURACY).alias("median_distance"))
     far = F.col("distancia_cliente_comerciante") > F.greatest(F.lit(ratio) * F.col("median_distance"),

@@ -17,6 +17,7 @@ from txnlake.functions import distance_band, fraud_count, is_header_row, month_s
 from txnlake.operators.features import SILVER_FEATURES_SQL_SELECT, with_silver_features
 from txnlake.operators.refine import SILVER_TRANSACTIONS_SQL
 from txnlake.schema import TRANSACTION_COLUMNS
+from txnlake.session import reliable_checkpoint
 
 TOP_K = 10
 # Relative standard deviation of the distinct-card sketch (HyperLogLog++).
@@ -61,9 +62,11 @@ def fraud_rate_by_category(silver: DataFrame) -> DataFrame:
 def fraud_rate_share(rates: DataFrame) -> DataFrame:
     """Each category's rate over the sum of all rates, as the pie chart shows it.
 
-    The total is a one-row aggregate, broadcast to the rate rows through a constant key;
-    a zero total gives NULL shares.
+    The rates (one row per category) are materialised once, so silver is not rebuilt for
+    the total; the total is a one-row aggregate, broadcast to the rate rows through a
+    constant key.  A zero total gives NULL shares.
     """
+    rates = reliable_checkpoint(rates)
     total = rates.agg(F.sum("taxa_fraude_percentual").alias("_total")).withColumn("_k", F.lit(1))
     return (rates.withColumn("_k", F.lit(1))
                  .join(F.broadcast(total), "_k")
