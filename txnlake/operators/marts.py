@@ -85,6 +85,7 @@ def top_merchants(counts: DataFrame, k: int = TOP_K) -> DataFrame:
 # --- further reports over silver ---------------------------------------------------------
 
 def fraud_rate_by_age_band(silver: DataFrame) -> DataFrame:
+    """Rows, frauds and fraud rate per age band."""
     return fraud_rate_by(silver, "faixa_etaria")
 
 
@@ -94,14 +95,17 @@ def fraud_rate_by_day_part(silver: DataFrame) -> DataFrame:
 
 
 def fraud_rate_by_category_day_part(silver: DataFrame) -> DataFrame:
+    """Rows, frauds and fraud rate per category and scoring day part."""
     return fraud_rate_by(with_silver_features(silver), "categoria", "time_category")
 
 
 def fraud_rate_by_state(silver: DataFrame) -> DataFrame:
+    """Rows, frauds and fraud rate per holder state."""
     return fraud_rate_by(silver, "estado")
 
 
 def merchant_fraud_rate(silver: DataFrame) -> DataFrame:
+    """Rows, frauds and fraud rate per merchant."""
     return fraud_rate_by(silver, "comerciante")
 
 
@@ -117,6 +121,7 @@ def hourly_fraud_profile(silver: DataFrame) -> DataFrame:
 
 
 def distance_band_fraud_rate(silver: DataFrame) -> DataFrame:
+    """Rows, frauds and fraud rate per holder-to-merchant distance band."""
     banded = with_silver_features(silver).withColumn(
         "distance_band", distance_band(F.col("distancia_cliente_comerciante")))
     return fraud_rate_by(banded, "distance_band")
@@ -135,6 +140,7 @@ def amount_stats_by_category(silver: DataFrame) -> DataFrame:
 
 
 def monthly_fraud_trend(silver: DataFrame) -> DataFrame:
+    """Rows, frauds, fraud rate and amount per calendar month of the transaction."""
     by_month = silver.withColumn("month", month_start(F.col("data_transacao")))
     return (by_month.groupBy("month")
                     .agg(F.count(F.lit(1)).alias("transacoes"),
@@ -146,6 +152,7 @@ def monthly_fraud_trend(silver: DataFrame) -> DataFrame:
 
 
 def daily_transaction_volume(silver: DataFrame) -> DataFrame:
+    """Rows, amount and frauds per calendar day of the transaction."""
     by_day = silver.withColumn("day", utc_date(F.col("data_transacao")))
     return by_day.groupBy("day").agg(
         F.count(F.lit(1)).alias("transacoes"),

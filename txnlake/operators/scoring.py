@@ -149,6 +149,7 @@ def score(df: DataFrame, model, features: Sequence[str] = MODEL_INPUTS,
 
 
 def rule_prediction(model: RuleModel, features: Sequence[str] = MODEL_INPUTS) -> Column:
+    """The rule model as a Column over ``features`` in model order."""
     return model.as_column(*[F.col(c) for c in features])
 
 

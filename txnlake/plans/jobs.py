@@ -33,21 +33,25 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- refine ---------------------------------------------------------------------------
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows with repeats removed: distinct over the 24 transaction columns, source file dropped."""
     ensure_utc(spark)
     return refine.dedup_rows(read_bronze(spark, data_dir))
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows under silver's Portuguese column names, values unchanged."""
     ensure_utc(spark)
     return refine.rename_columns(read_bronze(spark, data_dir))
 
 
 def age_at_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bronze row's holder age at the transaction and its age band."""
     ensure_utc(spark)
     return refine.age_at_transaction(read_bronze(spark, data_dir))
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows with the scoring features: epoch text, hour, day part, distance."""
     ensure_utc(spark)
     return features.derive_features(read_bronze(spark, data_dir))
 
@@ -68,88 +72,109 @@ def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- gold marts and dashboard ----------------------------------------------------------
 
 def avg_amount_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold mart: mean amount per age band over silver."""
     return marts.avg_amount_by_age_band(_silver(spark, data_dir))
 
 
 def count_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold mart: silver transactions per merchant."""
     return marts.count_by_merchant(_silver(spark, data_dir))
 
 
 def fraud_count_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows labelled fraud per category."""
     return marts.fraud_count_by_category(_silver(spark, data_dir))
 
 
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold mart: percentage of each category's silver rows labelled fraud."""
     return marts.fraud_rate_by_category(_silver(spark, data_dir))
 
 
 def fraud_rate_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's fraud rate as a share of the summed rates (the dashboard's pie)."""
     return marts.fraud_rate_share(marts.fraud_rate_by_category(_silver(spark, data_dir)))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten merchants with most silver transactions, ties by name."""
     return marts.top_merchants(marts.count_by_merchant(_silver(spark, data_dir)))
 
 
 # --- reports over silver ------------------------------------------------------------------
 
 def fraud_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, frauds and fraud rate per age band."""
     return marts.fraud_rate_by_age_band(_silver(spark, data_dir))
 
 
 def fraud_rate_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, frauds and fraud rate per day part of the scoring path."""
     return marts.fraud_rate_by_day_part(_silver(spark, data_dir))
 
 
 def fraud_rate_by_category_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, frauds and fraud rate per category and day part."""
     return marts.fraud_rate_by_category_day_part(_silver(spark, data_dir))
 
 
 def fraud_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, frauds and fraud rate per holder state."""
     return marts.fraud_rate_by_state(_silver(spark, data_dir))
 
 
 def merchant_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, frauds and fraud rate per merchant."""
     return marts.merchant_fraud_rate(_silver(spark, data_dir))
 
 
 def top_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten merchants with most frauds, then most rows, then by name."""
     return marts.top_fraud_merchants(marts.merchant_fraud_rate(_silver(spark, data_dir)))
 
 
 def hourly_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, frauds and fraud rate per UTC hour of the transaction epoch."""
     return marts.hourly_fraud_profile(_silver(spark, data_dir))
 
 
 def distance_band_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, frauds and fraud rate per holder-to-merchant distance band."""
     return marts.distance_band_fraud_rate(_silver(spark, data_dir))
 
 
 def amount_stats_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and amount count, sum, mean, minimum and maximum per category."""
     return marts.amount_stats_by_category(_silver(spark, data_dir))
 
 
 def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, frauds, fraud rate and amount per calendar month."""
     return marts.monthly_fraud_trend(_silver(spark, data_dir))
 
 
 def daily_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, amount and frauds per calendar day."""
     return marts.daily_transaction_volume(_silver(spark, data_dir))
 
 
 def card_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: rows, amount, first and last use, frauds and distinct merchants."""
     return marts.card_activity_summary(_silver(spark, data_dir))
 
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: exact rows and a sketch estimate of distinct cards."""
     return marts.approx_distinct_cards_per_merchant(_silver(spark, data_dir))
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: approximate median, 90th and 99th percentile amount."""
     return marts.approx_amount_quantiles_by_category(_silver(spark, data_dir))
 
 
 def speed_vs_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: rows the scoring path sees against rows silver keeps."""
     ensure_utc(spark)
     return marts.speed_vs_batch_reconciliation(read_bronze(spark, data_dir))
 
@@ -157,56 +182,67 @@ def speed_vs_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 # --- data quality over bronze and landing lines ------------------------------------------
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs per bronze column, to watch parse failures and missing fields."""
     ensure_utc(spark)
     return quality.column_null_profile(read_bronze(spark, data_dir))
 
 
 def header_rows_in_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header lines loaded as data, per landing file."""
     ensure_utc(spark)
     return quality.header_rows_in_bronze(read_bronze(spark, data_dir))
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing date: rows, rows dated before it, and the largest delay."""
     ensure_utc(spark)
     return quality.late_rows_report(read_bronze(spark, data_dir))
 
 
 def unix_time_offset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the epoch and the wall-clock time disagree, in seconds."""
     ensure_utc(spark)
     return quality.unix_time_offset_profile(read_bronze(spark, data_dir))
 
 
 def invalid_card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-number values that are not 12 to 19 digits, with their counts."""
     ensure_utc(spark)
     return quality.invalid_card_numbers(read_bronze(spark, data_dir))
 
 
 def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category spellings that differ only by case or surrounding space."""
     ensure_utc(spark)
     return quality.category_variants(read_bronze(spark, data_dir))
 
 
 def duplicate_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: rows, distinct rows and repeated rows."""
     ensure_utc(spark)
     return quality.duplicate_lines_by_file(read_bronze(spark, data_dir))
 
 
 def transactions_with_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids whose rows differ: re-exports, corrections, label changes."""
     ensure_utc(spark)
     return quality.transactions_with_versions(read_bronze(spark, data_dir))
 
 
 def holder_profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards whose holder details disagree across rows."""
     ensure_utc(spark)
     return quality.holder_profile_conflicts(read_bronze(spark, data_dir))
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file version: lines, header, BOM, line endings, blanks, first version."""
     ensure_utc(spark)
     return quality.landing_file_inventory(read_table(spark, data_dir, LANDING_FILES))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File versions whose content repeats an earlier version under another path."""
     ensure_utc(spark)
     return quality.redelivered_files(read_table(spark, data_dir, LANDING_FILES))
 
@@ -225,38 +261,45 @@ def csv_bad_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stored scores ---------------------------------------------------------------------------
 
 def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model outputs per predicted value, copies included."""
     ensure_utc(spark)
     return scores.prediction_counts(read_table(spark, data_dir, FRAUD_SCORES))
 
 
 def duplicate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions scored more than once, and whether their predictions differ."""
     ensure_utc(spark)
     return scores.duplicate_scores(read_table(spark, data_dir, FRAUD_SCORES))
 
 
 def scoring_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scoring micro-batch: rows, rewritten rows, predicted frauds, unscored rows."""
     ensure_utc(spark)
     return scores.scoring_batch_summary(read_table(spark, data_dir, FRAUD_SCORES))
 
 
 def score_confusion_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct scores per model version, transaction label and prediction."""
     ensure_utc(spark)
     return scores.score_confusion_by_model(read_table(spark, data_dir, FRAUD_SCORES),
                                            read_bronze(spark, data_dir))
 
 
 def model_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision and recall per model version."""
     return scores.model_precision_recall(score_confusion_by_model(spark, data_dir))
 
 
 # --- access audit ------------------------------------------------------------------------------
 
 def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each access request with whether the grant rules allow it."""
     ensure_utc(spark)
     return audit.access_audit(read_table(spark, data_dir, ACCESS_REQUESTS))
 
 
 def access_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allowed and denied requests per user and table."""
     return audit.access_audit_summary(access_audit(spark, data_dir))
 
 
@@ -360,6 +403,7 @@ def live_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model outputs per scoring hour and prediction, kept by a stream."""
     ensure_utc(spark)
     schema = read_table(spark, data_dir, FRAUD_SCORES).schema
     stream = counts_mod.stream_table(spark, table_path(data_dir, FRAUD_SCORES), schema, max_files_per_trigger=1)
@@ -368,6 +412,7 @@ def windowed_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live rows, frauds and fraud rate per raw category, kept by a stream."""
     ensure_utc(spark)
     schema = read_table(spark, data_dir, CARD_TXNS).schema
     stream = counts_mod.stream_table(spark, table_path(data_dir, CARD_TXNS), schema, max_files_per_trigger=1)
@@ -399,23 +444,28 @@ def lake_sql(spark: SparkSession, data_dir: str, text: str | None = None) -> Dat
 # --- further fraud analytics ----------------------------------------------------------------
 
 def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards with bursts of transactions or spend within a sliding hour."""
     return insights.card_velocity_alerts(_silver(spark, data_dir))
 
 
 def merchant_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions far beyond their merchant's usual holder distance."""
     return insights.merchant_distance_outliers(_silver(spark, data_dir))
 
 
 def holder_travel_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive transactions of a card too far apart for the time between them."""
     return insights.holder_travel_speed(_silver(spark, data_dir))
 
 
 def chargeback_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions relabelled fraud after a clean first delivery, and the delay."""
     ensure_utc(spark)
     return insights.chargeback_latency(read_bronze(spark, data_dir))
 
 
 def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and month: predicted against labelled fraud rates."""
     ensure_utc(spark)
     return insights.model_drift_by_month(read_table(spark, data_dir, FRAUD_SCORES), read_bronze(spark, data_dir))
 

@@ -92,11 +92,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when the path exists and is a directory."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
@@ -152,6 +154,7 @@ def publish(spark: SparkSession, df: DataFrame, table_dir: str, fmt: str = "parq
 
 
 def current_version(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> str:
+    """Location of the newest committed version of a table."""
     if fmt == "delta":
         return table_dir
     versions = committed_versions(spark, table_dir)
@@ -177,6 +180,7 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
 # --- append-only streaming sinks -------------------------------------------------------------
 
 def has_sink_log(spark: SparkSession, sink_dir: str) -> bool:
+    """True when a streaming sink has committed at least one batch."""
     return path_exists(spark, f"{sink_dir.rstrip('/')}/_spark_metadata")
 
 

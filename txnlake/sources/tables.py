@@ -17,10 +17,12 @@ ACCESS_REQUESTS = "access_requests"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``data_dir`` as a DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
