@@ -60,3 +60,9 @@ def test_score_transactions_matches_expression_on_real_rows(spark, sf001):
     mismatches = scored.where(~F.col("fraud_prediction").eqNullSafe(expr)).count()
     assert mismatches == 0
     assert scored.count() == jobs.read_bronze(spark, sf001).count()
+
+
+def test_select_features_keeps_model_order(spark, sf0001):
+    from txnlake.operators.features import select_features
+    out = select_features(derive_features(jobs.read_bronze(spark, sf0001)))
+    assert out.columns == ["amt", "distancia_cliente_comerciante", "category", "time_category"]

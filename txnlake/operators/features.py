@@ -5,10 +5,13 @@ One row-wise function serves batch and streaming plans.  No step shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions import day_part, epoch_hour, epoch_to_text, planar_distance
+from txnlake.schema import MODEL_INPUTS
 
 
 def derive_features(raw: DataFrame) -> DataFrame:
@@ -27,6 +30,11 @@ def derive_features(raw: DataFrame) -> DataFrame:
     })
 
 
+def select_features(df: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """The model's inputs alone, in model order: amount, distance, category, day part."""
+    return df.select(*columns)
+
+
 def with_silver_features(silver: DataFrame) -> DataFrame:
     """Silver rows with the scoring path's hour, day part and distance from silver names."""
     hour = epoch_hour(F.col("unix_time"))
