@@ -90,3 +90,26 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     out = tempfile.mkdtemp(prefix="cli-") + "/top"
     assert main(["top_merchants", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_incremental_marts_equal_direct_aggregates_across_appends(spark, sf001):
+    from txnlake.plans import gold_state
+    bronze = read_bronze(spark, sf001)
+    waves = [bronze.where(F.col("Unnamed") % 3 == k) for k in range(3)]
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"))
+    publish(spark, refine.silver_transactions(waves[0]), lake.silver_dir)
+    seen = waves[0]
+    for k in range(3):
+        if k:
+            batch.refresh_silver(spark, lake, waves[k])
+            seen = seen.unionByName(waves[k])
+        gold_state.refresh_gold_marts_incrementally(spark, lake)
+        direct = refine.silver_transactions(seen)
+        for mart, build in batch.MART_BUILDERS.items():
+            stored = read_current(spark, lake.gold_dir(mart))
+            assert stored.columns == build(direct).columns
+            assert normalized(stored.collect()) == normalized(build(direct).collect()), (k, mart)
+    # nothing new: no new versions
+    counts = {m: len(committed_versions(spark, lake.gold_dir(m))) for m in GOLD_MARTS}
+    gold_state.refresh_gold_marts_incrementally(spark, lake)
+    assert {m: len(committed_versions(spark, lake.gold_dir(m))) for m in GOLD_MARTS} == counts

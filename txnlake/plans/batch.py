@@ -17,6 +17,7 @@ from txnlake.functions import utc_date
 from txnlake.session import ensure_utc
 
 from txnlake.operators import marts, refine
+from txnlake.plans.gold_state import refresh_gold_marts_incrementally
 from txnlake.schema import (
     BRONZE_TABLE, MART_AVG_BY_AGE_BAND, MART_COUNT_BY_MERCHANT, MART_FRAUD_RATE, SILVER_TABLE,
 )
@@ -90,18 +91,20 @@ def run_daily_batch(spark: SparkSession, lake: Lake, header: bool = True,
     """Ingest new landing files, bring silver up to date, rebuild the marts; then report
     row counts.
 
-    By default silver is rebuilt from all of bronze.  With ``incremental`` (once a silver
-    version exists) only bronze's newly committed rows are deduplicated against silver
-    and appended, which gives the same silver without shuffling all history every day.
+    By default silver is rebuilt from all of bronze and the marts from all of silver.
+    With ``incremental`` (once a silver version exists) only bronze's newly committed rows
+    are deduplicated against silver and appended, and the marts fold in only the new
+    silver files (``plans.gold_state``): the same tables, without reading all history
+    every day.
     A rerun with no new files ingests nothing and leaves the same silver and marts.
     """
     ingest_new_files(spark, lake, header=header)
     if incremental and committed_versions(spark, lake.silver_dir):
         start_silver_refresh(spark, lake).awaitTermination()
-        silver = read_current(spark, lake.silver_dir, lake.fmt)
+        refresh_gold_marts_incrementally(spark, lake)
     else:
         silver = spark.read.format(lake.fmt).load(rebuild_silver(spark, lake))
-    refresh_gold_marts(spark, lake, silver)
+        refresh_gold_marts(spark, lake, silver)
     return table_row_counts(spark, lake)
 
 
