@@ -143,3 +143,9 @@ def test_normalized_text_trims_unicode_space_and_lowers(spark):
     df = spark.createDataFrame([("  Fuel_Station\t",), (" FUEL_STATION ",), ("fuel station",)], "c STRING")
     out = [r.n for r in df.select(normalized_text(F.col("c")).alias("n")).collect()]
     assert out == ["fuel_station", "fuel_station", "fuel station"]
+
+
+def test_age_band_can_label_unknown_ages(spark):
+    df = spark.createDataFrame([(None,), (17,), (70,)], "age INT")
+    out = [r.b for r in df.select(age_band(F.col("age"), null_label="desconhecida").alias("b")).collect()]
+    assert out == ["desconhecida", "Menor de 18", "65+"]

@@ -36,9 +36,13 @@ def age_years(ts: Column, dob: Column) -> Column:
     return (F.datediff(utc_date(ts), dob) / F.lit(365)).cast("int")
 
 
-def age_band(age: Column) -> Column:
-    """Silver's age band label for an age in years."""
-    return range_bucket(age, AGE_BAND_EDGES, AGE_BAND_LABELS, AGE_BAND_DEFAULT)
+def age_band(age: Column, null_label: str | None = None) -> Column:
+    """Silver's age band label for an age in years.
+
+    An unknown age falls through to the last band, as silver has it, unless
+    ``null_label`` names a band of its own.
+    """
+    return range_bucket(age, AGE_BAND_EDGES, AGE_BAND_LABELS, AGE_BAND_DEFAULT, null_label=null_label)
 
 
 def epoch_to_text(epoch: Column) -> Column:

@@ -26,15 +26,17 @@ def start_scoring_stream(spark: SparkSession, lake: Lake, model,
                          columns: Sequence[str] = SCORED_COLUMNS,
                          table: str = LIVE_SCORED_TABLE,
                          interval: str = TRIGGER_INTERVAL,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         header: bool = True) -> StreamingQuery:
     """Start scoring new landing files every ``interval``; returns the running query.
 
     ``columns`` restricts what the live table stores, e.g. to leave out holder data.
+    ``header`` must match the ingest's setting, so both paths read the same rows.
     """
     sink = lake.live_dir(table)
     checkpoint = lake.speed_checkpoint(table)
     guard_sink(spark, sink, checkpoint)
-    raw = read_landing_stream(spark, lake.landing_dir, header=True,
+    raw = read_landing_stream(spark, lake.landing_dir, header=header,
                               max_files_per_trigger=max_files_per_trigger)
     scored = score(derive_features(raw), model).select(*columns)
     return (scored.writeStream.format(lake.fmt).outputMode("append")
