@@ -10,6 +10,8 @@ from txnlake.schema import TRANSACTION_FIELDS
 
 INT_RE = re.compile(r"^[+-]?[0-9]+$")
 DOUBLE_RE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+DATE_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+TIMESTAMP_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
 
 
 def split(line: str) -> list[str]:
@@ -28,13 +30,21 @@ def convert(value: str | None, sql_type: str):
         bound = 2 ** 31 if sql_type == "INT" else 2 ** 63
         return n if -bound <= n < bound else None
     if sql_type == "DOUBLE":
-        return float(value) if DOUBLE_RE.match(value) else None
+        # the reader's number parsing trims surrounding white space and control characters,
+        # and takes a trailing d or f type letter
+        text = value.strip("".join(chr(c) for c in range(33)))
+        text = text[:-1] if text[-1:] in ("d", "D", "f", "F") else text
+        return float(text) if DOUBLE_RE.match(text) else None
     if sql_type == "DATE":
+        if not DATE_RE.match(value):
+            return None
         try:
             return dt.datetime.strptime(value, "%Y-%m-%d").date()
         except ValueError:
             return None
     if sql_type == "TIMESTAMP":
+        if not TIMESTAMP_RE.match(value):
+            return None
         try:
             return dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S")
         except ValueError:
@@ -64,8 +74,15 @@ def parse_file(text: str, source_file: str, header: bool = True) -> list[tuple]:
     return rows
 
 
+def fits(value: str, sql_type: str) -> bool:
+    """Strict form of a clean field: exactly a decimal number for DOUBLE, no surrounding space."""
+    if sql_type == "DOUBLE":
+        return bool(DOUBLE_RE.match(value))
+    return convert(value, sql_type) is not None
+
+
 def bad_fields(line: str) -> tuple[int, list[str]]:
     fields = split(line)
     bad = [name for (name, t), v in zip(TRANSACTION_FIELDS, fields)
-           if v != "" and t != "STRING" and convert(v, t) is None]
+           if v != "" and t != "STRING" and not fits(v, t)]
     return len(fields), bad
