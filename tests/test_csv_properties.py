@@ -55,3 +55,29 @@ def test_spark_parse_equals_plain_python(spark, rows, crlf):
                  key=repr)
     want = sorted(parse_file(text, rel), key=repr)
     assert got == want
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(SHAPED, min_size=1, max_size=12), crlf=st.booleans())
+def test_quarantine_equals_plain_python(spark, rows, crlf):
+    import datetime as dt
+
+    from tests.plain_csv import bad_fields
+    from txnlake.sources.landing import bad_lines
+    out = []
+    for r in rows:
+        buf = io.StringIO()
+        csv.writer(buf, quotechar='"', doublequote=True, lineterminator="").writerow(r)
+        out.append(buf.getvalue() + ("\r" if crlf else ""))
+    lines = [(i, "landing/transactions/dt=2024-06-15/f.csv", dt.datetime(2024, 6, 15), i + 2, line)
+             for i, line in enumerate(out) if line.rstrip("\r") != ""]
+    header = [(-1, "landing/transactions/dt=2024-06-15/f.csv", dt.datetime(2024, 6, 15), 1, "h")]
+    df = spark.createDataFrame(header + lines, "line_id BIGINT, file_path STRING, file_time TIMESTAMP, "
+                                               "line_no INT, line STRING")
+    got = {(r.line_id, r.field_count, tuple(r.bad_fields)) for r in bad_lines(df).collect()}
+    want = set()
+    for i, _, _, _, line in lines:
+        count, bad = bad_fields(line.rstrip("\r"))
+        if count != 24 or bad:
+            want.add((i, count, tuple(bad)))
+    assert got == want
