@@ -5,8 +5,8 @@ frauds -- and sums merge by addition.  The state table holds, per (mart, group),
 sums over every silver file folded in so far, plus one row per folded file and the silver
 version it belongs to, all published together as one version (so they never disagree).
 
-A refresh lists silver's current files (the listing Spark keeps on the driver anyway),
-aggregates only the files the state has not folded in, adds the result to the state in
+A refresh finds silver's current files from the file-name metadata column (on the
+executors), aggregates only the files the state has not folded in, adds the result to the state in
 one aggregate, publishes the new state and derives the marts from it.  A crash between
 steps only means the next refresh folds in what is missing; a full silver rebuild starts
 a new silver version and the state is rebuilt from it.
@@ -68,7 +68,10 @@ def marts_from_state(groups: DataFrame) -> dict[str, DataFrame]:
 def refresh_gold_marts_incrementally(spark: SparkSession, lake: Lake) -> dict[str, str]:
     """Fold silver files not yet in the state into it, publish state and marts."""
     silver_version = current_version(spark, lake.silver_dir, lake.fmt)
-    silver_files = sorted(spark.read.format(lake.fmt).load(silver_version).inputFiles())
+    silver = spark.read.format(lake.fmt).load(silver_version)
+    # the file set is computed on the executors from the file-name metadata column; no data
+    # columns are read for it
+    files_df = silver.select(F.col("_metadata.file_path").alias("file")).distinct()
     state_dir = lake.gold_dir(STATE_TABLE)
     state = None
     if committed_versions(spark, state_dir):
@@ -76,35 +79,34 @@ def refresh_gold_marts_incrementally(spark: SparkSession, lake: Lake) -> dict[st
         known = candidate.select("silver_version").limit(1).collect()
         if known and known[0].silver_version == silver_version:
             state = candidate
-    files_df = spark.createDataFrame([(f,) for f in silver_files], "file STRING")
     if state is None:
-        new_files = silver_files
+        # a new silver version: fold in all of it
         base = spark.createDataFrame([], STATE_SCHEMA)
+        delta = partial_sums(silver)
     else:
         seen = state.where(F.col("kind") == FILE_KIND).select("file")
+        # only this refresh's new files come to the driver
         new_files = [r.file for r in files_df.join(seen, "file", "left_anti").collect()]
-        base = state.where(F.col("kind") == GROUP_KIND)
         marts_exist = all(committed_versions(spark, lake.gold_dir(m)) for m in MART_GROUPS)
         if not new_files and marts_exist:
             # nothing new in silver: state and marts stay as published
             return {m: current_version(spark, lake.gold_dir(m), lake.fmt) for m in MART_GROUPS}
-    parts = [base.select("mart", "group_value", "rows", "amount_sum", "amount_count", "frauds")]
-    if new_files:
-        parts.append(partial_sums(spark.read.format(lake.fmt).load(new_files)))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+        base = state.where(F.col("kind") == GROUP_KIND)
+        delta = partial_sums(spark.read.format(lake.fmt).load(new_files)) if new_files else None
+    merged = base.select("mart", "group_value", "rows", "amount_sum", "amount_count", "frauds")
+    if delta is not None:
+        merged = merged.unionByName(delta)
     groups = merged.groupBy("mart", "group_value").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("amount_sum").alias("amount_sum"),
         F.sum("amount_count").cast("bigint").alias("amount_count"), F.sum("frauds").cast("bigint").alias("frauds"))
+    nulls = [F.lit(None).cast(t).alias(c) for c, t in
+             [("mart", "string"), ("group_value", "string"), ("rows", "bigint"),
+              ("amount_sum", "double"), ("amount_count", "bigint"), ("frauds", "bigint")]]
     new_state = (groups.select(F.lit(GROUP_KIND).alias("kind"), F.lit(silver_version).alias("silver_version"),
                                F.lit(None).cast("string").alias("file"), "mart", "group_value", "rows",
                                "amount_sum", "amount_count", "frauds")
-                       .unionByName(files_df.select(
-                           F.lit(FILE_KIND).alias("kind"), F.lit(silver_version).alias("silver_version"), "file",
-                           *[F.lit(None).cast(t).alias(c) for c, t in
-                             [("mart", "string"), ("group_value", "string"), ("rows", "bigint"),
-                              ("amount_sum", "double"), ("amount_count", "bigint"), ("frauds", "bigint")]])))
+                       .unionByName(files_df.select(F.lit(FILE_KIND).alias("kind"),
+                                                    F.lit(silver_version).alias("silver_version"), "file", *nulls)))
     state_path = publish(spark, new_state, state_dir, lake.fmt)
     stored = spark.read.format(lake.fmt).load(state_path).where(F.col("kind") == GROUP_KIND)
     return {name: publish(spark, mart, lake.gold_dir(name), lake.fmt)
