@@ -113,3 +113,11 @@ def test_incremental_marts_equal_direct_aggregates_across_appends(spark, sf001):
     counts = {m: len(committed_versions(spark, lake.gold_dir(m))) for m in GOLD_MARTS}
     gold_state.refresh_gold_marts_incrementally(spark, lake)
     assert {m: len(committed_versions(spark, lake.gold_dir(m))) for m in GOLD_MARTS} == counts
+
+
+def test_tables_can_live_in_a_database(spark, sf0001):
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"), history=table_path(sf0001, CARD_TXNS))
+    batch.refresh_gold_marts(spark, lake, spark.read.parquet(batch.rebuild_silver(spark, lake)))
+    n = sql.lake_sql(spark, lake, "SELECT count(*) AS n FROM lakehouse.taxa_fraude_por_categoria",
+                     database="lakehouse").first().n
+    assert n == read_current(spark, lake.gold_dir(GOLD_MARTS[2])).count()

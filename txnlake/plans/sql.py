@@ -19,7 +19,8 @@ GROUP BY s.categoria
 """
 
 
-def lake_sql(spark: SparkSession, lake: Lake, text: str = CATEGORY_OVERVIEW_SQL) -> DataFrame:
+def lake_sql(spark: SparkSession, lake: Lake, text: str = CATEGORY_OVERVIEW_SQL,
+             database: str | None = None) -> DataFrame:
     """Register (or refresh) the lake's table names, then answer ``text``."""
-    register_lake_tables(spark, lake)
+    register_lake_tables(spark, lake, database)
     return spark.sql(text)

@@ -219,25 +219,31 @@ def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     return out
 
 
-def register_lake_tables(spark: SparkSession, lake: Lake) -> list[str]:
+def register_lake_tables(spark: SparkSession, lake: Lake, database: str | None = None) -> list[str]:
     """Give the lake's six tables their SQL names, idempotently, and refresh them.
 
-    Bronze may span the history and the ingest sink, so it is a view; the others are
-    tables over their current location.
+    With ``database`` the tables are created in that database (made if missing).  Bronze
+    may span the history and the ingest sink, so it is a session view under its plain
+    name; the others are tables over their current location.
     """
+    def qualified(name: str) -> str:
+        return f"`{database}`.`{name}`" if database else name
+
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     read_bronze(spark, lake).createOrReplaceTempView(BRONZE_TABLE)
     names.append(BRONZE_TABLE)
     if committed_versions(spark, lake.silver_dir):
-        register_table(spark, SILVER_TABLE, current_version(spark, lake.silver_dir, lake.fmt), lake.fmt)
+        register_table(spark, qualified(SILVER_TABLE), current_version(spark, lake.silver_dir, lake.fmt), lake.fmt)
         names.append(SILVER_TABLE)
     for mart in GOLD_MARTS:
         if committed_versions(spark, lake.gold_dir(mart)):
-            register_table(spark, mart, current_version(spark, lake.gold_dir(mart), lake.fmt), lake.fmt)
+            register_table(spark, qualified(mart), current_version(spark, lake.gold_dir(mart), lake.fmt), lake.fmt)
             names.append(mart)
     if has_sink_log(spark, lake.live_dir()):
-        register_table(spark, LIVE_SCORED_TABLE, lake.live_dir(), lake.fmt)
-        spark.catalog.refreshTable(LIVE_SCORED_TABLE)
+        register_table(spark, qualified(LIVE_SCORED_TABLE), lake.live_dir(), lake.fmt)
+        spark.catalog.refreshTable(qualified(LIVE_SCORED_TABLE))
         names.append(LIVE_SCORED_TABLE)
     return names
 
