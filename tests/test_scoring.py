@@ -66,3 +66,14 @@ def test_select_features_keeps_model_order(spark, sf0001):
     from txnlake.operators.features import select_features
     out = select_features(derive_features(jobs.read_bronze(spark, sf0001)))
     assert out.columns == ["amt", "distancia_cliente_comerciante", "category", "time_category"]
+
+
+def test_in_jvm_scoring_equals_broadcast_scoring_without_python(spark, sf001):
+    featured = derive_features(jobs.read_bronze(spark, sf001))
+    jvm = scoring.score(featured, scoring.RuleModel(), in_jvm=True)
+    plan = jvm._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    py = scoring.score(featured, scoring.RuleModel())
+    a = sorted(map(tuple, jvm.select("trans_num", "Unnamed", "source_file", "fraud_prediction").collect()), key=str)
+    b = sorted(map(tuple, py.select("trans_num", "Unnamed", "source_file", "fraud_prediction").collect()), key=str)
+    assert a == b

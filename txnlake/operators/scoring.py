@@ -140,11 +140,18 @@ def score_mllib(df: DataFrame, model, features: Sequence[str] = MODEL_INPUTS,
 
 
 def score(df: DataFrame, model, features: Sequence[str] = MODEL_INPUTS,
-          output: str = PREDICTION) -> DataFrame:
-    """Append the model's prediction for ``features`` (in model order) as FLOAT."""
+          output: str = PREDICTION, in_jvm: bool = False) -> DataFrame:
+    """Append the model's prediction for ``features`` (in model order) as FLOAT.
+
+    MLlib models run in the JVM.  A Python model is broadcast and applied per Arrow batch;
+    with ``in_jvm`` a model that can state itself as a Spark expression (``as_column``)
+    is evaluated inside generated code instead, with no Python workers at all.
+    """
     from pyspark.ml import Model
     if isinstance(model, Model):
         return score_mllib(df, model, features, output)
+    if in_jvm and hasattr(model, "as_column"):
+        return df.withColumn(output, model.as_column(*[F.col(c) for c in features]).cast("float"))
     return score_python(df, model, features, output)
 
 

@@ -27,18 +27,19 @@ def start_scoring_stream(spark: SparkSession, lake: Lake, model,
                          table: str = LIVE_SCORED_TABLE,
                          interval: str = TRIGGER_INTERVAL,
                          max_files_per_trigger: int | None = None,
-                         header: bool = True) -> StreamingQuery:
+                         header: bool = True, in_jvm: bool = False) -> StreamingQuery:
     """Start scoring new landing files every ``interval``; returns the running query.
 
     ``columns`` restricts what the live table stores, e.g. to leave out holder data.
     ``header`` must match the ingest's setting, so both paths read the same rows.
+    ``in_jvm`` scores a model that can state itself as a Spark expression without Python.
     """
     sink = lake.live_dir(table)
     checkpoint = lake.speed_checkpoint(table)
     guard_sink(spark, sink, checkpoint)
     raw = read_landing_stream(spark, lake.landing_dir, header=header,
                               max_files_per_trigger=max_files_per_trigger)
-    scored = score(derive_features(raw), model).select(*columns)
+    scored = score(derive_features(raw), model, in_jvm=in_jvm).select(*columns)
     return (scored.writeStream.format(lake.fmt).outputMode("append")
                   .option("checkpointLocation", checkpoint)
                   .trigger(processingTime=interval)
