@@ -36,3 +36,8 @@ def sf0001(test_data_root):
 @pytest.fixture(scope="session")
 def odd_dir(test_data_root):
     return os.path.join(test_data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01(test_data_root):
+    return os.path.join(test_data_root, "sf0.1")

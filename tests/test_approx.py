@@ -9,7 +9,7 @@ from txnlake.operators import marts, refine
 from txnlake.plans import jobs
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir", "sf01"])
 def test_distinct_cards_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     silver = jobs.silver_view(spark, data_dir)
@@ -36,7 +36,7 @@ def _exact_rank_ok(values, q, got):
     return positions and min(abs(p - target) for p in positions) <= 0.01 * n
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir", "sf01"])
 def test_quantiles_are_amounts_near_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     silver = jobs.silver_view(spark, data_dir)
