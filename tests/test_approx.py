@@ -63,3 +63,15 @@ def test_small_category_quantiles_are_exact(spark):
 def test_refine_is_used_by_silver_view(spark, sf0001):
     assert jobs.silver_view(spark, sf0001).columns == refine.silver_transactions(
         jobs.read_bronze(spark, sf0001)).columns
+
+
+def test_large_merchants_use_the_sketch_small_ones_are_exact(spark):
+    big = spark.range(20000).select(F.lit("big").alias("comerciante"),
+                                    (F.col("id") % 5000).cast("string").alias("numero_cartao"))
+    small = spark.createDataFrame([("small", str(i % 7)) for i in range(40)] + [(None, "1"), (None, None)],
+                                  "comerciante STRING, numero_cartao STRING")
+    got = {r.comerciante: (r.transacoes, r.cards_estimate)
+           for r in marts.approx_distinct_cards_per_merchant(big.unionByName(small)).collect()}
+    assert got["small"] == (40, 7.0) and got[None] == (2, 1.0)
+    rows, est = got["big"]
+    assert rows == 20000 and abs(est - 5000) <= 0.05 * 5000

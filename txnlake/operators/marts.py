@@ -22,6 +22,8 @@ from txnlake.session import reliable_checkpoint
 TOP_K = 10
 # Relative standard deviation of the distinct-card sketch (HyperLogLog++).
 DISTINCT_CARDS_RSD = 0.01
+# Below this estimate a merchant's distinct cards are counted exactly.
+EXACT_CARDS_BELOW = 1000
 # Accuracy of the quantile sketch: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -173,16 +175,29 @@ def card_activity_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_cards_per_merchant(silver: DataFrame, rsd: float = DISTINCT_CARDS_RSD) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct cards per merchant.
+def approx_distinct_cards_per_merchant(silver: DataFrame, rsd: float = DISTINCT_CARDS_RSD,
+                                       exact_below: int = EXACT_CARDS_BELOW) -> DataFrame:
+    """Exact rows and an estimate of distinct cards per merchant.
 
-    The sketch is a fixed-size buffer per merchant that merges across partitions, so it
-    costs the same for a merchant with a third of all rows as for a small one.
+    The estimate is a HyperLogLog++ sketch, a fixed-size buffer per merchant that merges
+    across partitions, so a merchant with a third of all rows costs no more than another.
+    A sketch is off by whole cards at small counts, which is a large relative error, so
+    merchants whose estimate is below ``exact_below`` get an exact two-level distinct count
+    instead; their (merchant, card) pairs are bounded by that threshold.  ``silver`` is
+    read twice, so pass a stored or checkpointed table.
     """
-    return silver.groupBy("comerciante").agg(
+    est = silver.groupBy("comerciante").agg(
         F.count(F.lit(1)).alias("transacoes"),
-        F.approx_count_distinct("numero_cartao", rsd).cast("double").alias("cards_estimate"),
-    )
+        F.approx_count_distinct("numero_cartao", rsd).cast("double").alias("_est"))
+    small = est.where(F.col("_est") < F.lit(exact_below)).select(F.col("comerciante").alias("_m"))
+    pairs = (silver.where(F.col("numero_cartao").isNotNull())
+                   .join(small, silver["comerciante"].eqNullSafe(small["_m"]), "left_semi")
+                   .select("comerciante", "numero_cartao").distinct())
+    exact = pairs.groupBy(F.col("comerciante").alias("_m")).agg(F.count(F.lit(1)).cast("double").alias("_exact"))
+    joined = est.join(exact, est["comerciante"].eqNullSafe(exact["_m"]), "left")
+    cards = F.when(F.col("_est") < F.lit(exact_below), F.coalesce(F.col("_exact"), F.lit(0.0))) \
+             .otherwise(F.col("_est"))
+    return joined.select("comerciante", "transacoes", cards.alias("cards_estimate"))
 
 
 def approx_amount_quantiles_by_category(silver: DataFrame,

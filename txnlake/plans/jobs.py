@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txnlake.operators import audit, features, insights, marts, model, quality, refine, scores, scoring
 from txnlake.plans import batch, sql
 from txnlake.schema import SILVER_MODEL_INPUTS
-from txnlake.session import ensure_utc, scratch_path
+from txnlake.session import ensure_utc, reliable_checkpoint, scratch_path
 from txnlake.sources import landing
 from txnlake.sources.lake import Lake, publish, read_current
 from txnlake.sources.tables import (
@@ -165,7 +165,8 @@ def card_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant: exact rows and a sketch estimate of distinct cards."""
-    return marts.approx_distinct_cards_per_merchant(_silver(spark, data_dir))
+    pairs = _silver(spark, data_dir).select("comerciante", "numero_cartao")
+    return marts.approx_distinct_cards_per_merchant(reliable_checkpoint(pairs))
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
