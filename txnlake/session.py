@@ -72,12 +72,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df):
-    """Materialise ``df`` under the checkpoint root and cut its lineage.
+def reliable_checkpoint(df, name: str = "stage"):
+    """Materialise ``df`` as a Parquet table under the checkpoint root and read it back.
 
     Used where one intermediate result feeds several branches of a plan, so it is
-    computed once; the files live on the shared checkpoint storage and survive the loss
-    of an executor.
+    computed once.  Unlike an eager RDD checkpoint, which computes its input once to count
+    it and again to save it, this runs one job, and the copy is columnar, so later reads
+    prune columns.  It lives on the shared checkpoint storage and survives the loss of an
+    executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
