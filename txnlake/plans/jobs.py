@@ -353,7 +353,8 @@ def train_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("label", F.col("fraude").cast("double"))
     lake = Lake(scratch_path(spark, "train"))
     path = lake.model_dir("fraud-forest")
-    rows = checkpointed(spark, rows, lake.path("staging", "model-rows"))
+    # training reads its input many times: compute the rows once
+    rows = reliable_checkpoint(rows, "model-rows")
     train = rows.where(F.col("data_transacao") < F.lit(TRAIN_CUTOFF).cast("timestamp"))
     model.fit_fraud_classifier(train).write().save(path)
     reloaded = PipelineModel.load(path)
@@ -367,7 +368,7 @@ def train_learnable_label_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _model_rows(spark, data_dir).withColumn("label_int", built) \
         .withColumn("label", F.col("label_int").cast("double"))
     lake = Lake(scratch_path(spark, "tree"))
-    rows = checkpointed(spark, rows, lake.path("staging", "model-rows"))
+    rows = reliable_checkpoint(rows, "model-rows")
     path = lake.model_dir("learnable-tree")
     model.fit_decision_tree(rows).write().save(path)
     scored = model.predict(PipelineModel.load(path), rows)
@@ -375,16 +376,6 @@ def train_learnable_label_tree(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("label_int").alias("label"), "fraud_prediction")
 
 
-def checkpointed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to shared storage and read it back, cutting its lineage.
-
-    Iterative training reads its input many times; a written table is computed once and
-    survives the loss of an executor.
-    """
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 # --- live counters over stored tables ------------------------------------------------------
 
 def _run_counter(spark: SparkSession, counts: DataFrame, name: str) -> DataFrame:
