@@ -121,3 +121,34 @@ def test_tables_can_live_in_a_database(spark, sf0001):
     n = sql.lake_sql(spark, lake, "SELECT count(*) AS n FROM lakehouse.taxa_fraude_por_categoria",
                      database="lakehouse").first().n
     assert n == read_current(spark, lake.gold_dir(GOLD_MARTS[2])).count()
+
+
+def test_command_line_daily_run_over_a_lake(spark, sf0001, capsys):
+    import os
+
+    from txnlake.__main__ import main
+    root = tempfile.mkdtemp(prefix="cli-lake-")
+    folder = os.path.join(root, "landing", "transactions", "dt=2024-06-15")
+    os.makedirs(folder)
+    # a made-up landing file: a header and one transaction
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write(",trans_date_trans_time,cc_num,merchant,category,amt\n"
+                 "0,2024-06-15 10:00:00,4000000000000001,m,c,12.5\n")
+    assert main(["daily", root]) == 0
+    out = capsys.readouterr().out
+    assert "bronze_transactions" in out and "taxa_fraude_por_categoria" in out
+
+
+def test_command_line_loads_either_kind_of_model(spark):
+    from pyspark.ml import PipelineModel
+
+    from txnlake.__main__ import load_model
+    from txnlake.operators import model as mllib
+    from txnlake.operators.scoring import RuleModel, save_python_model
+    root = tempfile.mkdtemp(prefix="models-")
+    save_python_model(spark, RuleModel(), root + "/rule")
+    assert isinstance(load_model(spark, root + "/rule"), RuleModel)
+    df = spark.createDataFrame([(1.0, 0.1, "a", "Noite", 0.0), (900.0, 2.0, "b", "Noite", 1.0)] * 10,
+                               "f0 DOUBLE, f1 DOUBLE, f2 STRING, f3 STRING, label DOUBLE")
+    mllib.fit_fraud_classifier(df, trees=3).write().save(root + "/forest")
+    assert isinstance(load_model(spark, root + "/forest"), PipelineModel)
