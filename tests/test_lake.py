@@ -152,3 +152,15 @@ def test_command_line_loads_either_kind_of_model(spark):
                                "f0 DOUBLE, f1 DOUBLE, f2 STRING, f3 STRING, label DOUBLE")
     mllib.fit_fraud_classifier(df, trees=3).write().save(root + "/forest")
     assert isinstance(load_model(spark, root + "/forest"), PipelineModel)
+
+
+def test_dashboard_views_from_the_stored_lake_equal_the_jobs(spark, sf001):
+    from txnlake.plans import serving
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"), history=table_path(sf001, CARD_TXNS))
+    batch.refresh_gold_marts(spark, lake, spark.read.parquet(batch.rebuild_silver(spark, lake)))
+    views = serving.dashboard_views(spark, lake)
+    assert "prediction_counts" not in views
+    assert [tuple(r) for r in views["top_merchants"].collect()] == \
+        [tuple(r) for r in jobs.top_merchants(spark, sf001).collect()]
+    assert normalized(views["fraud_rate_share"].collect()) == normalized(jobs.fraud_rate_share(spark, sf001).collect())
+    assert normalized(views[GOLD_MARTS[0]].collect()) == normalized(jobs.avg_amount_by_age_band(spark, sf001).collect())
