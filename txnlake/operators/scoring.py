@@ -77,14 +77,19 @@ def load_python_model(spark: SparkSession, path: str):
 # --- applying a model ---------------------------------------------------------------------
 
 def portable_bytes(model) -> bytes:
-    """Pickle a model with its class definition by value.
+    """Pickle a model for the executors.
 
-    Executors then need only the libraries the model itself uses, not this package.
+    A model class defined in this package is pickled by value, so executors need only the
+    libraries the model itself uses, not this package.  Classes from other installed
+    libraries are pickled by reference, as usual.
     """
     import importlib
 
     from pyspark import cloudpickle
-    module = importlib.import_module(type(model).__module__)
+    module_name = type(model).__module__
+    if module_name.split(".")[0] != __name__.split(".")[0]:
+        return cloudpickle.dumps(model)
+    module = importlib.import_module(module_name)
     cloudpickle.register_pickle_by_value(module)
     try:
         return cloudpickle.dumps(model)
@@ -135,8 +140,7 @@ def score_mllib(df: DataFrame, model, features: Sequence[str] = MODEL_INPUTS,
         prepared = prepared.withColumn(name, F.coalesce(F.col(c), fill))
     scored = model.transform(prepared)
     pred = F.when(F.col("_missing"), F.lit(None)).otherwise(F.col("prediction")).cast("float")
-    keep = [c for c in df.columns]
-    return scored.select(*keep, pred.alias(output))
+    return scored.select(*df.columns, pred.alias(output))
 
 
 def score(df: DataFrame, model, features: Sequence[str] = MODEL_INPUTS,
