@@ -61,14 +61,17 @@ def fraud_rate_by_category(silver: DataFrame) -> DataFrame:
 
 # --- dashboard views -------------------------------------------------------------------
 
-def fraud_rate_share(rates: DataFrame) -> DataFrame:
+def fraud_rate_share(rates: DataFrame, materialize: bool = True) -> DataFrame:
     """Each category's rate over the sum of all rates, as the pie chart shows it.
 
-    The rates (one row per category) are materialised once, so silver is not rebuilt for
-    the total; the total is a one-row aggregate, broadcast to the rate rows through a
-    constant key.  A zero total gives NULL shares.
+    ``rates`` is read twice (rows and total); with ``materialize`` its rows (one per
+    category) are written once first, so a rate table computed from silver does not
+    rebuild silver for the total.  Pass ``False`` for a stored table.  The total is a
+    one-row aggregate, broadcast to the rate rows through a constant key.  A zero total
+    gives NULL shares.
     """
-    rates = reliable_checkpoint(rates)
+    if materialize:
+        rates = reliable_checkpoint(rates)
     total = rates.agg(F.sum("taxa_fraude_percentual").alias("_total")).withColumn("_k", F.lit(1))
     return (rates.withColumn("_k", F.lit(1))
                  .join(F.broadcast(total), "_k")

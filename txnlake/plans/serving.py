@@ -22,7 +22,7 @@ def dashboard_views(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
         MART_AVG_BY_AGE_BAND: read_current(spark, lake.gold_dir(MART_AVG_BY_AGE_BAND), lake.fmt),
         "top_merchants": marts.top_merchants(read_current(spark, lake.gold_dir(MART_COUNT_BY_MERCHANT), lake.fmt)),
         MART_FRAUD_RATE: rates,
-        "fraud_rate_share": marts.fraud_rate_share(rates),
+        "fraud_rate_share": marts.fraud_rate_share(rates, materialize=False),
     }
     if has_sink_log(spark, lake.live_dir()):
         views["prediction_counts"] = scores.prediction_counts(read_sink(spark, lake.live_dir(), lake.fmt))
