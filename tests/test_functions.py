@@ -149,3 +149,11 @@ def test_age_band_can_label_unknown_ages(spark):
     df = spark.createDataFrame([(None,), (17,), (70,)], "age INT")
     out = [r.b for r in df.select(age_band(F.col("age"), null_label="desconhecida").alias("b")).collect()]
     assert out == ["desconhecida", "Menor de 18", "65+"]
+
+
+def test_card_number_check_rejects_trailing_line_breaks(spark):
+    from txnlake.functions import valid_card_number
+    df = spark.createDataFrame([("4000000000000001",), ("4000000000000001\n",), ("4000000000000001\r",),
+                                ("4000 0000 0000 0001",), ("cc_num",), (None,)], "c STRING")
+    out = [r.v for r in df.select(valid_card_number(F.col("c")).alias("v")).collect()]
+    assert out == [True, False, False, False, False, False]

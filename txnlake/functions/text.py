@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from txnlake.schema import STRING_TRANSACTION_COLUMNS, TYPED_TRANSACTION_COLUMNS
 
-CARD_NUMBER_PATTERN = r"^[0-9]{12,19}$"
+# anchored with \z: Java's $ would also accept a trailing line terminator
+CARD_NUMBER_PATTERN = r"^[0-9]{12,19}\z"
 
 
 def normalized_text(text: Column) -> Column:
