@@ -164,3 +164,18 @@ def test_dashboard_views_from_the_stored_lake_equal_the_jobs(spark, sf001):
         [tuple(r) for r in jobs.top_merchants(spark, sf001).collect()]
     assert normalized(views["fraud_rate_share"].collect()) == normalized(jobs.fraud_rate_share(spark, sf001).collect())
     assert normalized(views[GOLD_MARTS[0]].collect()) == normalized(jobs.avg_amount_by_age_band(spark, sf001).collect())
+
+
+def test_mart_refresh_catches_up_after_missed_refreshes(spark, sf001):
+    from txnlake.plans import gold_state
+    bronze = read_bronze(spark, sf001)
+    waves = [bronze.where(F.col("Unnamed") % 4 == k) for k in range(4)]
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"))
+    publish(spark, refine.silver_transactions(waves[0]), lake.silver_dir)
+    gold_state.refresh_gold_marts_incrementally(spark, lake)
+    for k in (1, 2, 3):          # silver grows three times with no mart refresh in between
+        batch.refresh_silver(spark, lake, waves[k])
+    gold_state.refresh_gold_marts_incrementally(spark, lake)
+    direct = refine.silver_transactions(bronze)
+    for mart, build in batch.MART_BUILDERS.items():
+        assert normalized(read_current(spark, lake.gold_dir(mart)).collect()) == normalized(build(direct).collect())
