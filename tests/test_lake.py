@@ -176,6 +176,7 @@ def test_mart_refresh_catches_up_after_missed_refreshes(spark, sf001):
     for k in (1, 2, 3):          # silver grows three times with no mart refresh in between
         batch.refresh_silver(spark, lake, waves[k])
     gold_state.refresh_gold_marts_incrementally(spark, lake)
-    direct = refine.silver_transactions(bronze)
+    everything = waves[0].unionByName(waves[1]).unionByName(waves[2]).unionByName(waves[3])
+    direct = refine.silver_transactions(everything)
     for mart, build in batch.MART_BUILDERS.items():
         assert normalized(read_current(spark, lake.gold_dir(mart)).collect()) == normalized(build(direct).collect())
