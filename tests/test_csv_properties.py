@@ -37,7 +37,7 @@ SHAPED = st.tuples(ROW, st.integers(min_value=-3, max_value=2)).map(
     lambda rs: list(rs[0])[: 24 + rs[1]] if rs[1] < 0 else list(rs[0]) + ["extra"] * rs[1])
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(SHAPED, min_size=1, max_size=12), crlf=st.booleans())
 def test_spark_parse_equals_plain_python(spark, rows, crlf):
     buf = io.StringIO()
@@ -57,7 +57,7 @@ def test_spark_parse_equals_plain_python(spark, rows, crlf):
     assert got == want
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(SHAPED, min_size=1, max_size=12), crlf=st.booleans())
 def test_quarantine_equals_plain_python(spark, rows, crlf):
     import datetime as dt

@@ -27,7 +27,7 @@ def _bronze(spark, rows):
     return spark.createDataFrame(full, BRONZE_DDL)
 
 
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 @SETTINGS
