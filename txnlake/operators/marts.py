@@ -64,19 +64,17 @@ def fraud_rate_by_category(silver: DataFrame) -> DataFrame:
 def fraud_rate_share(rates: DataFrame, materialize: bool = True) -> DataFrame:
     """Each category's rate over the sum of all rates, as the pie chart shows it.
 
-    ``rates`` is read twice (rows and total); with ``materialize`` its rows (one per
-    category) are written once first, so a rate table computed from silver does not
-    rebuild silver for the total.  Pass ``False`` for a stored table.  The total is a
-    one-row aggregate, broadcast to the rate rows through a constant key.  A zero total
-    gives NULL shares.
+    The total is one number, so it is computed once and divides every rate as a literal:
+    no join at all.  ``rates`` is read twice (total and rows); with ``materialize`` its
+    rows (one per category) are written once first, so a rate table computed from silver
+    does not rebuild silver.  Pass ``False`` for a stored table.  A zero total gives NULL
+    shares.
     """
     if materialize:
         rates = reliable_checkpoint(rates)
-    total = rates.agg(F.sum("taxa_fraude_percentual").alias("_total")).withColumn("_k", F.lit(1))
-    return (rates.withColumn("_k", F.lit(1))
-                 .join(F.broadcast(total), "_k")
-                 .select("categoria", "taxa_fraude_percentual",
-                         F.try_divide(F.col("taxa_fraude_percentual"), F.col("_total")).alias("share")))
+    total = rates.agg(F.sum("taxa_fraude_percentual")).first()[0]
+    share = F.try_divide(F.col("taxa_fraude_percentual"), F.lit(total).cast("double"))
+    return rates.select("categoria", "taxa_fraude_percentual", share.alias("share"))
 
 
 def top_merchants(counts: DataFrame, k: int = TOP_K) -> DataFrame:
