@@ -79,3 +79,33 @@ def test_travel_speed_flags_only_fast_far_pairs(spark, sf001):
     for r in out:
         assert r.distance_km >= insights.TRAVEL_MIN_KM
         assert r.speed_kmh is None or r.speed_kmh > insights.TRAVEL_MAX_KMH
+
+
+def test_travel_speed_matches_brute_force(spark, sf001):
+    import math
+    silver = jobs.silver_view(spark, sf001)
+    got = {(r.numero_cartao, r.previous_transacao, r.id_transacao)
+           for r in insights.holder_travel_speed(silver, max_kmh=300.0, min_km=50.0).collect()}
+    rows = silver.where(F.col("numero_cartao").isNotNull() & F.col("unix_time").isNotNull()
+                        & F.col("latitude_comerciante").isNotNull() & F.col("longitude_comerciante").isNotNull()) \
+                 .select("numero_cartao", "unix_time", "id_transacao", "latitude_comerciante",
+                         "longitude_comerciante").collect()
+    by_card = {}
+    for r in rows:
+        by_card.setdefault(r.numero_cartao, []).append(
+            (r.unix_time, r.id_transacao or "", r.id_transacao, r.latitude_comerciante, r.longitude_comerciante))
+
+    def km(a, b):
+        p1, p2 = math.radians(a[3]), math.radians(b[3])
+        dp, dl = math.radians(b[3] - a[3]), math.radians(b[4] - a[4])
+        h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+
+    want = set()
+    for card, events in by_card.items():
+        events.sort(key=lambda e: (e[0], e[1]))
+        for a, b in zip(events, events[1:]):
+            d, hours = km(a, b), (b[0] - a[0]) / 3600.0
+            if d >= 50.0 and (hours <= 0 or d / hours > 300.0):
+                want.add((card, a[2], b[2]))
+    assert got == want and got
