@@ -109,3 +109,9 @@ def test_travel_speed_matches_brute_force(spark, sf001):
             if d >= 50.0 and (hours <= 0 or d / hours > 300.0):
                 want.add((card, a[2], b[2]))
     assert got == want and got
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_velocity_alerts_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(jobs.card_velocity_alerts(spark, data_dir), insights.CARD_VELOCITY_ALERTS_SQL, data_dir)

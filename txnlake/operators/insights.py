@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions import count_where, fraud_flag
 from txnlake.operators.features import with_silver_features
+from txnlake.operators.refine import SILVER_TRANSACTIONS_SQL
 from txnlake.operators.quality import file_date
 from txnlake.operators.scores import transaction_labels
 from txnlake.session import reliable_checkpoint
@@ -215,3 +216,15 @@ def holder_travel_speed(silver: DataFrame, max_kmh: float = TRAVEL_MAX_KMH,
                           "id_transacao", F.timestamp_seconds("prev_unix_time").alias("previous_time"),
                           F.timestamp_seconds("unix_time").alias("time"), "distance_km", "hours",
                           "speed_kmh", "fraude")
+
+# Each event falls in the four one-hour windows, starting on 15-minute marks, that cover it.
+CARD_VELOCITY_ALERTS_SQL = f"""
+WITH silver AS ({SILVER_TRANSACTIONS_SQL}),
+w AS (
+  SELECT numero_cartao, valor, fraude,
+         unnest([0, 1, 2, 3]) AS k, (unix_time // 900) * 900 AS s
+  FROM silver WHERE numero_cartao IS NOT NULL AND unix_time IS NOT NULL)
+SELECT numero_cartao, to_timestamp(s - k * 900) AS window_start, to_timestamp(s - k * 900 + 3600) AS window_end,
+       count(*) AS transacoes, sum(valor) AS total_amount, count(*) FILTER (WHERE fraude = 1) AS fraudes
+FROM w GROUP BY numero_cartao, s - k * 900
+HAVING count(*) > {VELOCITY_MAX_TRANSACTIONS} OR sum(valor) > {VELOCITY_MAX_AMOUNT}"""
