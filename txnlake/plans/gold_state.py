@@ -70,7 +70,9 @@ def refresh_gold_marts_incrementally(spark: SparkSession, lake: Lake) -> dict[st
     silver_version = current_version(spark, lake.silver_dir, lake.fmt)
     silver = spark.read.format(lake.fmt).load(silver_version)
     # the file set is computed on the executors from the file-name metadata column; no data
-    # columns are read for it
+    # columns are read for it.  It comes from the same DataFrame as the folded rows, whose
+    # file listing is fixed when the table is loaded, so the files the state records are
+    # exactly the files it folded in, even if silver grows meanwhile.
     files_df = silver.select(F.col("_metadata.file_path").alias("file")).distinct()
     state_dir = lake.gold_dir(STATE_TABLE)
     state = None
