@@ -24,11 +24,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def spread(rows: DataFrame, cores_per_split: int = 1) -> DataFrame:
-    """Deal rows evenly over the shuffle partitions, before work that is heavy per row."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -45,9 +40,9 @@ def spread_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], by: Column
 
 
 def running_total(rows: DataFrame, value: str, keys: Sequence[str], slot: str,
-                  order: Sequence[Column], out: str) -> DataFrame:
+                  order: Sequence[Column], out: str, facts: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same ``keys`` up to and
-    including this one in ``order``.
+    including this one in ``order``; and the columns of ``facts``, one row per ``keys``.
 
     ``slot`` is a column that never falls along ``order``.  Each slot is summed first, the
     sums are added up over the slots, and only the rows within one slot are sorted
@@ -56,6 +51,8 @@ def running_total(rows: DataFrame, value: str, keys: Sequence[str], slot: str,
     slots = rows.groupBy(*keys, slot).agg(F.sum(value).alias("_in_slot"))
     earlier = Window.partitionBy(*keys).orderBy(slot).rowsBetween(Window.unboundedPreceding, -1)
     slots = slots.withColumn("_before", F.coalesce(F.sum("_in_slot").over(earlier), F.lit(0))).drop("_in_slot")
+    if facts is not None:
+        slots = slots.join(facts, [*keys])
     within = (Window.partitionBy(*keys, slot).orderBy(*order)
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (rows.join(slots, [*keys, slot])

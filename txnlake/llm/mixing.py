@@ -84,8 +84,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHT
     targets = (source_targets(sizes, weights, budget_share, max_epochs)
                .select(F.coalesce("source", F.lit("")).alias("_source"), F.col("source").isNull().alias("_unnamed"),
                        "source_size", "target"))
-    queued = (running_total(rows, "size", of_source, "_slot", [shuffled, F.col("row.doc_id")], "_served")
-              .join(targets, of_source))
+    queued = running_total(rows, "size", of_source, "_slot", [shuffled, F.col("row.doc_id")], "_served", targets)
 
     def served_copy(epoch: int) -> Column:
         end = F.col("_served") + epoch * F.col("source_size")
