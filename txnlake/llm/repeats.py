@@ -209,27 +209,30 @@ def repeated_windows(contexts: list[bytes], length: int) -> tuple[np.ndarray, np
 def repeats_in_shards(contexts: DataFrame, length: int) -> DataFrame:
     """Repeats among sorted ``contexts`` (``anchor``, ``doc_id``, ``start``, ``bytes``).
 
-    Returns ``doc_id``, ``start``, ``end`` of repeated stretches, with ``digest`` NULL; and
-    single windows that are new in their shard but may repeat one of another, with their
-    ``digest``.
+    Returns ``doc_id``, ``start``, ``end`` of repeated stretches.  Contexts of a shard's first
+    and last anchor also get a row with ``anchor`` and ``windows``: the places and hashes of
+    their windows that are new in the shard but may repeat one of another shard.
     """
     def shard(ids: list, anchors: list, starts: list, contexts: list[bytes]) -> pa.RecordBatch:
         places, repeated = repeated_windows(contexts, length)
         begins = np.cumsum([0] + [len(c) + 1 for c in contexts])[:-1]
         which = np.searchsorted(begins, places, "right") - 1
-        at = np.array(starts)[which] + places - begins[which]
+        at = places - begins[which]
         hits = np.flatnonzero(repeated)
         joins = (np.diff(hits) == 1) & (which[hits][1:] == which[hits][:-1])
         firsts, lasts = hits[np.append(True, ~joins)[:len(hits)]], hits[np.append(~joins, True)[:len(hits)]]
-        edge = np.array([a in (anchors[0], anchors[-1]) for a in anchors])
-        single = np.flatnonzero(~repeated & edge[which])
-        digests = [xxhash.xxh3_128_digest(contexts[w][p:p + length])
-                   for w, p in zip(which[single], (places - begins[which])[single], strict=True)]
-        owner = pa.array(ids).take(pa.array(np.concatenate((which[firsts], which[single]))))
+        rows = [(which[a], int(starts[which[a]] + at[a]), int(starts[which[a]] + at[b]) + length, None, None)
+                for a, b in zip(firsts, lasts, strict=True)]
+        for i in (i for i, anchor in enumerate(anchors) if anchor in (anchors[0], anchors[-1])):
+            own = slice(*np.searchsorted(which, (i, i + 1)))
+            new = [{"at": starts[i] + int(p), "digest": xxhash.xxh3_64_intdigest(contexts[i][p:p + length]) - (1 << 63)}
+                   for p in at[own][~repeated[own]]]
+            rows.append((i, None, None, anchors[i], new))
+        owner, start, end, anchor, windows = zip(*rows, strict=True)
+        kinds = pa.list_(pa.struct([("at", pa.int64()), ("digest", pa.int64())]))
         return pa.RecordBatch.from_arrays(
-            [owner, pa.array(np.concatenate((at[firsts], at[single])), pa.int64()),
-             pa.array(np.concatenate((at[lasts], at[single])) + length, pa.int64()),
-             pa.array([None] * len(firsts) + digests, pa.binary())], names=["doc_id", "start", "end", "digest"])
+            [pa.array(ids).take(pa.array(owner, pa.int64())), pa.array(start, pa.int64()), pa.array(end, pa.int64()),
+             pa.array(anchor, pa.int64()), pa.array(windows, kinds)], names=["doc_id", "start", "end", "anchor", "windows"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list] = [[], [], [], []]
@@ -246,7 +249,8 @@ def repeats_in_shards(contexts: DataFrame, length: int) -> DataFrame:
             yield shard(*held)
 
     kind = contexts.schema["doc_id"].dataType.simpleString()
-    return contexts.mapInArrow(work, f"doc_id {kind}, start long, end long, digest binary")
+    return contexts.mapInArrow(work, f"doc_id {kind}, start long, end long, anchor long, "
+                                      "windows array<struct<at: long, digest: long>>")
 
 
 def cut_contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -276,12 +280,15 @@ def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH) -> DataFrame:
     contexts = reliable_checkpoint(cut_contexts(docs, places, length), "varied")
     found = reliable_checkpoint(repeats_in_shards(
         contexts.repartitionByRange(*order).sortWithinPartitions(*order), length), "repeats")
-    single = found.where(F.col("digest").isNotNull())
-    earliest = single.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    merged = (single.join(earliest.where(F.col("n") > 1), "digest")
-                    .where(F.struct("doc_id", "start") != F.col("first")))
-    spans = ["doc_id", "start", "end"]
-    return copies.union(found.where(F.col("digest").isNull()).select(*spans)).union(merged.select(*spans))
+    # Contexts of one anchor stand in few partitions here; they are dealt out before they grow.
+    single = (found.where(F.col("anchor").isNotNull()).select("doc_id", "anchor", "windows").repartition("doc_id", "anchor")
+                   .select("doc_id", "anchor", F.inline("windows")))
+    window = ["anchor", "digest"]
+    earliest = single.groupBy(*window).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    merged = (single.join(earliest.where(F.col("n") > 1), window)
+                    .where(F.struct("doc_id", "at") != F.col("first"))
+                    .select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
+    return copies.union(found.where(F.col("anchor").isNull()).select("doc_id", "start", "end")).union(merged)
 
 
 def without_spans(data: bytes, spans: list[dict]) -> tuple[bytes, int]:
