@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -29,30 +30,60 @@ class WordEncoder:
     encoded once and remembered as bytes, which also makes long texts cheap to join.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], dtype: str = "<u4"):
-        self.encode, self.dtype, self.known = encode, dtype, {}
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], code: str = "I"):
+        self.encode, self.code, self.known = encode, code, {}
 
     def ids(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text, as packed integers of ``dtype``."""
+        """Ids of a UTF-8 text, as packed integers of the array type ``code`` (I: 32 bits, H: 16)."""
         words = text.split()  # of bytes: ASCII white space only
         new = list({w for w in words if w not in self.known})
         if new:
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known, new = {}, list(set(words))
             for word, ids in zip(new, self.encode([w.decode() for w in new]), strict=True):
-                self.known[word] = np.asarray(ids, self.dtype).tobytes()
+                self.known[word] = array(self.code, ids).tobytes()
         return b"".join([self.known[w] for w in words])
 
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizers file; special tokens in a text are ordinary text."""
+    """The encoder of a tokenizers file whose tokens are lower-case and end with words, such
+    as ``WORD_TOKENIZER``; special tokens in a text are ordinary text.
+
+    Most words are plain letters, perhaps with a full stop or comma behind them.  These need
+    none of the tokenizer's normalising and splitting and go straight to its model.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    in_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+    letters = {i: in_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(256) if chr(i).isalpha()}
+    stops = {stop: tokenizer.encode(stop, add_special_tokens=False).ids for stop in (".", ",")}
+    stems: dict[str, list[int]] = {}
+
+    def encode(words: list[str]) -> list[list[int]]:
+        if len(stems) > REMEMBERED_WORDS:
+            stems.clear()
+        out, others = [], []
+        for i, word in enumerate(words):
+            stop = stops.get(word[-1]) if len(word) > 1 else None
+            stem = (word[:-1] if stop else word).lower()
+            if stem.isalpha() and max(stem) <= "ÿ":
+                ids = stems.get(stem)
+                if ids is None:
+                    ids = stems[stem] = [t.id for t in tokenizer.model.tokenize(stem.translate(letters))]
+                out.append(ids + stop if stop else ids)
+            else:
+                out.append([])
+                others.append(i)
+        for i, found in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False), strict=True):
+            out[i] = found.ids
+        return out
+
+    return WordEncoder(encode)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
