@@ -8,7 +8,7 @@ means that a document needs tables only if it shares a group on both sides.
 Candidates are confirmed on the full shingle sets.  No bucket is expanded into pairs: its
 members are compared with its centre, the one whose groups are most common.  A member that
 fails there can only be linked with another if both differ from the centre in the same way,
-or if the other is shorter than the centre; just these are compared further.
+or if the other is shorter than the centre; just these are compared as well.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.llm.common import WORD, chunks, documents, spread_join
@@ -138,53 +138,52 @@ def linked(common: Column, size: Column, other: Column, percent: int) -> Column:
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all candidates that are linked at all.
+    """Links ``a``, ``b`` among the members of each centre's candidates.
 
-    ``sets`` has the shingles of every id in ``pairs`` (``doc_id``, ``centre``).  With
-    t = percent / (100 + percent), two sets are linked if they share at least t of their
-    summed sizes.  A member that misses this with its centre, by ``missing``, reaches it
-    with another member only if both hold a shingle that the centre lacks, or if the other
-    is shorter than the centre by missing / t.
-
-    So the members that hold such a shingle get a centre of their own, one that has not been
-    a centre before, and are compared with it, until there is nothing new to compare.  The
-    few shorter ones are compared directly.
+    ``sets`` has the shingles of every id in ``pairs``.  With t = percent / (100 + percent),
+    two sets are linked if they share at least t of their summed sizes.  A member x that
+    misses this with the centre c, by ``missing``, reaches it with another member y only if
+    the shingles that both have and c lacks number ``missing`` - t (|c| - |y|) or more.
     """
     t = percent / (100 + percent)
     own = sets.select("doc_id", "shingles")
     of_centre = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("centre_shingles"))
     size, other = F.size("shingles"), F.size("centre_shingles")
-    compared = None
-    while compared is None or not pairs.isEmpty():
-        new = reliable_checkpoint(
-            pairs.join(own, "doc_id").join(of_centre, "centre")
-                 .withColumn("common", F.size(F.array_intersect("shingles", "centre_shingles")))
-                 .select("doc_id", "centre", linked(F.col("common"), size, other, percent).alias("linked"),
-                         (t * (size + other) - F.col("common")).alias("missing"), (other - size).alias("shorter"),
-                         F.array_except("shingles", "centre_shingles").alias("added")), "compared")
-        compared = new if compared is None else compared.union(new)
-        used = compared.select(F.col("centre").alias("doc_id")).distinct().withColumn("used", F.lit(True))
-        open_centres = new.where(~F.col("linked")).select("centre").distinct()
-        differences = (compared.join(open_centres, "centre", "left_semi")
-                               .select("doc_id", "centre", "linked", F.explode("added").alias("added")))
-        # A shingle counts if a member that failed shares it with another member.
-        groups = (differences.join(used, "doc_id", "left").groupBy("centre", "added")
-                             .agg(F.count(F.lit(1)).alias("n"), F.bool_and("linked").alias("all_linked"),
-                                  F.max(F.struct(F.col("used").isNull().alias("fresh"), "linked", "doc_id")).alias("top"))
-                             .where((F.col("n") > 1) & ~F.col("all_linked"))
-                             .select("centre", "added", F.col("top.doc_id").alias("next")))
-        pairs = reliable_checkpoint(
-            differences.join(groups, ["centre", "added"]).where(F.col("doc_id") != F.col("next"))
-                       .select("doc_id", F.col("next").alias("centre")).distinct()
-                       .join(compared.select("doc_id", "centre"), ["doc_id", "centre"], "left_anti"), "pairs")
-    x = compared.where(~F.col("linked")).select("centre", F.col("doc_id").alias("a"), "missing")
-    y = compared.where(F.col("shorter") > 0).select("centre", F.col("doc_id").alias("b"), "shorter")
-    shorter = (x.join(y, "centre").where((F.col("a") != F.col("b")) & (t * F.col("shorter") >= F.col("missing") - 1e-6))
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    compared = reliable_checkpoint(
+        pairs.join(own, "doc_id").join(of_centre, "centre")
+             .withColumn("common", F.size(F.array_intersect("shingles", "centre_shingles")))
+             .select("doc_id", "centre", linked(F.col("common"), size, other, percent).alias("linked"),
+                     (t * (size + other) - F.col("common")).alias("missing"), (other - size).alias("shorter"),
+                     F.array_except("shingles", "centre_shingles").alias("added")), "compared")
+    failed = compared.where(~F.col("linked"))
+    x = failed.select("centre", F.col("doc_id").alias("a"), "missing", "added")
+    y = compared.select("centre", F.col("doc_id").alias("b"), "shorter", F.col("added").alias("other_added"))
+    # Only differences that a failed member shares with another one are worth a comparison.
+    differences = (compared.select("centre", F.explode("added").alias("shingle"), (~F.col("linked")).cast("int").alias("failed"))
+                           .groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("failed"))
+                           .where((F.col("n") > 1) & (F.col("failed") > 0)).select("centre", "shingle", "n"))
+    shortest = compared.groupBy("centre").agg(F.greatest(F.max("shorter"), F.lit(0)).alias("most"))
+    # Of the shingles that must be shared, all but one may be the most common ones, so these
+    # are not looked up.
+    member = Window.partitionBy("centre", "a")
+    needed = F.greatest(F.ceil(F.col("missing") - t * F.col("most") - 1e-6), F.lit(1))
+    looked_up = (x.join(shortest, "centre").withColumn("shingle", F.explode("added")).join(differences, ["centre", "shingle"])
+                  .withColumn("place", F.row_number().over(member.orderBy("n", "shingle")))
+                  .withColumn("last", F.count(F.lit(1)).over(member) - needed + 1)
+                  .where(F.col("place") <= F.col("last")).select("centre", "shingle", "a", "missing", "added"))
+    shared = (looked_up.join(y.withColumn("shingle", F.explode("other_added")).join(differences.drop("n"), ["centre", "shingle"]),
+                             ["centre", "shingle"])
+                       .where((F.col("a") != F.col("b")) & (F.size(F.array_intersect("added", "other_added"))
+                                                            >= F.col("missing") - t * F.col("shorter") - 1e-6))
+                       .select("a", "b"))
+    shorter = (x.select("centre", "a", "missing")
+                .join(y.select("centre", "b", "shorter").where(F.col("shorter") > 0), "centre")
+                .where((F.col("a") != F.col("b")) & (t * F.col("shorter") >= F.col("missing") - 1e-6)).select("a", "b"))
+    more = shared.union(shorter).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    also = (shorter.join(left, "a").join(right, "b")
-                   .where(linked(F.size(F.array_intersect("left", "right")), F.size("left"), F.size("right"), percent)))
+    also = (more.join(left, "a").join(right, "b")
+                .where(linked(F.size(F.array_intersect("left", "right")), F.size("left"), F.size("right"), percent)))
     return (compared.where("linked").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
                     .union(also.select("a", "b")))
 
