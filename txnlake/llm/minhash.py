@@ -167,14 +167,20 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     # are not looked up.
     member = Window.partitionBy("centre", "a")
     needed = F.greatest(F.ceil(F.col("missing") - t * F.col("most") - 1e-6), F.lit(1))
-    looked_up = (x.join(shortest, "centre").withColumn("shingle", F.explode("added")).join(differences, ["centre", "shingle"])
+    looked_up = (x.join(shortest, "centre")
+                  .select("centre", "a", "missing", "most", F.explode("added").alias("shingle"))
+                  .join(differences, ["centre", "shingle"])
                   .withColumn("place", F.row_number().over(member.orderBy("n", "shingle")))
                   .withColumn("last", F.count(F.lit(1)).over(member) - needed + 1)
-                  .where(F.col("place") <= F.col("last")).select("centre", "shingle", "a", "missing", "added"))
-    shared = (looked_up.join(y.withColumn("shingle", F.explode("other_added")).join(differences.drop("n"), ["centre", "shingle"]),
-                             ["centre", "shingle"])
-                       .where((F.col("a") != F.col("b")) & (F.size(F.array_intersect("added", "other_added"))
-                                                            >= F.col("missing") - t * F.col("shorter") - 1e-6))
+                  .where(F.col("place") <= F.col("last")).select("centre", "shingle", "a"))
+    holders = (y.select("centre", "b", F.explode("other_added").alias("shingle"))
+                .join(differences.drop("n"), ["centre", "shingle"]))
+    # Only ids go through the look-up; the differences themselves join the distinct pairs.
+    shared = (looked_up.join(holders, ["centre", "shingle"]).where(F.col("a") != F.col("b"))
+                       .select("centre", "a", "b").distinct()
+                       .join(x, ["centre", "a"]).join(y, ["centre", "b"])
+                       .where(F.size(F.array_intersect("added", "other_added"))
+                              >= F.col("missing") - t * F.col("shorter") - 1e-6)
                        .select("a", "b"))
     shorter = (x.select("centre", "a", "missing")
                 .join(y.select("centre", "b", "shorter").where(F.col("shorter") > 0), "centre")
