@@ -78,7 +78,7 @@ def chargeback_latency(bronze: DataFrame) -> DataFrame:
     per_txn = dated.groupBy("trans_num").agg(
         F.min(F.when(F.col("is_fraud") == 0, F.col("_date"))).alias("first_clean_date"),
         F.min(F.when(F.col("is_fraud") == 1, F.col("_date"))).alias("first_fraud_date"))
-    return (per_txn.where(F.col("first_fraud_date") >= F.col("first_clean_date"))
+    return (per_txn.where(F.col("first_fraud_date") > F.col("first_clean_date"))
                    .withColumn("latency_days",
                                F.datediff("first_fraud_date", "first_clean_date").cast("int")))
 
@@ -124,7 +124,7 @@ t AS (
   FROM d WHERE day IS NOT NULL GROUP BY trans_num)
 SELECT trans_num, first_clean_date, first_fraud_date,
        CAST(first_fraud_date - first_clean_date AS INTEGER) AS latency_days
-FROM t WHERE first_fraud_date >= first_clean_date"""
+FROM t WHERE first_fraud_date > first_clean_date"""
 
 MODEL_DRIFT_BY_MONTH_SQL = """
 WITH l AS (

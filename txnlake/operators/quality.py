@@ -131,7 +131,7 @@ def holder_profile_conflicts(bronze: DataFrame) -> DataFrame:
 # --- landing line reports -------------------------------------------------------------------
 
 def _without_cr(line) -> F.Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def landing_file_inventory(lines: DataFrame) -> DataFrame:

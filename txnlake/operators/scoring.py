@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -99,11 +101,11 @@ def portable_bytes(model) -> bytes:
 
 def _predict_udf(model_bc):
     @F.pandas_udf(T.FloatType())
-    def predict(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         model = pickle.loads(model_bc.value)
-        for amt, dist, cat, part in batches:
+        for amt, dist, cat, part, filled in batches:
             frame = pd.DataFrame({"f0": amt, "f1": dist, "f2": cat, "f3": part})
-            complete = frame.notna().all(axis=1).to_numpy()
+            complete = filled.to_numpy(bool)
             out = pd.array([pd.NA] * len(frame), dtype="Float32")
             if complete.any():
                 out[complete] = np.asarray(model.predict(frame[complete]), dtype="float32")
@@ -119,7 +121,9 @@ def score_python(df: DataFrame, model, features: Sequence[str] = MODEL_INPUTS,
     """
     spark = df.sparkSession
     model_bc = spark.sparkContext.broadcast(portable_bytes(model))
-    return df.withColumn(output, _predict_udf(model_bc)(*[F.col(c) for c in features]))
+    # pandas cannot tell NULL from NaN, which is a value the model may score.
+    filled = reduce(and_, [F.col(c).isNotNull() for c in features])
+    return df.withColumn(output, _predict_udf(model_bc)(*[F.col(c) for c in features], filled))
 
 
 def score_mllib(df: DataFrame, model, features: Sequence[str] = MODEL_INPUTS,

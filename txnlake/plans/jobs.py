@@ -19,7 +19,7 @@ from txnlake.session import ensure_utc, reliable_checkpoint, scratch_path
 from txnlake.sources import landing
 from txnlake.sources.lake import Lake, publish, read_current
 from txnlake.sources.tables import (
-    ACCESS_REQUESTS, CARD_TXNS, FRAUD_SCORES, LANDING_FILES, read_bronze, read_table, spread_for_cpu,
+    ACCESS_REQUESTS, CARD_TXNS, FRAUD_SCORES, LANDING_FILES, read_bronze, read_table,
     table_path,
 )
 from txnlake.streaming import counts as counts_mod
@@ -255,7 +255,7 @@ def csv_bad_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     lake = Lake(scratch_path(spark, "quarantine"))
-    bad = landing.bad_lines(spread_for_cpu(read_table(spark, data_dir, LANDING_FILES)))
+    bad = landing.bad_lines(read_table(spark, data_dir, LANDING_FILES))
     return spark.read.parquet(publish(spark, bad, lake.quarantine_dir, lake.fmt))
 
 
@@ -320,7 +320,7 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows with features, scored by the stand-in model loaded once and broadcast."""
     ensure_utc(spark)
     model = stand_in_model(spark, Lake(scratch_path(spark, "score")))
-    featured = features.derive_features(spread_for_cpu(read_bronze(spark, data_dir)))
+    featured = features.derive_features(read_bronze(spark, data_dir))
     return scoring.score(featured, model).select(*SCORE_OUTPUT)
 
 
@@ -390,7 +390,7 @@ def live_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction counts kept by a stream over the stored scores, one file per batch."""
     ensure_utc(spark)
     schema = read_table(spark, data_dir, FRAUD_SCORES).schema
-    stream = counts_mod.stream_table(spark, table_path(data_dir, FRAUD_SCORES), schema, max_files_per_trigger=1)
+    stream = counts_mod.stream_table(spark, table_path(data_dir, FRAUD_SCORES), schema)
     return _run_counter(spark, counts_mod.prediction_count_stream(stream), "live_prediction_counts")
 
 
@@ -398,7 +398,7 @@ def windowed_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored model outputs per scoring hour and prediction, kept by a stream."""
     ensure_utc(spark)
     schema = read_table(spark, data_dir, FRAUD_SCORES).schema
-    stream = counts_mod.stream_table(spark, table_path(data_dir, FRAUD_SCORES), schema, max_files_per_trigger=1)
+    stream = counts_mod.stream_table(spark, table_path(data_dir, FRAUD_SCORES), schema)
     return _run_counter(spark, counts_mod.windowed_prediction_count_stream(stream),
                         "windowed_prediction_counts")
 
@@ -407,7 +407,7 @@ def streaming_fraud_rate_by_category(spark: SparkSession, data_dir: str) -> Data
     """Live rows, frauds and fraud rate per raw category, kept by a stream."""
     ensure_utc(spark)
     schema = read_table(spark, data_dir, CARD_TXNS).schema
-    stream = counts_mod.stream_table(spark, table_path(data_dir, CARD_TXNS), schema, max_files_per_trigger=1)
+    stream = counts_mod.stream_table(spark, table_path(data_dir, CARD_TXNS), schema)
     return _run_counter(spark, counts_mod.category_fraud_rate_stream(stream),
                         "streaming_fraud_rate_by_category")
 

@@ -61,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered, so later calls in the same session share it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
     if not root:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnlake-"))
         root = spark.sparkContext.getCheckpointDir()

@@ -29,20 +29,22 @@ CSV_OPTIONS: dict[str, str] = {
     "encoding": "UTF-8",
 }
 
-# Files are tracked by path; a late file with an old modification time must still be
-# read, so the age cut-off of the file source is set far beyond any landing delay.
-MAX_FILE_AGE = "3650d"
+# Files are tracked by path; a late file must still be read whatever its modification time,
+# so the age cut-off of the file source lies before the earliest time a file can have.
+MAX_FILE_AGE = "100000d"
 
 
 def source_file_from_path(path: Column, prefix: str = LANDING_PREFIX) -> Column:
     """The lake-relative path of a landing file, e.g. ``landing/transactions/dt=.../x.csv``."""
-    return F.concat(F.lit(prefix + "/"), F.regexp_extract(path, f".*/{prefix}/(.*)$", 1))
+    # The path comes as a URI, in which a plus sign stands for itself.
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.concat(F.lit(prefix + "/"), F.regexp_extract(plain, f"(?s).*/{prefix}/(.*)$", 1))
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, header: bool = True,
                         max_files_per_trigger: int | None = None,
                         prefix: str = LANDING_PREFIX) -> DataFrame:
-    """Stream every CSV file under ``landing_dir`` as bronze rows.
+    """Stream every file, whatever its name, under ``landing_dir`` as bronze rows.
 
     With ``header`` the first line of every file is skipped whatever it holds; without it
     every line is data, so a header line becomes a row of column names and NULLs.  New
@@ -51,7 +53,6 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, header: bool = Tr
     reader = (spark.readStream.schema(TRANSACTION_SCHEMA).options(**CSV_OPTIONS)
                    .option("header", str(header).lower())
                    .option("recursiveFileLookup", "true")
-                   .option("pathGlobFilter", "*.csv")
                    .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -66,7 +67,6 @@ def read_landing_batch(spark: SparkSession, landing_dir: str, header: bool = Tru
     raw = (spark.read.schema(TRANSACTION_SCHEMA).options(**CSV_OPTIONS)
                 .option("header", str(header).lower())
                 .option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.csv")
                 .csv(landing_dir))
     return raw.select(*[F.col(c) for c, _ in TRANSACTION_FIELDS],
                       source_file_from_path(F.col("_metadata.file_path"), prefix).alias(SOURCE_FILE))
@@ -74,8 +74,9 @@ def read_landing_batch(spark: SparkSession, landing_dir: str, header: bool = Tru
 
 # --- the parse rules over raw lines (``landing_files``-shaped tables) ------------------
 
-# A comma splits fields only outside double quotes: an even number of quotes follows it.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A whole field in double quotes; its commas do not split.  The possessive parts never go
+# back, so even a very long field is matched in one pass.
+QUOTED_FIELD = r'(?<=^|,)"(?:[^"]++|"")*+"(?=,|$)'
 
 # Clean field shapes, anchored with \z (Java's $ would also accept a trailing line terminator).
 INT_PATTERN = r"^[+-]?[0-9]+\z"
@@ -86,19 +87,19 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 def clean_line(line: Column) -> Column:
     """A line without a leading byte-order mark or trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r\\z", "")
 
 
-def split_fields(line: Column) -> Column:
-    """CSV fields of a cleaned line, with quotes removed and ``""`` made one quote."""
-    parts = F.split(line, FIELD_SPLIT, -1)
+def field_count(line: Column) -> Column:
+    """Number of CSV fields of a cleaned line."""
+    return F.regexp_count(F.regexp_replace(line, QUOTED_FIELD, "x"), F.lit(",")) + 1
 
-    def unquote(field: Column) -> Column:
-        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-        inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-        return F.when(quoted, inner).otherwise(field)
 
-    return F.transform(parts, unquote)
+def text_fields(line: Column) -> Column:
+    """The transaction fields of a cleaned line as text, split by the parser that ingest uses."""
+    schema = ", ".join(f"`{name}` STRING" for name, _ in TRANSACTION_FIELDS)
+    parsed = F.from_csv(line, schema, CSV_OPTIONS)
+    return F.array(*[parsed[name] for name, _ in TRANSACTION_FIELDS])
 
 
 def field_fits(field: Column, sql_type: str) -> Column:
@@ -129,7 +130,7 @@ def first_versions(lines: DataFrame) -> DataFrame:
 def ingested_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     """Lines that ingest turns into rows: first versions, not blank, and (with
     ``header``) not the first line of a file."""
-    kept = first_versions(lines).where(F.regexp_replace(F.col("line"), "\r$", "") != "")
+    kept = first_versions(lines).where(F.regexp_replace(F.col("line"), "\r\\z", "") != "")
     if header:
         kept = kept.where(F.col("line_no") > F.lit(1))
     return kept
@@ -152,10 +153,10 @@ def bad_lines(lines: DataFrame) -> DataFrame:
         bad = value.isNotNull() & (value != "") & ~F.coalesce(fits, F.lit(False))
         return F.when(bad, column["name"])
 
-    parsed = ingested_lines(lines).withColumn("_f", split_fields(clean_line(F.col("line"))))
-    first24 = F.slice(F.col("_f"), 1, len(TRANSACTION_FIELDS))
-    flags = F.zip_with(first24, F.slice(meta, 1, F.size(first24)), check)
+    parsed = (ingested_lines(lines).withColumn("_clean", clean_line(F.col("line")))
+                                   .withColumn("_fields", text_fields(F.col("_clean"))))
+    flags = F.zip_with("_fields", meta, check)
     return (parsed.select("line_id", "file_path", "line_no",
-                          F.size("_f").cast("int").alias("field_count"),
+                          field_count(F.col("_clean")).cast("int").alias("field_count"),
                           F.filter(flags, lambda x: x.isNotNull()).alias("bad_fields"))
                   .where((F.col("field_count") != len(TRANSACTION_FIELDS)) | (F.size("bad_fields") > 0)))

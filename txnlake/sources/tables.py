@@ -29,14 +29,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transactions table: the 24 landing columns and ``source_file``."""
     return read_table(spark, data_dir, CARD_TXNS).select(*BRONZE_COLUMNS)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work, when the input arrives
-    in fewer splits than the cluster has cores (a table stored as one Parquet row group
-    is read by one task).  Inputs that already have enough splits are returned as they
-    are, so large scans never pay the extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions import fraud_count, rate_percent
 from txnlake.schema import LIVE_SCORED_TABLE
+from txnlake.sources.landing import MAX_FILE_AGE
 from txnlake.sources.lake import Lake, is_directory, publish, remove_own_version
 
 # Shuffle partitions of a counter's state; fixed by its checkpoint once started.
@@ -81,7 +82,8 @@ def stream_table(spark: SparkSession, path: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet table as a stream: every file under a directory (nested folders
     included), or a single file, which the file source can only watch through its folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                   .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):
