@@ -19,7 +19,7 @@ from txnlake.llm.arc import archive_stream, exactly, read_arc
 from txnlake.llm.common import CHUNK_BYTES, spread_join
 
 MIN_REVISIT_BYTES = 100
-HEADERS_END = F.lit(b"\r\n\r\n")
+HEADERS_END = b"\r\n\r\n"
 RECORD_SEPARATOR = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 WARC_SCHEMA = "headers map<string,string>, block binary"
@@ -36,7 +36,7 @@ def described(records: DataFrame) -> DataFrame:
     """ARC records with the identifier, timestamp, payload length and digests of WARC.  The
     payload is what follows the protocol's headers, or the whole block without any."""
     is_http = F.substring("block", 1, 5) == F.lit(b"HTTP/")
-    split = F.when(is_http, F.position(HEADERS_END, F.col("block"))).otherwise(0)
+    split = F.when(is_http, F.position(F.lit(HEADERS_END), F.col("block"))).otherwise(0)
     headers_length = F.when(split > 0, split + 3).otherwise(0)
     body = F.expr("substring(block, headers_length + 1)")
     return (records.withColumn("headers_length", headers_length)
