@@ -141,51 +141,51 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """Links ``a``, ``b`` among the members of each centre's candidates.
 
     ``sets`` has the shingles of every id in ``pairs``.  With t = percent / (100 + percent),
-    two sets are linked if they share at least t of their summed sizes.  A member x that
-    misses this with the centre c, by ``missing``, reaches it with another member y only if
-    the shingles that both have and c lacks number ``missing`` - t (|c| - |y|) or more.
+    two sets are linked if they share at least t of their summed sizes.  Members x and y
+    share at most ``common`` (the smaller of theirs) inside the centre, so they must share
+    t (|x| + |y|) - ``common`` or more outside it.  As |y| is at least ``percent`` of |x|, and
+    no member is smaller than the smallest, x alone tells how many that are: ``needed``.
     """
     t = percent / (100 + percent)
     own = sets.select("doc_id", "shingles")
     of_centre = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("centre_shingles"))
-    size, other = F.size("shingles"), F.size("centre_shingles")
     compared = reliable_checkpoint(
         pairs.join(own, "doc_id").join(of_centre, "centre")
              .withColumn("common", F.size(F.array_intersect("shingles", "centre_shingles")))
-             .select("doc_id", "centre", linked(F.col("common"), size, other, percent).alias("linked"),
-                     (t * (size + other) - F.col("common")).alias("missing"), (other - size).alias("shorter"),
+             .select("doc_id", "centre", "common", F.size("shingles").alias("size"),
+                     linked(F.col("common"), F.size("shingles"), F.size("centre_shingles"), percent).alias("linked"),
                      F.array_except("shingles", "centre_shingles").alias("added")), "compared")
-    failed = compared.where(~F.col("linked"))
-    x = failed.select("centre", F.col("doc_id").alias("a"), "missing", "added")
-    y = compared.select("centre", F.col("doc_id").alias("b"), "shorter", F.col("added").alias("other_added"))
+    smallest = (compared.groupBy("centre").agg(F.min("size").alias("smallest"), F.bool_and("linked").alias("all_linked"))
+                        .where(~F.col("all_linked")).drop("all_linked"))
+    partner = F.greatest(percent / 100 * F.col("size"), F.col("smallest"))
+    members = (compared.join(smallest, "centre")
+                       .withColumn("needed", F.ceil(t * (F.col("size") + partner) - F.col("common") - 1e-6)))
     # Only differences that a failed member shares with another one are worth a comparison.
     differences = (compared.select("centre", F.explode("added").alias("shingle"), (~F.col("linked")).cast("int").alias("failed"))
                            .groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("failed"))
                            .where((F.col("n") > 1) & (F.col("failed") > 0)).select("centre", "shingle", "n"))
-    shortest = compared.groupBy("centre").agg(F.greatest(F.max("shorter"), F.lit(0)).alias("most"))
-    # Of the shingles that must be shared, all but one may be the most common ones, so these
-    # are not looked up.
-    member = Window.partitionBy("centre", "a")
-    needed = F.greatest(F.ceil(F.col("missing") - t * F.col("most") - 1e-6), F.lit(1))
-    looked_up = (x.join(shortest, "centre")
-                  .select("centre", "a", "missing", "most", F.explode("added").alias("shingle"))
-                  .join(differences, ["centre", "shingle"])
-                  .withColumn("place", F.row_number().over(member.orderBy("n", "shingle")))
-                  .withColumn("last", F.count(F.lit(1)).over(member) - needed + 1)
-                  .where(F.col("place") <= F.col("last")).select("centre", "shingle", "a"))
-    holders = (y.select("centre", "b", F.explode("other_added").alias("shingle"))
-                .join(differences.drop("n"), ["centre", "shingle"]))
-    # Only ids go through the look-up; the differences themselves join the distinct pairs.
-    shared = (looked_up.join(holders, ["centre", "shingle"]).where(F.col("a") != F.col("b"))
-                       .select("centre", "a", "b").distinct()
-                       .join(x, ["centre", "a"]).join(y, ["centre", "b"])
-                       .where(F.size(F.array_intersect("added", "other_added"))
-                              >= F.col("missing") - t * F.col("shorter") - 1e-6)
-                       .select("a", "b"))
-    shorter = (x.select("centre", "a", "missing")
-                .join(y.select("centre", "b", "shorter").where(F.col("shorter") > 0), "centre")
-                .where((F.col("a") != F.col("b")) & (t * F.col("shorter") >= F.col("missing") - 1e-6)).select("a", "b"))
-    more = shared.union(shorter).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Two members that share ``needed`` differences also share one when both leave out their
+    # ``needed`` - 1 most common ones.
+    member = Window.partitionBy("centre", "doc_id")
+    rare = (members.select("centre", "doc_id", "size", "linked", "needed", F.explode("added").alias("shingle"))
+                   .join(differences, ["centre", "shingle"])
+                   .withColumn("place", F.row_number().over(member.orderBy("n", "shingle")))
+                   .withColumn("last", F.count(F.lit(1)).over(member) - F.greatest("needed", F.lit(1)) + 1)
+                   .where(F.col("place") <= F.col("last")).select("centre", "shingle", "doc_id", "size", "linked"))
+    # Where nothing outside the centre is needed, the shares inside it decide.
+    inside = members.where(F.col("needed") <= 0).select("centre", "doc_id", "size", "linked", "common")
+
+    def pairs_of(rows: DataFrame, on: list[str]) -> DataFrame:
+        """Pairs of a failed member and another of fitting size, each pair of two failed ones once."""
+        failed = rows.where(~F.col("linked")).drop("linked").withColumnsRenamed({"doc_id": "a", "size": "a_size", "common": "a_common"})
+        return (failed.join(rows.withColumnRenamed("doc_id", "b"), on)
+                      .where((F.col("linked") & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b")))
+                      .where((100 * F.col("size") >= percent * F.col("a_size")) & (100 * F.col("a_size") >= percent * F.col("size"))))
+
+    enough_inside = t * (F.col("a_size") + F.col("size")) <= F.least("a_common", "common") + 1e-6
+    more = (pairs_of(rare, ["centre", "shingle"]).select("a", "b")
+            .union(pairs_of(inside, ["centre"]).where(enough_inside).select("a", "b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     also = (more.join(left, "a").join(right, "b")
