@@ -63,7 +63,7 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
-def test_members_of_one_bucket_are_all_linked(spark):
+def test_members_of_one_bucket_are_all_connected(spark):
     """Sets made up around shared cores, all compared through one centre: members that are
     unlike it, larger, smaller or inside it still find each other."""
     rnd = random.Random(4)
@@ -74,13 +74,18 @@ def test_members_of_one_bucket_are_all_linked(spark):
         sets[i] = set(core[:rnd.choice([12, 34, 38, 40])]) | set(rnd.sample(range(200, 230), rnd.randint(0, 4)))
     rows = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "doc_id long, shingles array<long>")
     pairs = spark.createDataFrame([(i, 0) for i in sets if i], "doc_id long, centre long")
-    found = {tuple(sorted(r)) for r in minhash.confirmed_links(pairs, rows, 80).collect()}
-    assert found == {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
-                     and not (linked_to_centre(sets, a) and linked_to_centre(sets, b) and a)}
-
-
-def linked_to_centre(sets: dict[int, set], i: int) -> bool:
-    return 100 * len(sets[i] & sets[0]) >= 80 * len(sets[i] | sets[0])
+    found = {tuple(sorted(r)) for r in minhash.connecting_links(pairs, rows, 80).collect()}
+    links = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert found <= links
+    assert smallest_reached(sets, found) == smallest_reached(sets, links)
+
+
+def smallest_reached(ids, links) -> dict[int, int]:
+    component = {i: i for i in ids}
+    for a, b in links:
+        old, new = sorted((component[a], component[b]), reverse=True)
+        component = {i: new if c == old else c for i, c in component.items()}
+    return component
 
 
 def test_repeated_passages_match_brute_force(docs, empty):

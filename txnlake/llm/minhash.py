@@ -137,8 +137,11 @@ def linked(common: Column, size: Column, other: Column, percent: int) -> Column:
     return 100 * common >= percent * (size + other - common)
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` among the members of each centre's candidates.
+def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar members of each centre's candidates.
+
+    Links to the centres come first; after that, only members that these leave unconnected
+    are compared with each other, as further links within a component change nothing.
 
     ``sets`` has the shingles of every id in ``pairs``.  With t = percent / (100 + percent),
     two sets are linked if they share at least t of their summed sizes.  Members x and y
@@ -155,10 +158,13 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
              .select("doc_id", "centre", "common", F.size("shingles").alias("size"),
                      linked(F.col("common"), F.size("shingles"), F.size("centre_shingles"), percent).alias("linked"),
                      F.array_except("shingles", "centre_shingles").alias("added")), "compared")
+    to_centres = compared.where("linked").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+    component = connected_components(to_centres).withColumnRenamed("id", "doc_id")
     smallest = (compared.groupBy("centre").agg(F.min("size").alias("smallest"), F.bool_and("linked").alias("all_linked"))
                         .where(~F.col("all_linked")).drop("all_linked"))
     partner = F.greatest(percent / 100 * F.col("size"), F.col("smallest"))
-    members = (compared.join(smallest, "centre")
+    members = (compared.join(smallest, "centre").join(component, "doc_id", "left")
+                       .withColumn("component_id", F.coalesce("component_id", "doc_id"))
                        .withColumn("needed", F.ceil(t * (F.col("size") + partner) - F.col("common") - 1e-6)))
     # Only differences that a failed member shares with another one are worth a comparison.
     differences = (compared.select("centre", F.explode("added").alias("shingle"), (~F.col("linked")).cast("int").alias("failed"))
@@ -167,19 +173,20 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     # Two members that share ``needed`` differences also share one when both leave out their
     # ``needed`` - 1 most common ones.
     member = Window.partitionBy("centre", "doc_id")
-    rare = (members.select("centre", "doc_id", "size", "linked", "needed", F.explode("added").alias("shingle"))
+    rare = (members.select("centre", "doc_id", "component_id", "size", "linked", "needed", F.explode("added").alias("shingle"))
                    .join(differences, ["centre", "shingle"])
                    .withColumn("place", F.row_number().over(member.orderBy("n", "shingle")))
                    .withColumn("last", F.count(F.lit(1)).over(member) - F.greatest("needed", F.lit(1)) + 1)
-                   .where(F.col("place") <= F.col("last")).select("centre", "shingle", "doc_id", "size", "linked"))
+                   .where(F.col("place") <= F.col("last")).select("centre", "shingle", "doc_id", "component_id", "size", "linked"))
     # Where nothing outside the centre is needed, the shares inside it decide.
-    inside = members.where(F.col("needed") <= 0).select("centre", "doc_id", "size", "linked", "common")
+    inside = members.where(F.col("needed") <= 0).select("centre", "doc_id", "component_id", "size", "linked", "common")
 
     def pairs_of(rows: DataFrame, on: list[str]) -> DataFrame:
-        """Pairs of a failed member and another of fitting size, each pair of two failed ones once."""
-        failed = rows.where(~F.col("linked")).drop("linked").withColumnsRenamed({"doc_id": "a", "size": "a_size", "common": "a_common"})
+        """Unconnected pairs of a failed member and another of fitting size, each pair of two failed ones once."""
+        failed = rows.where(~F.col("linked")).drop("linked").withColumnsRenamed(
+            {"doc_id": "a", "component_id": "a_component", "size": "a_size", "common": "a_common"})
         return (failed.join(rows.withColumnRenamed("doc_id", "b"), on)
-                      .where((F.col("linked") & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b")))
+                      .where((F.col("a_component") != F.col("component_id")) & (F.col("linked") | (F.col("a") < F.col("b"))))
                       .where((100 * F.col("size") >= percent * F.col("a_size")) & (100 * F.col("a_size") >= percent * F.col("size"))))
 
     enough_inside = t * (F.col("a_size") + F.col("size")) <= F.least("a_common", "common") + 1e-6
@@ -190,8 +197,7 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     also = (more.join(left, "a").join(right, "b")
                 .where(linked(F.size(F.array_intersect("left", "right")), F.size("left"), F.size("right"), percent)))
-    return (compared.where("linked").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
-                    .union(also.select("a", "b")))
+    return to_centres.union(also.select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -214,7 +220,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     asked = pairs.select("doc_id").union(pairs.select("centre")).distinct()
     sets = reliable_checkpoint(shingle_sets(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"), shingle_words)
                                .dropDuplicates(["doc_id"]), "sets")
-    components = connected_components(confirmed_links(pairs, sets, min_similarity))
+    components = connected_components(connecting_links(pairs, sets, min_similarity))
     copies = (classes.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
                      .where((F.col("n") > 1) | F.col("component_id").isNotNull())
                      .select("digest", F.coalesce("component_id", "class_id").alias("component_id")))
