@@ -8,7 +8,8 @@ means that a document needs tables only if it shares a group on both sides.
 Candidates are confirmed on the full shingle sets.  No bucket is expanded into pairs: its
 members are compared with its centre, the one whose groups are most common.  A member that
 fails there can only be linked with another if both differ from the centre in the same way,
-or if the other is shorter than the centre; just these are compared as well.
+or if both lie mostly within it; just these are compared as well, unless other links connect
+them already.
 """
 
 from __future__ import annotations
