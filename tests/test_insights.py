@@ -111,6 +111,16 @@ def test_travel_speed_matches_brute_force(spark, sf001):
     assert got == want and got
 
 
+def test_travel_speed_counts_versions_of_a_transaction_once(spark):
+    """Made-up rows: "a" was sent again with another position, which is no journey."""
+    rows = spark.createDataFrame(
+        [("1", 0, "a", 40.0, -70.0, 0), ("1", 60, "a", 50.0, -70.0, 1), ("1", 600, "b", 40.0, -90.0, 0)],
+        "numero_cartao string, unix_time long, id_transacao string, latitude_comerciante double, "
+        "longitude_comerciante double, fraude int")
+    found = insights.holder_travel_speed(rows).collect()
+    assert [(r.previous_transacao, r.id_transacao) for r in found] == [("a", "b")]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_velocity_alerts_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

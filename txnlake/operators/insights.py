@@ -193,13 +193,18 @@ def consecutive_pairs(events: DataFrame, key: str, time_col: str, order_col: str
 def holder_travel_speed(silver: DataFrame, max_kmh: float = TRAVEL_MAX_KMH,
                         min_km: float = TRAVEL_MIN_KM) -> DataFrame:
     """Consecutive transactions of a card (by true UTC time) whose merchant positions are
-    at least ``min_km`` apart and would need more than ``max_kmh`` to travel between."""
-    events = silver.where(F.col("numero_cartao").isNotNull() & F.col("unix_time").isNotNull()
-                          & F.col("latitude_comerciante").isNotNull()
-                          & F.col("longitude_comerciante").isNotNull()) \
-                   .withColumn("_id", F.coalesce(F.col("id_transacao"), F.lit(""))) \
-                   .select("numero_cartao", "unix_time", "_id", "id_transacao", "latitude_comerciante",
-                           "longitude_comerciante", "fraude")
+    at least ``min_km`` apart and would need more than ``max_kmh`` to travel between.
+
+    Versions of one transaction id count as one transaction: at its earliest time and place,
+    and a fraud if any version says so."""
+    located = silver.where(F.col("numero_cartao").isNotNull() & F.col("unix_time").isNotNull()
+                           & F.col("latitude_comerciante").isNotNull()
+                           & F.col("longitude_comerciante").isNotNull())
+    place = F.struct("unix_time", "latitude_comerciante", "longitude_comerciante")
+    events = (located.groupBy("numero_cartao", "id_transacao", F.when(F.col("id_transacao").isNull(), place).alias("_unnamed"))
+                     .agg(F.min(place).alias("_place"), F.max("fraude").alias("fraude"))
+                     .select("numero_cartao", "_place.*", F.coalesce("id_transacao", F.lit("")).alias("_id"),
+                             "id_transacao", "fraude"))
     # the pairs read the events three times; compute the (deduplicated) events once
     events = reliable_checkpoint(events)
     pairs = consecutive_pairs(events, "numero_cartao", "unix_time", "_id",
