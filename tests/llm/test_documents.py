@@ -187,6 +187,32 @@ def test_fingerprints(docs, empty):
     assert simhash.fingerprint_texts(empty, ["doc_id"]).count() == 0
 
 
+def test_near_copies_are_found(spark):
+    """Made-up texts, each with a copy in which three words far apart are changed."""
+    rnd = random.Random(5)
+    rows = []
+    for i in range(40):
+        words = [rnd.choice(VOCABULARY) for _ in range(200)]
+        copy = [f"changed{at}" if at in (30, 90, 150) else word for at, word in enumerate(words)]
+        rows += [(i, " ".join(words), "", ""), (100 + i, " ".join(copy), "", "")]
+    found = simhash.fingerprint_texts(spark.createDataFrame(rows, SCHEMA), ["doc_id"])
+    counts = simhash.count_near(found, F.col("doc_id") < 100).collect()
+    assert [r.n_near for r in counts] == [2] * 40
+
+
+def test_search_misses_no_fingerprint_within_the_radius(spark):
+    rnd = random.Random(6)
+    signed = lambda half: half - (1 << 64) if half >> 63 else half
+    halves = lambda bits: (signed(bits >> 64), signed(bits & (1 << 64) - 1))
+    centre = rnd.getrandbits(128)
+    others = {n: {halves(centre ^ sum(1 << bit for bit in rnd.sample(range(128), n))) for _ in range(60)} for n in (0, 3, 4, 24, 25, 26)}
+    rows = spark.createDataFrame([row for group in others.values() for row in group], "high long, low long")
+    query = spark.createDataFrame([halves(centre)], "high long, low long")
+    for radius in (0, 3, 25):
+        found = sorted((r.bits, r.other_high, r.other_low) for r in simhash.near_fingerprints(query, rows, radius).collect())
+        assert found == sorted((n, *row) for n, group in others.items() if n <= radius for row in group)
+
+
 def test_token_files_are_stitched_over_blocks(spark):
     def file(*lengths: int, closed: bool = True) -> bytearray:
         tokens = [t for n in lengths for t in [7] * n + [2]]

@@ -11,6 +11,7 @@ lower half of a long, which leaves room for four thousand million terms a text.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,13 @@ from pyspark.sql import functions as F
 from txnlake.llm.common import WORD
 
 TERM_WORDS = 5
-# Fingerprints are near if they differ in so many of their 128 bits at most.
-RADIUS = 3
+# Fingerprints are near if they differ in so many of their 128 bits at most.  Texts that share
+# four fifths of their terms were measured to differ in 16 bits in the median and in 25 at
+# most; unrelated texts rarely differ in fewer than 40.
+RADIUS = 25
+# Into so many blocks the search cuts a fingerprint.  Fewer make longer keys, which meet fewer
+# unrelated fingerprints but must be looked up with more changed bits.
+BLOCKS = 9
 HALVES = ("high", "low")
 
 
@@ -85,36 +91,54 @@ def likeness(bits: Column) -> Column:
     return F.greatest(F.cos(bits * F.lit(3.141592653589793 / 128)), F.lit(0.0))
 
 
+def block(high: Column, low: Column, at: int, size: int) -> Column:
+    """Bits ``at`` to ``at + size`` from the left of a fingerprint; ``size`` is under 64."""
+    mask = F.lit((1 << size) - 1)
+    if at >= 64 or at + size <= 64:
+        half, right = (low, 128 - at - size) if at >= 64 else (high, 64 - at - size)
+        return F.shiftrightunsigned(half, right).bitwiseAND(mask)
+    left = F.shiftleft(high, at + size - 64)
+    return left.bitwiseOR(F.shiftrightunsigned(low, 128 - at - size)).bitwiseAND(mask)
+
+
 def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs of ``queries`` and ``fingerprints`` (distinct ``high`` and ``low``) at most
     ``radius`` bits apart: ``high``, ``low``, ``other_high``, ``other_low``, ``bits``.
 
-    Fingerprints are cut into ``radius + 1`` blocks, so two near ones agree in a whole block.
-    There is one table for each block, keyed by it; all are one frame here.  A pair is
-    reported by the first block in which it agrees.
+    Each block is allowed some differing bits, such that a pair over the allowance in every
+    block is over ``radius`` as a whole.  So near ones are within it in some block, and no
+    pair is missed.  There is one table for each block, keyed by it; all are one frame here.
+    A query looks up every key within the allowance.  A pair is reported by the first block
+    that is within its allowance.
     """
-    width = -(-128 // (radius + 1))
-    digits = [(at, min(width, 128 - at)) for at in range(0, 128, width)]
-
-    def block(high: Column, low: Column, at: int, size: int) -> Column:
-        """Bits ``at`` to ``at + size`` from the left."""
-        mask = (1 << size) - 1
-        if at >= 64 or at + size <= 64:
-            half, right = (low, 128 - at - size) if at >= 64 else (high, 64 - at - size)
-            part = F.shiftrightunsigned(half, right)
-            return part if size == 64 else part.bitwiseAND(F.lit(mask))
-        left = F.shiftleft(high, at + size - 64)
-        return left.bitwiseOR(F.shiftrightunsigned(low, 128 - at - size)).bitwiseAND(F.lit(mask))
+    edges = [128 * i // BLOCKS for i in range(BLOCKS + 1)]
+    sizes = [end - at for at, end in zip(edges, edges[1:], strict=False)]
+    # The allowances and one more for each block add up to radius + 1; -1 leaves a block out.
+    allowed = [(radius + 1 + i) // BLOCKS - 1 for i in range(BLOCKS)]
+    used = [i for i in range(BLOCKS) if allowed[i] >= 0]
+    # What a look-up changes in the block of each table.
+    changes = F.expr("array({})".format(", ".join(
+        "array({})".format(", ".join(str(sum(1 << bit for bit in bits)) + "L" for n in range(allowed[i] + 1)
+                                     for bits in combinations(range(sizes[i]), n))) for i in used)))
+
+    def blocks(high: Column, low: Column) -> list[Column]:
+        return [block(high, low, at, size) for at, size in zip(edges, sizes, strict=False)]
 
     def tables(rows: DataFrame) -> DataFrame:
-        blocks = F.array(*[block(F.col("high"), F.col("low"), *d) for d in digits])
-        return rows.select("high", "low", blocks.alias("blocks"), F.posexplode(blocks).alias("table", "key"))
-
-    q, o = tables(queries).alias("q"), tables(fingerprints).alias("o")
+        own = blocks(F.col("high"), F.col("low"))
+        return rows.select("high", "low", F.posexplode(F.array(*[own[i] for i in used])).alias("table", "key"))
+
+    # Few queries make many look-ups: they are dealt out by number, not by size, and are not
+    # broadcast.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    q = (tables(queries.repartition(tasks))
+         .select("high", "low", "table", "key", F.explode(F.get(changes, F.col("table"))).alias("change"))
+         .select("high", "low", "table", F.col("key").bitwiseXOR(F.col("change")).alias("key")).hint("merge").alias("q"))
+    o = tables(fingerprints).alias("o")
     bits = distance(F.col("q.high"), F.col("q.low"), F.col("o.high"), F.col("o.low"))
-    agree = F.zip_with("q.blocks", "o.blocks", lambda a, b: a == b)
-    first = F.array_position(agree, F.lit(True)) == F.col("q.table") + 1
-    on = (F.col("q.table") == F.col("o.table")) & (F.col("q.key") == F.col("o.key")) & (bits <= radius) & first
+    differing = blocks(F.col("q.high").bitwiseXOR(F.col("o.high")), F.col("q.low").bitwiseXOR(F.col("o.low")))
+    first = F.coalesce(*[F.when(F.bit_count(differing[i]) <= allowed[i], F.lit(at)) for at, i in enumerate(used)])
+    on = (F.col("q.table") == F.col("o.table")) & (F.col("q.key") == F.col("o.key")) & (bits <= radius) & (first == F.col("q.table"))
     return q.join(o, on).select("q.high", "q.low", F.col("o.high").alias("other_high"),
                                 F.col("o.low").alias("other_low"), bits.alias("bits"))
 
