@@ -174,6 +174,20 @@ def test_quality_figures_and_common_lines(spark, empty):
     assert quality.apply_quality_rules(empty).count() == 0
 
 
+def test_common_lines_stay_in_a_document_that_is_kept(spark):
+    """Made-up hosts whose first document fails: one by its repeated words, and one where a
+    shared passage is most of every text."""
+    own = " ".join(f"own{i}" for i in range(30))
+    notice, passage = "all rights reserved by the made-up host", " ".join(f"shared{i}" for i in range(40))
+    rows = [(0, "again and " * 40 + "\n" + notice, "a", ""), *[(i, f"{own} {i}\n{notice}", "a", "") for i in range(1, 13)]]
+    rows += [(20, "again and " * 80 + "\n" + passage, "b", ""), *[(20 + i, f"text {i}\n{passage}", "b", "") for i in range(1, 13)]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = {r.doc_id: r.text for r in quality.without_common_lines(docs, quality.apply_quality_rules(docs)).collect()}
+    assert set(kept) == {*range(1, 13), 21}
+    assert [i for i in sorted(kept) if notice in kept[i]] == [1]
+    assert kept[21] == f"text 1\n{passage}"
+
+
 def test_fingerprints(docs, empty):
     prints = {r.doc_id: (r.high, r.low) for r in simhash.fingerprint_texts(docs, ["doc_id"]).collect()}
     assert len({prints[i] for i in (10, *range(300, 308))}) == 1

@@ -2,9 +2,10 @@
 
 Navigation, notices and other boilerplate repeat line by line across a host's documents.
 Every line is normalised and hashed, the distinct texts that hold it are counted per host,
-and lines above the limit are removed everywhere but in the document with the smallest id,
-so no passage leaves the corpus for good.  A document that loses most of its words this way
-is rejected.  Exact copies of a text count once: deduplication is another step's work.
+and lines above the limit are removed everywhere but in the first document that is itself
+kept, so no passage of an acceptable document leaves the corpus for good.  A document that
+loses most of its words this way is rejected, unless a line stands in no other document
+that is kept: the first to hold such a line stays whole.  Exact copies of a text count once: deduplication is another step's work.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.common import WORD, chunks, documents, spread_join, word_count
+from txnlake.session import reliable_checkpoint
 
 # A line may stand in so many distinct texts of one host.
 MAX_TEXTS = 10
@@ -97,8 +99,8 @@ def with_text_stats(docs: DataFrame) -> DataFrame:
 
 
 def common_lines(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """Per document with lines to remove: ``doc_id``, ``removed`` (their positions among the
-    text's lines, from 0) and ``removed_words``.
+    """The lines that more than ``max_texts`` texts of a host hold, once for each place:
+    ``doc_id``, ``position`` (among the text's lines, from 0), ``line_hash`` and ``words``.
 
     Lines are compared in lower case with white space collapsed; lines without a word are
     left alone.  Documents without a host (NULL ``source``) form a host of their own.
@@ -109,11 +111,30 @@ def common_lines(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
                  .withColumn("normal", normal).where(F.col("normal") != "")
                  .select("doc_id", "text_hash", "position", F.xxhash64("source", "normal").alias("line_hash"),
                          word_count(F.col("normal")).alias("words")))
-    shared = (lines.groupBy("line_hash", "text_hash").agg(F.min("doc_id").alias("doc_id"))
-                   .groupBy("line_hash").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("first_id"))
-                   .where(F.col("texts") > max_texts).select("line_hash", "first_id"))
-    return (spread_join(lines, shared, ["line_hash"], F.col("doc_id"))
-            .where(F.col("doc_id") != F.col("first_id"))
+    shared = (lines.select("line_hash", "text_hash").distinct()
+                   .groupBy("line_hash").agg(F.count(F.lit(1)).alias("texts"))
+                   .where(F.col("texts") > max_texts).select("line_hash"))
+    return spread_join(lines, shared, ["line_hash"], F.col("doc_id")).select("doc_id", "position", "line_hash", "words")
+
+
+def lines_to_remove(common: DataFrame, stats: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
+    """Per document with lines to remove: ``doc_id``, ``removed`` (their positions) and
+    ``removed_words``.  ``common`` is from `common_lines`; ``stats`` has ``doc_id``,
+    ``n_words`` and ``base_failed``.
+
+    A line stays in the first document that is kept even without all its common lines.  If
+    there is none, the first that passes the base rules stays whole.
+    """
+    facts = stats.where(~F.col("base_failed")).select("doc_id", "n_words").dropDuplicates(["doc_id"])
+    depleted = F.col("n_words") - F.col("common_words") < min_kept_share * F.col("n_words")
+    passed = (common.groupBy("doc_id").agg(F.sum("words").alias("common_words"))
+                    .join(facts, "doc_id").select("doc_id", depleted.alias("depleted")))
+    keepers = (common.join(passed, "doc_id")
+                     .groupBy("line_hash").agg(F.min(F.struct("depleted", "doc_id")).alias("keeper")))
+    whole = keepers.where("keeper.depleted").select(F.col("keeper.doc_id").alias("doc_id")).distinct()
+    return (spread_join(common, keepers, ["line_hash"], F.col("doc_id"), "left")
+            .where(~F.col("doc_id").eqNullSafe(F.col("keeper.doc_id")))
+            .join(whole, "doc_id", "left_anti")
             .groupBy("doc_id").agg(F.collect_set("position").alias("removed"),
                                    F.sum("words").alias("removed_words")))
 
@@ -127,13 +148,15 @@ def apply_quality_rules(docs: DataFrame, max_texts: int = MAX_TEXTS,
     text has no words and fails.  Rows that repeat a ``doc_id`` count as one document and
     should be equal; each gets the same verdict.
     """
-    stats = with_text_stats(docs)
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
+    stats = reliable_checkpoint(with_text_stats(docs).withColumn("base_failed", base_failed), "text-stats")
+    common = reliable_checkpoint(common_lines(docs, max_texts), "common-lines")
     lost = F.coalesce(F.col("removed_words"), F.lit(0))
-    return (stats.join(common_lines(docs, max_texts), "doc_id", "left")
+    return (stats.join(lines_to_remove(common, stats, min_kept_share), "doc_id", "left")
                  .withColumn("removed_words", lost)
-                 .withColumn("base_failed", base_failed)
+                 .select("doc_id", *[c for c in stats.columns if c not in ("doc_id", "base_failed")],
+                         "removed", "removed_words", "base_failed")
                  .withColumn("kept", ~F.col("base_failed") & (n_words - F.col("removed_words") >= min_kept_share * n_words)))
 
 
