@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import normalized
 from txnlake.operators import marts, refine
 from txnlake.plans import batch, jobs, sql
-from txnlake.schema import BRONZE_TABLE, GOLD_MARTS, SILVER_TABLE
+from txnlake.schema import BRONZE_TABLE, GOLD_MARTS, SCORED_COLUMNS, SILVER_TABLE
 from txnlake.sources.lake import Lake, committed_versions, publish, read_current
 from txnlake.sources.tables import CARD_TXNS, read_bronze, table_path
 
@@ -50,6 +50,11 @@ def test_lake_tables_answer_sql_by_name(spark, sf0001):
     assert total == spark.table(SILVER_TABLE).count()
 
 
+def test_live_table_is_empty_before_anything_is_scored(spark, sf0001):
+    live = jobs.lake_sql(spark, sf0001, "SELECT * FROM live_deteccao_fraude")
+    assert live.columns == SCORED_COLUMNS and live.count() == 0
+
+
 def test_sql_reads_the_newest_version_after_a_rebuild(spark, sf0001):
     lake = Lake(tempfile.mkdtemp(prefix="lake-"), history=table_path(sf0001, CARD_TXNS))
     silver = spark.read.parquet(batch.rebuild_silver(spark, lake))

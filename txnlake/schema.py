@@ -89,6 +89,8 @@ SILVER_MODEL_INPUTS: list[str] = ["valor", "distancia_cliente_comerciante", "cat
                                   "time_category"]
 PREDICTION = "fraud_prediction"
 SCORED_COLUMNS: list[str] = TRANSACTION_COLUMNS + FEATURE_COLUMNS + [PREDICTION]
+SCORED_DDL: str = TRANSACTION_DDL + (", `hour` INT, `time_category` STRING, "
+                                     f"`distancia_cliente_comerciante` DOUBLE, `{PREDICTION}` FLOAT")
 
 # Holder data withheld from readers who may not see personal details.
 HOLDER_COLUMNS: list[str] = ["Unnamed", "cc_num", "first", "last", "gender", "street", "city",

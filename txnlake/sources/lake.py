@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.schema import (
-    BRONZE_COLUMNS, BRONZE_SCHEMA, BRONZE_TABLE, GOLD_MARTS, LIVE_SCORED_TABLE, SILVER_TABLE,
+    BRONZE_COLUMNS, BRONZE_SCHEMA, BRONZE_TABLE, GOLD_MARTS, LIVE_SCORED_TABLE, SCORED_DDL, SILVER_TABLE,
 )
 from txnlake.sources.landing import LANDING_PREFIX
 
@@ -168,13 +168,17 @@ def read_current(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> D
     return spark.read.format(fmt).load(current_version(spark, table_dir, fmt))
 
 
-def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
-    """Give a location an SQL name, or move an existing name to a new location."""
+def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
+                   ddl: str | None = None) -> None:
+    """Give a location an SQL name, or move an existing name to a new location.
+
+    ``ddl`` states the columns of a location that may hold no files yet.
+    """
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {f'({ddl}) ' if ddl else ''}USING {fmt} LOCATION '{location}'")
 
 
 # --- append-only streaming sinks -------------------------------------------------------------
@@ -241,9 +245,10 @@ def register_lake_tables(spark: SparkSession, lake: Lake, database: str | None =
         if committed_versions(spark, lake.gold_dir(mart)):
             register_table(spark, qualified(mart), current_version(spark, lake.gold_dir(mart), lake.fmt), lake.fmt)
             names.append(mart)
-    if has_sink_log(spark, lake.live_dir()):
-        register_table(spark, qualified(LIVE_SCORED_TABLE), lake.live_dir(), lake.fmt)
-        spark.catalog.refreshTable(qualified(LIVE_SCORED_TABLE))
-        names.append(LIVE_SCORED_TABLE)
+    # Empty until a transaction has been scored.
+    ddl = None if has_sink_log(spark, lake.live_dir()) else SCORED_DDL
+    register_table(spark, qualified(LIVE_SCORED_TABLE), lake.live_dir(), lake.fmt, ddl)
+    spark.catalog.refreshTable(qualified(LIVE_SCORED_TABLE))
+    names.append(LIVE_SCORED_TABLE)
     return names
 
