@@ -80,6 +80,16 @@ def test_members_of_one_bucket_are_all_connected(spark):
     assert smallest_reached(sets, found) == smallest_reached(sets, links)
 
 
+def test_members_that_differ_alike_are_not_all_paired(spark):
+    """Made-up near copies of one set, in a bucket whose centre is unlike all of them."""
+    sets = {0: set(range(100))} | {i: set(range(80, 160)) | {1000 + i} for i in range(1, 401)}
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "doc_id long, shingles array<long>")
+    pairs = spark.createDataFrame([(i, 0) for i in sets if i], "doc_id long, centre long")
+    found = [tuple(r) for r in minhash.connecting_links(pairs, rows, 80).collect()]
+    assert len(found) < 2 * len(sets)
+    assert set(smallest_reached(sets, found).values()) == {0, 1}
+
+
 def smallest_reached(ids, links) -> dict[int, int]:
     component = {i: i for i in ids}
     for a, b in links:
@@ -102,6 +112,16 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_long_passages_only(spark):
+    """A passage length beyond 255 bytes, and texts longer than what is hashed at a time."""
+    rnd = random.Random(8)
+    long_text = "".join(rnd.choice("abcdefgh") for _ in range(600_000))
+    rows = [(1, long_text), (2, "x" + long_text[300_000:300_700] + "y" + long_text[100:500]), (3, long_text)]
+    found = {r.doc_id: bytes(r.remaining) for r in repeats.remove_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string"), length=600).collect()}
+    assert found == {1: long_text.encode(), 2: b"xy" + long_text[100:500].encode(), 3: b""}
+
+
 def test_repeated_windows_of_two_letter_texts():
     rnd = random.Random(1)
     for _ in range(60):

@@ -13,7 +13,7 @@ from txnlake.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Bytes of text that a Python task turns into arrays at a time.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 # Over how many tasks the rows of one key may be spread in `spread_join`.
 SALTS = 32

@@ -8,8 +8,8 @@ means that a document needs tables only if it shares a group on both sides.
 Candidates are confirmed on the full shingle sets.  No bucket is expanded into pairs: its
 members are compared with its centre, the one whose groups are most common.  A member that
 fails there can only be linked with another if both differ from the centre in the same way,
-or if both lie mostly within it; just these are compared as well, unless other links connect
-them already.
+or if both lie mostly within it.  Such members are first compared with one of their own, and
+only those that no link connects by then are compared with each other.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ MIN_SIMILARITY = 80  # percent
 # Groups in each of the two collections, and hashes in a group.
 GROUPS = 8
 GROUP_HASHES = 2
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+# Places of the filter that picks texts by the hash of their ids: 8 MB for any number of them.
+FILTER_PLACES = 1 << 26
 WORDS = re.compile(WORD.encode())
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,18 +67,44 @@ class Shingler:
         return np.unique(runs)
 
 
-def shingle_sets(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id`` and ``shingles`` of every row."""
+def filter_place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_PLACES))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each place that one of ``ids`` (``doc_id``) falls on, eight to a byte."""
+    place = filter_place() + 1  # Spark numbers bits and their buckets from 1
+    buckets = (ids.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    bits = np.zeros(FILTER_PLACES // 8, np.uint8)
+    for row in buckets:
+        part = np.frombuffer(row["bits"], np.uint8)
+        bits[(row["bucket"] - 1) * len(part):row["bucket"] * len(part)] = part
+    return bits
+
+
+def shingle_sets(docs: DataFrame, length: int, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents in ``ids``.
+
+    Texts stay where they are: a filter of fixed size leaves out nearly all others before
+    anything is shuffled.
+    """
+    bits = id_filter(ids)
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(length)
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)))
             texts = batch.column("text").cast(pa.binary())
             for part in chunks([len(t.as_buffer()) if t.is_valid else 0 for t in texts]):
                 sets = [shingler.shingles(texts[i].as_py() or b"").view(np.int64) for i in range(part.start, part.stop)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], pa.array(sets, pa.list_(pa.int64()))],
                                                  names=["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", "text", filter_place().alias("place")).mapInArrow(work, f"doc_id {kind}, shingles array<long>")
+    return found.dropDuplicates(["doc_id"]).join(ids, "doc_id", "left_semi")
 
 
 def signatures(docs: DataFrame, length: int, hashes: int) -> DataFrame:
@@ -141,8 +169,9 @@ def linked(common: Column, size: Column, other: Column, percent: int) -> Column:
 def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar members of each centre's candidates.
 
-    Links to the centres come first; after that, only members that these leave unconnected
-    are compared with each other, as further links within a component change nothing.
+    Links to the centres come first.  Members that fail there but have a difference in common
+    are compared with the one of them that has the smallest id, and only then with each other,
+    each time leaving out pairs that are connected already.
 
     ``sets`` has the shingles of every id in ``pairs``.  With t = percent / (100 + percent),
     two sets are linked if they share at least t of their summed sizes.  Members x and y
@@ -174,16 +203,37 @@ def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     # Two members that share ``needed`` differences also share one when both leave out their
     # ``needed`` - 1 most common ones.
     member = Window.partitionBy("centre", "doc_id")
-    rare = (members.select("centre", "doc_id", "component_id", "size", "linked", "needed", F.explode("added").alias("shingle"))
-                   .join(differences, ["centre", "shingle"])
-                   .withColumn("place", F.row_number().over(member.orderBy("n", "shingle")))
-                   .withColumn("last", F.count(F.lit(1)).over(member) - F.greatest("needed", F.lit(1)) + 1)
-                   .where(F.col("place") <= F.col("last")).select("centre", "shingle", "doc_id", "component_id", "size", "linked"))
+    rare = reliable_checkpoint(
+        members.select("centre", "doc_id", "component_id", "size", "linked", "needed", F.explode("added").alias("shingle"))
+               .join(differences, ["centre", "shingle"])
+               .withColumn("place", F.row_number().over(member.orderBy("n", "shingle")))
+               .withColumn("last", F.count(F.lit(1)).over(member) - F.greatest("needed", F.lit(1)) + 1)
+               .where(F.col("place") <= F.col("last")).select("centre", "shingle", "doc_id", "component_id", "size", "linked"), "rare")
     # Where nothing outside the centre is needed, the shares inside it decide.
     inside = members.where(F.col("needed") <= 0).select("centre", "doc_id", "component_id", "size", "linked", "common")
 
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
+        right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
+        common = F.size(F.array_intersect("left", "right"))
+        return (candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                          .join(left, "a").join(right, "b")
+                          .where(linked(common, F.size("left"), F.size("right"), percent)).select("a", "b"))
+
+    def with_first(rows: DataFrame, on: list[str]) -> DataFrame:
+        """Members with the first of their group, where they are not connected."""
+        first = rows.groupBy(*on).agg(F.min(F.struct("doc_id", "component_id")).alias("first"))
+        return (rows.join(first, on).where(F.col("component_id") != F.col("first.component_id"))
+                    .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")))
+
+    to_firsts = reliable_checkpoint(confirmed(with_first(rare, ["centre", "shingle"]).union(with_first(inside, ["centre"]))), "firsts")
+    merged = connected_components(component.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(to_firsts))
+    merged = merged.select(F.col("id").alias("doc_id"), F.col("component_id").alias("merged_id"))
+
     def pairs_of(rows: DataFrame, on: list[str]) -> DataFrame:
         """Unconnected pairs of a failed member and another of fitting size, each pair of two failed ones once."""
+        rows = (rows.join(merged, "doc_id", "left").withColumn("component_id", F.coalesce("merged_id", "component_id"))
+                    .drop("merged_id"))
         failed = rows.where(~F.col("linked")).drop("linked").withColumnsRenamed(
             {"doc_id": "a", "component_id": "a_component", "size": "a_size", "common": "a_common"})
         return (failed.join(rows.withColumnRenamed("doc_id", "b"), on)
@@ -192,13 +242,8 @@ def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
     enough_inside = t * (F.col("a_size") + F.col("size")) <= F.least("a_common", "common") + 1e-6
     more = (pairs_of(rare, ["centre", "shingle"]).select("a", "b")
-            .union(pairs_of(inside, ["centre"]).where(enough_inside).select("a", "b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    also = (more.join(left, "a").join(right, "b")
-                .where(linked(F.size(F.array_intersect("left", "right")), F.size("left"), F.size("right"), percent)))
-    return to_centres.union(also.select("a", "b"))
+            .union(pairs_of(inside, ["centre"]).where(enough_inside).select("a", "b")))
+    return to_centres.union(to_firsts).union(confirmed(more))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -219,8 +264,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                    .dropDuplicates(["doc_id"]).select("doc_id", "minhash"))
     pairs = reliable_checkpoint(bucket_centres(first), "pairs")
     asked = pairs.select("doc_id").union(pairs.select("centre")).distinct()
-    sets = reliable_checkpoint(shingle_sets(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"), shingle_words)
-                               .dropDuplicates(["doc_id"]), "sets")
+    sets = reliable_checkpoint(shingle_sets(docs, shingle_words, asked), "sets")
     components = connected_components(connecting_links(pairs, sets, min_similarity))
     copies = (classes.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
                      .where((F.col("n") > 1) | F.col("component_id").isNotNull())

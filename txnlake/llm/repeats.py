@@ -31,8 +31,8 @@ from txnlake.session import reliable_checkpoint
 MIN_LENGTH = 100
 GRAM = 32
 # Bytes hashed at a time, and bytes of contexts in a shard.
-SEGMENT_BYTES = 1 << 20
-SHARD_BYTES = 1 << 21
+SEGMENT_BYTES = 1 << 18
+SHARD_BYTES = 1 << 19
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_HASHES = np.random.default_rng(6).integers(0, 2 ** 64, 256, np.uint64, endpoint=False)
 
@@ -66,13 +66,14 @@ def anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor in a text: first window, number of windows, anchor
     and a hash of the context."""
     grams, windows = window_hashes(data, [GRAM, length])
-    value, offset, span, wanted = mixed(grams), np.zeros(len(grams), np.uint8), 1, length - GRAM + 1
+    value, span, wanted = mixed(grams), 1, length - GRAM + 1
+    offset = np.zeros(len(grams), np.min_scalar_type(wanted))
 
     def combine(step: int) -> None:
         """Take the smaller of two neighbouring spans' minima, the right one if equal."""
         nonlocal value, offset
         right = value[step:] <= value[:-step]
-        offset = np.where(right, offset[step:] + np.uint8(step), offset[:-step])
+        offset = np.where(right, offset[step:] + offset.dtype.type(step), offset[:-step])
         value = np.minimum(value[step:], value[:-step])
 
     while span * 2 <= wanted:
