@@ -15,7 +15,7 @@ from txnlake.llm.common import chunks
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words whose ids a worker remembers; then it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,10 +61,10 @@ def word_encoder(path: str) -> WordEncoder:
     tokenizer.encode_special_tokens = True
     in_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
     letters = {i: in_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(256) if chr(i).isalpha()}
-    stops = {stop: tokenizer.encode(stop, add_special_tokens=False).ids for stop in (".", ",")}
-    stems: dict[str, list[int]] = {}
+    stops = {stop: array("I", tokenizer.encode(stop, add_special_tokens=False).ids) for stop in (".", ",")}
+    stems: dict[str, array] = {}
 
-    def encode(words: list[str]) -> list[list[int]]:
+    def encode(words: list[str]) -> list[Sequence[int]]:
         if len(stems) > REMEMBERED_WORDS:
             stems.clear()
         out, others = [], []
@@ -74,7 +74,7 @@ def word_encoder(path: str) -> WordEncoder:
             if stem.isalpha() and max(stem) <= "ÿ":
                 ids = stems.get(stem)
                 if ids is None:
-                    ids = stems[stem] = [t.id for t in tokenizer.model.tokenize(stem.translate(letters))]
+                    ids = stems[stem] = array("I", [t.id for t in tokenizer.model.tokenize(stem.translate(letters))])
                 out.append(ids + stop if stop else ids)
             else:
                 out.append([])
