@@ -17,6 +17,8 @@ TIMESTAMP_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{
 def split(line: str) -> list[str]:
     return next(csv.reader([line], quotechar='"', doublequote=True))
 
+BLANKS = "".join(map(chr, range(33)))
+
 
 def convert(value: str | None, sql_type: str):
     if value is None or value == "":
@@ -32,7 +34,7 @@ def convert(value: str | None, sql_type: str):
     if sql_type == "DOUBLE":
         # the reader's number parsing trims surrounding white space and control characters,
         # and takes a trailing d or f type letter
-        text = value.strip("".join(chr(c) for c in range(33)))
+        text = value.strip(BLANKS)
         text = text[:-1] if text[-1:] in ("d", "D", "f", "F") else text
         return float(text) if DOUBLE_RE.match(text) else None
     if sql_type == "DATE":
@@ -56,12 +58,11 @@ def data_lines(text: str, header: bool) -> list[str]:
     if text.startswith("﻿"):
         text = text[1:]
     out = []
-    for i, line in enumerate(text.split("\n")):
+    for line in text.split("\n"):
         line = line[:-1] if line.endswith("\r") else line
-        if (header and i == 0) or line == "":
-            continue
-        out.append(line)
-    return out
+        if line.strip(BLANKS):
+            out.append(line)
+    return out[1:] if header else out
 
 
 def parse_file(text: str, source_file: str, header: bool = True) -> list[tuple]:
@@ -75,9 +76,9 @@ def parse_file(text: str, source_file: str, header: bool = True) -> list[tuple]:
 
 
 def fits(value: str, sql_type: str) -> bool:
-    """Strict form of a clean field: exactly a decimal number for DOUBLE, no surrounding space."""
+    """Strict form of a clean field: a plain decimal number for DOUBLE, without a type letter."""
     if sql_type == "DOUBLE":
-        return bool(DOUBLE_RE.match(value))
+        return bool(DOUBLE_RE.match(value.strip(BLANKS)))
     return convert(value, sql_type) is not None
 
 

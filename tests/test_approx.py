@@ -65,7 +65,7 @@ def test_refine_is_used_by_silver_view(spark, sf0001):
         jobs.read_bronze(spark, sf0001)).columns
 
 
-def test_large_merchants_use_the_sketch_small_ones_are_exact(spark):
+def test_small_merchants_come_out_exact(spark):
     big = spark.range(20000).select(F.lit("big").alias("comerciante"),
                                     (F.col("id") % 5000).cast("string").alias("numero_cartao"))
     small = spark.createDataFrame([("small", str(i % 7)) for i in range(40)] + [(None, "1"), (None, None)],

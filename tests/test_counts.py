@@ -1,6 +1,7 @@
 """Streaming counters: after every micro-batch the published table equals the batch
 computation over the rows seen so far, and a restart resumes from the checkpoint."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def test_streaming_category_rate_matches_batch(spark, odd_dir):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
-def test_counter_keeps_only_its_newest_versions(spark, sf001):
+def test_counter_removes_versions_by_age(spark, sf001):
     scored = read_table(spark, sf001, FRAUD_SCORES)
     folder = tempfile.mkdtemp(prefix="scores-")
     for i in range(4):
@@ -74,8 +75,8 @@ def test_counter_keeps_only_its_newest_versions(spark, sf001):
     lake = Lake(tempfile.mkdtemp(prefix="lake-"))
     stream = counts.stream_table(spark, folder, scored.schema, max_files_per_trigger=1)
     q = counts.start_counter(spark, counts.prediction_count_stream(stream), lake.gold_dir("c"),
-                             lake.checkpoint("c"), available_now=True, keep_versions=2)
+                             lake.checkpoint("c"), available_now=True, min_age=datetime.timedelta(0))
     q.awaitTermination()
-    assert len(committed_versions(spark, lake.gold_dir("c"))) == 2
+    assert len(committed_versions(spark, lake.gold_dir("c"))) == 1
     assert normalized(read_current(spark, lake.gold_dir("c")).collect()) == \
         normalized(scores.prediction_counts(scored).collect())

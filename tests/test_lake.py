@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import normalized
 from txnlake.operators import marts, refine
 from txnlake.plans import batch, jobs, sql
-from txnlake.schema import BRONZE_TABLE, GOLD_MARTS, SCORED_COLUMNS, SILVER_TABLE
+from txnlake.schema import BRONZE_TABLE, GOLD_MARTS, LAKE_TABLES, SCORED_COLUMNS, SILVER_TABLE
 from txnlake.sources.lake import Lake, committed_versions, publish, read_current
 from txnlake.sources.tables import CARD_TXNS, read_bronze, table_path
 
@@ -50,6 +50,16 @@ def test_lake_tables_answer_sql_by_name(spark, sf0001):
     assert total == spark.table(SILVER_TABLE).count()
 
 
+def test_six_tables_answer_in_a_schema_of_their_own(spark, sf0001):
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"), history=table_path(sf0001, CARD_TXNS))
+    batch.refresh_gold_marts(spark, lake, spark.read.parquet(batch.rebuild_silver(spark, lake)))
+    names = f"(SELECT count(*) FROM {'), (SELECT count(*) FROM '.join(LAKE_TABLES)})"
+    session = spark.newSession()
+    counts = sql.lake_sql(session, lake, f"SELECT {names}", database="lake_of_tests").first()
+    assert len(counts) == 6 and dict(zip(LAKE_TABLES, counts))[BRONZE_TABLE] == read_bronze(spark, sf0001).count()
+    assert session.catalog.currentDatabase() == "default"
+
+
 def test_live_table_is_empty_before_anything_is_scored(spark, sf0001):
     live = jobs.lake_sql(spark, sf0001, "SELECT * FROM live_deteccao_fraude")
     assert live.columns == SCORED_COLUMNS and live.count() == 0

@@ -129,6 +129,18 @@ def test_quarantine_matches_plain_python(spark):
     assert any("amt" in b for _, _, b in got) and any(c > 24 for _, c, _ in got)
 
 
+def test_quarantine_considers_the_lines_that_ingest_reads(spark, lake):
+    """Made-up files: blank lines before the header and between rows, and a number with a space."""
+    row = ["0", "2024-11-18 10:00:00", "4", "m", "c", " 7", *["t"] * 7, "1.0", "1.0", "5", "j", "1990-01-01", "id", "9", "1.0", "1.0", "0", "z"]
+    files = {"landing/transactions/dt=2024-11-18/a.csv": "\n  \n,header\n" + ",".join(row) + "\n \t\n" + ",".join(["x", *row[1:]])}
+    write_files(lake.root, files)
+    ingest_new_files(spark, lake)
+    assert [r.amt for r in read_sink(spark, lake.bronze_dir).collect()] == [7.0, 7.0]
+    lines = _lines_df(spark, files)
+    assert [r.line_no for r in landing.ingested_lines(lines).sort("line_no").collect()] == [4, 6]
+    assert [(r.line_no, r.bad_fields) for r in landing.bad_lines(lines).collect()] == [(6, ["Unnamed"])]
+
+
 def test_ingested_lines_take_first_version_only(spark):
     first = _lines_df(spark, {"landing/transactions/dt=2024-11-18/a.csv": "h\nx\ny"})
     rewrite = _lines_df(spark, {"landing/transactions/dt=2024-11-18/a.csv": "h\nz"},

@@ -10,7 +10,7 @@ and NULL is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions import distance_band, fraud_count, is_header_row, month_start, rate_percent, utc_date
@@ -20,10 +20,8 @@ from txnlake.schema import TRANSACTION_COLUMNS
 from txnlake.session import reliable_checkpoint
 
 TOP_K = 10
-# Relative standard deviation of the distinct-card sketch (HyperLogLog++).
-DISTINCT_CARDS_RSD = 0.01
-# Below this estimate a merchant's distinct cards are counted exactly.
-EXACT_CARDS_BELOW = 1000
+# Size of the sketches that count distinct cards: 2^14 places, a standard error of 0.8%.
+CARD_SKETCH_LOG2 = 14
 # Accuracy of the quantile sketch: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -36,6 +34,24 @@ def fraud_rate_by(df: DataFrame, *keys, label: str = "fraude") -> DataFrame:
                           rate_percent(F.col("fraudes"), F.col("transacoes"))))
 
 
+LEVEL_COLUMNS = ["faixa_etaria", "time_category", "categoria", "estado"]
+
+
+def fraud_rate_all_levels(silver: DataFrame) -> DataFrame:
+    """Rows, frauds and fraud rate for every combination of age band, day part, category and
+    state, with all subtotals; ``grouped_by`` names the columns that a row's level uses.
+
+    Silver is reduced to one row per full combination first, and only those rows are multiplied
+    into the 16 levels.
+    """
+    full = fraud_rate_by(with_silver_features(silver), *LEVEL_COLUMNS)
+    used = [F.when(F.grouping(c) == 0, F.lit(c)) for c in LEVEL_COLUMNS]
+    return (full.cube(*LEVEL_COLUMNS)
+                .agg(F.concat_ws(",", *used).alias("grouped_by"), F.sum("transacoes").alias("transacoes"), F.sum("fraudes").alias("fraudes"))
+                .select("grouped_by", *LEVEL_COLUMNS, "transacoes", "fraudes",
+                        rate_percent(F.col("fraudes"), F.col("transacoes")).alias("taxa_fraude_percentual")))
+
+
 # --- the three gold marts ------------------------------------------------------------
 
 def avg_amount_by_age_band(silver: DataFrame) -> DataFrame:
@@ -176,29 +192,25 @@ def card_activity_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_cards_per_merchant(silver: DataFrame, rsd: float = DISTINCT_CARDS_RSD,
-                                       exact_below: int = EXACT_CARDS_BELOW) -> DataFrame:
-    """Exact rows and an estimate of distinct cards per merchant.
+def card_sketch(card: Column) -> Column:
+    """A sketch of the distinct non-NULL cards of a group; sketches of groups can be merged."""
+    return F.hll_sketch_agg(card, F.lit(CARD_SKETCH_LOG2))
 
-    The estimate is a HyperLogLog++ sketch, a fixed-size buffer per merchant that merges
-    across partitions, so a merchant with a third of all rows costs no more than another.
-    A sketch is off by whole cards at small counts, which is a large relative error, so
-    merchants whose estimate is below ``exact_below`` get an exact two-level distinct count
-    instead; their (merchant, card) pairs are bounded by that threshold.  ``silver`` is
-    read twice, so pass a stored or checkpointed table.
+
+def cards_in(sketch: Column) -> Column:
+    """Estimated number of distinct cards in a sketch."""
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
+def approx_distinct_cards_per_merchant(silver: DataFrame) -> DataFrame:
+    """Exact rows and an estimate of distinct cards per merchant, in one pass.
+
+    A sketch has a bounded size and is merged across partitions, so a merchant with a third of
+    all rows costs no more than another.  While it holds few cards it keeps them all, so small
+    counts come out exact.
     """
-    est = silver.groupBy("comerciante").agg(
-        F.count(F.lit(1)).alias("transacoes"),
-        F.approx_count_distinct("numero_cartao", rsd).cast("double").alias("_est"))
-    small = est.where(F.col("_est") < F.lit(exact_below)).select(F.col("comerciante").alias("_m"))
-    pairs = (silver.where(F.col("numero_cartao").isNotNull())
-                   .join(small, silver["comerciante"].eqNullSafe(small["_m"]), "left_semi")
-                   .select("comerciante", "numero_cartao").distinct())
-    exact = pairs.groupBy(F.col("comerciante").alias("_m")).agg(F.count(F.lit(1)).cast("double").alias("_exact"))
-    joined = est.join(exact, est["comerciante"].eqNullSafe(exact["_m"]), "left")
-    cards = F.when(F.col("_est") < F.lit(exact_below), F.coalesce(F.col("_exact"), F.lit(0.0))) \
-             .otherwise(F.col("_est"))
-    return joined.select("comerciante", "transacoes", cards.alias("cards_estimate"))
+    return silver.groupBy("comerciante").agg(F.count(F.lit(1)).alias("transacoes"),
+                                             cards_in(card_sketch(F.col("numero_cartao"))).alias("cards_estimate"))
 
 
 def approx_amount_quantiles_by_category(silver: DataFrame,
@@ -353,3 +365,10 @@ SELECT coalesce(s.category, b.category) AS category, coalesce(speed_rows, 0) AS
        coalesce(silver_rows, 0) AS silver_rows,
        coalesce(speed_rows, 0) - coalesce(silver_rows, 0) AS extra_rows
 FROM speed s FULL OUTER JOIN batch b ON s.category IS NOT DISTINCT FROM b.category"""
+
+FRAUD_RATE_ALL_LEVELS_SQL = f"""
+{WITH_SILVER_FEATURES_SQL}
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in LEVEL_COLUMNS)}) AS grouped_by,
+       {", ".join(LEVEL_COLUMNS)}, count(*) AS transacoes, count(*) FILTER (WHERE fraude = 1) AS fraudes,
+       100 * (count(*) FILTER (WHERE fraude = 1) / count(*)) AS taxa_fraude_percentual
+FROM silver_f GROUP BY CUBE ({", ".join(LEVEL_COLUMNS)})"""

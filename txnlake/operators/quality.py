@@ -213,7 +213,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
 # --- SQL statements of the same results, for DuckDB ---------------------------------------
 
-_HEADER_ROW_SQL = """(cc_num IS NOT DISTINCT FROM 'cc_num' AND merchant IS NOT DISTINCT FROM 'merchant'
+HEADER_ROW_SQL = """(cc_num IS NOT DISTINCT FROM 'cc_num' AND merchant IS NOT DISTINCT FROM 'merchant'
     AND category IS NOT DISTINCT FROM 'category' AND "first" IS NOT DISTINCT FROM 'first'
     AND "last" IS NOT DISTINCT FROM 'last' AND gender IS NOT DISTINCT FROM 'gender'
     AND street IS NOT DISTINCT FROM 'street' AND city IS NOT DISTINCT FROM 'city'
@@ -231,7 +231,7 @@ COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
 FROM card_txns""" for c in _BRONZE_COLUMN_NAMES)
 
 HEADER_ROWS_IN_BRONZE_SQL = f"""
-SELECT source_file, count(*) AS header_rows FROM card_txns WHERE {_HEADER_ROW_SQL} GROUP BY source_file"""
+SELECT source_file, count(*) AS header_rows FROM card_txns WHERE {HEADER_ROW_SQL} GROUP BY source_file"""
 
 LATE_ROWS_REPORT_SQL = """
 WITH d AS (

@@ -9,6 +9,7 @@ back, instead of each mart recomputing the deduplication.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,29 +49,36 @@ def rebuild_silver(spark: SparkSession, lake: Lake) -> str:
     ``data_transacao`` skips most of them.
     """
     silver = refine.silver_transactions(read_bronze(spark, lake)).sortWithinPartitions("data_transacao")
-    return publish(spark, silver, lake.silver_dir, lake.fmt)
+    return publish(spark, silver, lake.silver_dir, lake.fmt, at=lake.run_time)
 
 
 def refresh_gold_marts(spark: SparkSession, lake: Lake, silver: DataFrame | None = None) -> dict[str, str]:
     """Rebuild each mart from silver and publish it whole; returns mart -> version path."""
     if silver is None:
         silver = read_current(spark, lake.silver_dir, lake.fmt)
-    return {name: publish(spark, build(silver), lake.gold_dir(name), lake.fmt)
+    return {name: publish(spark, build(silver), lake.gold_dir(name), lake.fmt, at=lake.run_time)
             for name, build in MART_BUILDERS.items()}
 
 
-def marts_long(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The three current marts as one long table: mart, group_value, measure."""
+def marts_long(spark: SparkSession, lake: Lake, back: int = 0) -> DataFrame:
+    """The three marts as one long table: mart, group_value, measure; ``back`` picks an earlier
+    version (1 for the one before the current)."""
     parts = []
     for name, (group_col, value_col) in MART_COLUMNS.items():
-        mart = read_current(spark, lake.gold_dir(name), lake.fmt)
+        mart = spark.read.format(lake.fmt).load(committed_versions(spark, lake.gold_dir(name))[-1 - back])
         parts.append(mart.select(F.lit(name).alias("mart"),
                                  F.col(group_col).cast("string").alias("group_value"),
                                  F.col(value_col).cast("double").alias("measure")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def mart_changes(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every mart value in the version before the current one and in the current one: mart,
+    group_value, before, after.  A value is NULL where its version lacks the group."""
+    both = (marts_long(spark, lake, back=1).select("mart", "group_value", F.col("measure").alias("before"), F.lit(None).cast("double").alias("after"))
+            .union(marts_long(spark, lake).select("mart", "group_value", F.lit(None).cast("double"), "measure")))
+    # A group has one row in each version at most.
+    return both.groupBy("mart", "group_value").agg(F.max("before").alias("before"), F.max("after").alias("after"))
 
 
 def table_row_counts(spark: SparkSession, lake: Lake) -> DataFrame:

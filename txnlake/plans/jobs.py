@@ -133,6 +133,11 @@ def top_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.top_fraud_merchants(marts.merchant_fraud_rate(_silver(spark, data_dir)))
 
 
+def fraud_rate_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rates by age band, day part, category and state, with every subtotal."""
+    return marts.fraud_rate_all_levels(_silver(spark, data_dir))
+
+
 def hourly_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, frauds and fraud rate per UTC hour of the transaction epoch."""
     return marts.hourly_fraud_profile(_silver(spark, data_dir))
@@ -165,8 +170,7 @@ def card_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant: exact rows and a sketch estimate of distinct cards."""
-    pairs = _silver(spark, data_dir).select("comerciante", "numero_cartao")
-    return marts.approx_distinct_cards_per_merchant(reliable_checkpoint(pairs))
+    return marts.approx_distinct_cards_per_merchant(_silver(spark, data_dir))
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,15 @@ GROUP BY s.categoria
 
 def lake_sql(spark: SparkSession, lake: Lake, text: str = CATEGORY_OVERVIEW_SQL,
              database: str | None = None) -> DataFrame:
-    """Register (or refresh) the lake's table names, then answer ``text``."""
+    """Register (or refresh) the lake's table names, then answer ``text``.
+
+    Names without a schema mean those of ``database``; the session's own choice of schema is
+    left as it was.
+    """
     register_lake_tables(spark, lake, database)
-    return spark.sql(text)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database or before)
+    try:
+        return spark.sql(text)
+    finally:
+        spark.catalog.setCurrentDatabase(before)

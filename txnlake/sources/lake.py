@@ -6,6 +6,7 @@ Layout under one root (any Hadoop file-system URI)::
     bronze/history                             rows loaded before streaming ingest (optional)
     bronze/transactions                        streaming ingest sink (append)
     silver/transactions/<version>              silver, one directory per rebuild
+    silver/<table>/<version>                   tables kept beside it, such as the current transactions
     gold/<mart>/<version>                      the three marts, one directory per rebuild
     gold/live_deteccao_fraude                  scoring stream sink (append)
     quarantine/transactions/<version>          landing lines that did not parse cleanly
@@ -21,7 +22,7 @@ keep Spark's own commit log, so a reader of a sink sees only committed micro-bat
 
 from __future__ import annotations
 
-import time
+import datetime
 import uuid
 from dataclasses import dataclass
 
@@ -39,6 +40,12 @@ class Lake:
     fmt: str = "parquet"
     # Bronze rows stored before streaming ingest began, if any (e.g. an existing table).
     history: str | None = None
+    # The time that new versions of the batch's tables are dated with; the present if None.
+    run_time: datetime.datetime | None = None
+
+    def __post_init__(self) -> None:
+        if self.fmt == "delta":
+            raise ValueError("tables are replaced by versioned directories; Delta tables are not supported")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -63,6 +70,9 @@ class Lake:
     def silver_dir(self) -> str:
         return self.path("silver", "transactions")
 
+    def silver_table(self, name: str) -> str:
+        return self.path("silver", name)
+
     def gold_dir(self, mart: str) -> str:
         return self.path("gold", mart)
 
@@ -103,12 +113,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def remove_own_version(spark: SparkSession, path: str) -> None:
-    """Delete a version directory that the caller itself published earlier in this run."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Version directories of a table whose write committed, oldest first."""
     fs, hpath = _fs(spark, table_dir)
@@ -123,40 +127,62 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     return [f"{table_dir.rstrip('/')}/{n}" for n in sorted(names)]
 
 
-def new_version_name() -> str:
-    """Sortable by creation time, unique across writers."""
-    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def new_version_name(at: datetime.datetime | None = None) -> str:
+    """Sortable by time (``at``, or the present), unique across writers."""
+    at = at or datetime.datetime.now(datetime.timezone.utc)
+    return f"v{int(at.timestamp() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def version_time(version: str) -> datetime.datetime:
+    """The time in a version directory's name."""
+    return datetime.datetime.fromtimestamp(int(version.rsplit("/v", 1)[1].split("-")[0]) / 1000, datetime.timezone.utc)
 
 
 # --- replacing and reading whole tables -----------------------------------------------------
 
-def publish(spark: SparkSession, df: DataFrame, table_dir: str, fmt: str = "parquet",
-            name: str | None = None, partition_by: list[str] | None = None) -> str:
-    """Replace a table whole: write a new version, then point readers (and ``name``) at it.
+# Versions that this process has written.  Only these may be removed again.
+_written: set[str] = set()
 
-    Delta tables overwrite atomically in place, so they are overwritten directly.
-    """
-    if fmt == "delta":
-        writer = df.write.format(fmt).mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(table_dir)
-        target = table_dir
-    else:
-        target = f"{table_dir.rstrip('/')}/{new_version_name()}"
-        writer = df.write.format(fmt).mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(target)
+
+def publish(spark: SparkSession, df: DataFrame, table_dir: str, fmt: str = "parquet",
+            name: str | None = None, partition_by: list[str] | None = None, at: datetime.datetime | None = None) -> str:
+    """Replace a table whole: write a new version, dated ``at``, then point readers (and
+    ``name``) at it."""
+    target = f"{table_dir.rstrip('/')}/{new_version_name(at)}"
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(target)
+    _written.add(target)
     if name:
         register_table(spark, name, target, fmt)
     return target
 
 
+def clean_up_versions(spark: SparkSession, table_dir: str, min_age: datetime.timedelta,
+                      now: datetime.datetime | None = None) -> list[str]:
+    """Remove versions of a table that are not current and at least ``min_age`` old.
+
+    Young versions stay, since a slow reader may still be using them, and the current one stays
+    however old it is.  Only versions written by this process are deleted.  Others that have
+    expired are returned, for whoever looks after the storage to remove.
+    """
+    now = now or datetime.datetime.now(datetime.timezone.utc)
+    left = []
+    for version in committed_versions(spark, table_dir)[:-1]:
+        if now - version_time(version) < min_age:
+            continue
+        if version in _written:
+            fs, hpath = _fs(spark, version)
+            fs.delete(hpath, True)
+            _written.discard(version)
+        else:
+            left.append(version)
+    return left
+
+
 def current_version(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> str:
     """Location of the newest committed version of a table."""
-    if fmt == "delta":
-        return table_dir
     versions = committed_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no committed version under {table_dir}")
@@ -208,47 +234,48 @@ def read_sink(spark: SparkSession, sink_dir: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(sink_dir)
 
 
+def bronze_locations(spark: SparkSession, lake: Lake) -> list[str]:
+    """Where bronze's rows lie: those loaded before streaming ingest, and the ingest sink."""
+    parts = [lake.bronze_history_dir] if path_exists(spark, lake.bronze_history_dir) else []
+    return parts + ([lake.bronze_dir] if has_sink_log(spark, lake.bronze_dir) else [])
+
+
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     """Bronze: rows loaded before streaming ingest, plus every committed ingested row."""
-    parts = []
-    if path_exists(spark, lake.bronze_history_dir):
-        parts.append(spark.read.format(lake.fmt).load(lake.bronze_history_dir).select(*BRONZE_COLUMNS))
-    if has_sink_log(spark, lake.bronze_dir):
-        parts.append(read_sink(spark, lake.bronze_dir, lake.fmt).select(*BRONZE_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], BRONZE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = spark.createDataFrame([], BRONZE_SCHEMA)
+    for i, part in enumerate(bronze_locations(spark, lake)):
+        rows = read_sink(spark, part, lake.fmt).select(*BRONZE_COLUMNS)
+        out = out.unionByName(rows) if i else rows
     return out
 
 
 def register_lake_tables(spark: SparkSession, lake: Lake, database: str | None = None) -> list[str]:
-    """Give the lake's six tables their SQL names, idempotently, and refresh them.
+    """Give the lake's six tables their SQL names in one schema, idempotently, and refresh them.
 
-    With ``database`` the tables are created in that database (made if missing).  Bronze
-    may span the history and the ingest sink, so it is a session view under its plain
-    name; the others are tables over their current location.
+    ``database`` is made if missing; without it the session's current one is used.  Bronze may
+    span its history and the ingest sink, so its name is a view over both.
     """
-    def qualified(name: str) -> str:
-        return f"`{database}`.`{name}`" if database else name
+    schema = database or spark.catalog.currentDatabase()
 
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    names = []
-    read_bronze(spark, lake).createOrReplaceTempView(BRONZE_TABLE)
-    names.append(BRONZE_TABLE)
-    if committed_versions(spark, lake.silver_dir):
-        register_table(spark, qualified(SILVER_TABLE), current_version(spark, lake.silver_dir, lake.fmt), lake.fmt)
-        names.append(SILVER_TABLE)
-    for mart in GOLD_MARTS:
-        if committed_versions(spark, lake.gold_dir(mart)):
-            register_table(spark, qualified(mart), current_version(spark, lake.gold_dir(mart), lake.fmt), lake.fmt)
-            names.append(mart)
+    def qualified(name: str) -> str:
+        return f"`{schema}`.`{name}`"
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+    parts = bronze_locations(spark, lake)
+    if parts:
+        columns = ", ".join(f"`{c}`" for c in BRONZE_COLUMNS)
+        # Reading by location lists the files afresh for each query.
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM {lake.fmt}.`{part}`" for part in parts)
+    else:
+        rows = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in BRONZE_SCHEMA) + " WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(BRONZE_TABLE)} AS {rows}")
+    names = [BRONZE_TABLE]
+    for name, folder in [(SILVER_TABLE, lake.silver_dir), *[(mart, lake.gold_dir(mart)) for mart in GOLD_MARTS]]:
+        if committed_versions(spark, folder):
+            register_table(spark, qualified(name), current_version(spark, folder, lake.fmt), lake.fmt)
+            names.append(name)
     # Empty until a transaction has been scored.
     ddl = None if has_sink_log(spark, lake.live_dir()) else SCORED_DDL
     register_table(spark, qualified(LIVE_SCORED_TABLE), lake.live_dir(), lake.fmt, ddl)
     spark.catalog.refreshTable(qualified(LIVE_SCORED_TABLE))
-    names.append(LIVE_SCORED_TABLE)
-    return names
-
+    return [*names, LIVE_SCORED_TABLE]

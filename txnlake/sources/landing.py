@@ -111,8 +111,8 @@ def field_fits(field: Column, sql_type: str) -> Column:
         return field.rlike(INT_PATTERN) & as_long.between(-(2 ** 31), 2 ** 31 - 1)
     if sql_type == "BIGINT":
         return field.rlike(INT_PATTERN) & field.try_cast("bigint").isNotNull()
-    if sql_type == "DOUBLE":
-        return field.rlike(DOUBLE_PATTERN)
+    if sql_type == "DOUBLE":  # ingest ignores white space around these
+        return F.regexp_replace(field, r"^[\x00-\x20]+|[\x00-\x20]+\z", "").rlike(DOUBLE_PATTERN)
     if sql_type == "DATE":
         return field.rlike(DATE_PATTERN) & F.try_to_timestamp(field, F.lit("yyyy-MM-dd")).isNotNull()
     if sql_type == "TIMESTAMP":
@@ -128,11 +128,12 @@ def first_versions(lines: DataFrame) -> DataFrame:
 
 
 def ingested_lines(lines: DataFrame, header: bool = True) -> DataFrame:
-    """Lines that ingest turns into rows: first versions, not blank, and (with
-    ``header``) not the first line of a file."""
-    kept = first_versions(lines).where(F.regexp_replace(F.col("line"), "\r\\z", "") != "")
+    """Lines that ingest turns into rows: first versions, not blank, and (with ``header``) not
+    the first such line of a file."""
+    kept = first_versions(lines).where(F.regexp_replace("line", r"[\x00-\x20]+", "") != "")
     if header:
-        kept = kept.where(F.col("line_no") > F.lit(1))
+        first = kept.groupBy(F.col("file_path").alias("_path")).agg(F.min("line_no").alias("_first"))
+        kept = kept.join(first, F.col("file_path") == F.col("_path")).where(F.col("line_no") > F.col("_first")).drop("_path", "_first")
     return kept
 
 

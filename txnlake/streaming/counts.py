@@ -9,6 +9,9 @@ watermark is set: a late row still counts, and the state stays one row per group
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlake.functions import fraud_count, rate_percent
 from txnlake.schema import LIVE_SCORED_TABLE
 from txnlake.sources.landing import MAX_FILE_AGE
-from txnlake.sources.lake import Lake, is_directory, publish, remove_own_version
+from txnlake.sources.lake import Lake, clean_up_versions, is_directory, publish
 
 # Shuffle partitions of a counter's state; fixed by its checkpoint once started.
 STATE_PARTITIONS = 8
+# How long replaced versions of a count table stay readable.
+MIN_VERSION_AGE = datetime.timedelta(hours=1)
 
 
 def prediction_count_stream(scored: DataFrame) -> DataFrame:
@@ -45,21 +50,17 @@ def category_fraud_rate_stream(bronze: DataFrame) -> DataFrame:
 
 def start_counter(spark: SparkSession, counts: DataFrame, table_dir: str, checkpoint: str,
                   available_now: bool = False, interval: str | None = None,
-                  keep_versions: int = 2) -> StreamingQuery:
-    """Run a streaming aggregate and publish the complete table after each micro-batch.
+                  min_age: datetime.timedelta = MIN_VERSION_AGE,
+                  finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Run a streaming aggregate and publish the complete table after each micro-batch, passed
+    through ``finish`` if given.
 
-    Of the versions this query publishes while it runs, only the newest
-    ``keep_versions`` are kept; older ones (its own, from this run) are removed, so a
-    counter on a 2-second trigger does not pile up a directory per batch.  Versions from
-    earlier runs or other writers are never touched.
+    Versions that this process published are removed once they are ``min_age`` old, so a
+    counter on a short trigger does not pile them up and a slow reader can still finish.
     """
-    published: list[str] = []
-
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        published.append(publish(session, batch, table_dir))
-        while len(published) > max(keep_versions, 1):
-            remove_own_version(session, published.pop(0))
+        publish(batch.sparkSession, finish(batch) if finish else batch, table_dir)
+        clean_up_versions(batch.sparkSession, table_dir, min_age)
 
     writer = (counts.writeStream.outputMode("complete")
                     .option("checkpointLocation", checkpoint)
