@@ -21,6 +21,7 @@ CASES = [
     ("fraud_rate_by_day_part", jobs.fraud_rate_by_day_part, marts.FRAUD_RATE_BY_DAY_PART_SQL),
     ("fraud_rate_by_category_day_part", jobs.fraud_rate_by_category_day_part,
      marts.FRAUD_RATE_BY_CATEGORY_DAY_PART_SQL),
+    ("fraud_rate_all_levels", jobs.fraud_rate_all_levels, marts.FRAUD_RATE_ALL_LEVELS_SQL),
     ("fraud_rate_by_state", jobs.fraud_rate_by_state, marts.FRAUD_RATE_BY_STATE_SQL),
     ("merchant_fraud_rate", jobs.merchant_fraud_rate, marts.MERCHANT_FRAUD_RATE_SQL),
     ("hourly_fraud_profile", jobs.hourly_fraud_profile, marts.HOURLY_FRAUD_PROFILE_SQL),

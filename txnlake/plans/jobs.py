@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.operators import audit, features, insights, marts, model, quality, refine, scores, scoring
-from txnlake.plans import batch, sql
+from txnlake.plans import activity, batch, sql
 from txnlake.schema import SILVER_MODEL_INPUTS
 from txnlake.session import ensure_utc, reliable_checkpoint, scratch_path
 from txnlake.sources import landing
@@ -173,6 +173,12 @@ def approx_distinct_cards_per_merchant(spark: SparkSession, data_dir: str) -> Da
     return marts.approx_distinct_cards_per_merchant(_silver(spark, data_dir))
 
 
+def active_cards_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active cards per day, week and month, from daily summaries stored first."""
+    lake = Lake(scratch_path(spark, "active-cards"))
+    return activity.active_cards(activity.merge_daily_cards(spark, lake, _silver(spark, data_dir)))
+
+
 def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: approximate median, 90th and 99th percentile amount."""
     return marts.approx_amount_quantiles_by_category(_silver(spark, data_dir))

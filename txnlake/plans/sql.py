@@ -18,6 +18,20 @@ LEFT JOIN taxa_fraude_por_categoria m ON s.categoria <=> m.categoria
 GROUP BY s.categoria
 """
 
+# The dashboard's four panels, each bar or slice a row.
+DASHBOARD_SQL = """
+SELECT 'valor_medio_por_faixa_etaria' AS panel, faixa_etaria AS label, valor_medio_transacoes AS value
+FROM valor_medio_por_faixa_etaria
+UNION ALL
+(SELECT 'total_transacoes_por_comerciante', comerciante, CAST(total_transacoes AS DOUBLE)
+ FROM total_transacoes_por_comerciante ORDER BY total_transacoes DESC, comerciante ASC NULLS LAST LIMIT 10)
+UNION ALL
+SELECT 'taxa_fraude_por_categoria', categoria, taxa_fraude_percentual FROM taxa_fraude_por_categoria
+UNION ALL
+SELECT 'live_deteccao_fraude', CAST(fraud_prediction AS STRING), CAST(count(*) AS DOUBLE)
+FROM live_deteccao_fraude GROUP BY fraud_prediction
+"""
+
 
 def lake_sql(spark: SparkSession, lake: Lake, text: str = CATEGORY_OVERVIEW_SQL,
              database: str | None = None) -> DataFrame:

@@ -107,12 +107,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when the path exists and is a directory."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under a folder."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Version directories of a table whose write committed, oldest first."""
     fs, hpath = _fs(spark, table_dir)
@@ -211,7 +223,8 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
 
 def has_sink_log(spark: SparkSession, sink_dir: str) -> bool:
     """True when a streaming sink has committed at least one batch."""
-    return path_exists(spark, f"{sink_dir.rstrip('/')}/_spark_metadata")
+    fs, hpath = _fs(spark, f"{sink_dir.rstrip('/')}/_spark_metadata")
+    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
 
 
 def guard_sink(spark: SparkSession, sink_dir: str, checkpoint_dir: str) -> None:

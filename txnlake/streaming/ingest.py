@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.sources.lake import Lake, guard_sink
+from txnlake.sources.lake import Lake, guard_sink, make_folder
 from txnlake.sources.landing import read_landing_stream
 
 
@@ -26,6 +26,7 @@ def ingest_new_files(spark: SparkSession, lake: Lake, header: bool = True,
     sink = sink_dir or lake.bronze_dir
     checkpoint = checkpoint_dir or lake.bronze_checkpoint
     guard_sink(spark, sink, checkpoint)
+    make_folder(spark, lake.landing_dir)  # nothing may have landed yet
     stream = read_landing_stream(spark, lake.landing_dir, header=header,
                                  max_files_per_trigger=max_files_per_trigger)
     query = (stream.writeStream.format(lake.fmt).outputMode("append")
