@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
@@ -21,7 +22,7 @@ FIELDS = {
     1: ("url", "ip", "date", "mime", "length"),
     2: ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
-RECORD_SCHEMA = "archive string, position long, version int, url string, ip string, date string, mime string, block binary"
+RECORD_SCHEMA = "archive string, position long, version int, url string, ip string, date string, mime string, block binary, damage string"
 
 
 class ArcRecord(NamedTuple):
@@ -32,6 +33,7 @@ class ArcRecord(NamedTuple):
     date: str
     mime: str
     block: bytes
+    damage: str | None = None
 
 
 def archive_stream(content: bytes) -> BinaryIO:
@@ -47,14 +49,14 @@ def exactly(stream: BinaryIO, length: int) -> bytes:
     return data
 
 
-def read_records(stream: BinaryIO) -> Iterator[ArcRecord]:
+def whole_records(stream: BinaryIO) -> Iterator[ArcRecord]:
     """The records of one archive, without its version block.  URLs may hold spaces, since
     the other fields are counted from the end of the line."""
     version, position = 0, 0
     while line := stream.readline():
         if not line.strip():
             continue
-        fields = line.decode("utf-8", "surrogateescape").rstrip("\r\n")
+        fields = line.decode("utf-8", "replace").rstrip("\r\n")
         if not version:
             if not fields.startswith("filedesc://"):
                 raise ValueError("the archive does not start with a version block")
@@ -69,19 +71,35 @@ def read_records(stream: BinaryIO) -> Iterator[ArcRecord]:
         position += 1
 
 
+def read_records(stream: BinaryIO) -> Iterator[ArcRecord]:
+    """The records of one archive.  Where it is damaged, reading ends with a record that holds
+    only its place and the ``damage``, as nothing shows where the next one would begin."""
+    position = 0
+    try:
+        for record in whole_records(stream):
+            position = record.position + 1
+            yield record
+    except (ValueError, IndexError, EOFError, OSError, zlib.error) as error:
+        yield ArcRecord(position, 0, "", "", "", "", b"", str(error))
+
+
 def read_arc(archives: DataFrame) -> DataFrame:
-    """Records of archive files (``path``, ``content``), in batches of bounded size."""
+    """Records of archive files (``path``, ``content``), in batches of bounded size.
+
+    ``archive`` is the full path, as archives of different folders may share a name; a record
+    with ``damage`` stands for the unreadable rest of its archive.
+    """
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = [pa.string(), pa.int64(), pa.int32(), *[pa.string()] * 4, pa.binary()]
+        kinds = [pa.string(), pa.int64(), pa.int32(), *[pa.string()] * 4, pa.binary(), pa.string()]
         names = ["archive", *ArcRecord._fields]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                name, rows, held = path.as_py().rsplit("/", 1)[-1], [], 0
+                rows, held = [], 0
                 for record in read_records(archive_stream(content.as_py())):
-                    rows.append((name, *record))
+                    rows.append((path.as_py(), *record))
                     held += len(record.block)
                     if held >= CHUNK_BYTES:
                         yield batch_of(rows)

@@ -39,7 +39,7 @@ def described(records: DataFrame) -> DataFrame:
     split = F.when(is_http, F.position(F.lit(HEADERS_END), F.col("block"))).otherwise(0)
     headers_length = F.when(split > 0, split + 3).otherwise(0)
     body = F.expr("substring(block, headers_length + 1)")
-    return (records.withColumn("headers_length", headers_length)
+    return (records.withColumn("is_http", is_http).withColumn("headers_length", headers_length)
                    .withColumn("record_id", record_id(F.col("archive"), F.col("position")))
                    .withColumn("time", F.regexp_replace("date", r"^(....)(..)(..)(..)(..)(..).*$", "$1-$2-$3T$4:$5:$6Z"))
                    .withColumn("payload_length", (F.length("block") - F.col("headers_length")).cast("long"))
@@ -49,7 +49,7 @@ def described(records: DataFrame) -> DataFrame:
 def find_revisits(captures: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Captures whose payload an earlier one holds: ``record_id`` and ``original``, a struct
     of the earliest one's ``time``, ``url`` and ``record_id``."""
-    large = (captures.where(F.col("payload_length") >= min_bytes)
+    large = (captures.where(F.col("is_http") & (F.col("payload_length") >= min_bytes))
                      .select("payload_digest", F.struct("time", "url", "record_id").alias("capture")))
     originals = (large.groupBy("payload_digest").agg(F.min("capture").alias("original"), F.count(F.lit(1)).alias("n"))
                       .where(F.col("n") > 1).drop("n"))
@@ -60,13 +60,17 @@ def find_revisits(captures: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
 
 def warc_records(records: DataFrame) -> DataFrame:
     """ARC records as the bytes of WARC records, in a column ``record`` without the
-    separator that follows each."""
+    separator that follows each.
+
+    Blocks that begin as HTTP are responses, or revisits of an equal payload.  A name server's
+    answer is a response of its own type, and what came by another protocol a resource.
+    """
     captures = described(records)
-    revisits = find_revisits(captures.select("payload_digest", "payload_length", "time", "url", "record_id"))
-    revisit = F.col("original").isNotNull()
+    revisits = find_revisits(captures.select("is_http", "payload_digest", "payload_length", "time", "url", "record_id"))
+    revisit, is_dns = F.col("original").isNotNull(), F.lower("url").startswith("dns:")
     block = F.when(revisit, F.expr("substring(block, 1, headers_length)")).otherwise(F.col("block"))
     fields = [
-        ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        ("WARC-Type", F.when(revisit, "revisit").when(F.col("is_http") | is_dns, "response").otherwise("resource")),
         ("WARC-Record-ID", F.col("record_id")),
         ("WARC-Date", F.col("time")),
         ("WARC-Target-URI", F.col("url")),
@@ -78,7 +82,7 @@ def warc_records(records: DataFrame) -> DataFrame:
         ("WARC-Refers-To", F.col("original.record_id")),
         ("WARC-Refers-To-Target-URI", F.col("original.url")),
         ("WARC-Refers-To-Date", F.col("original.time")),
-        ("Content-Type", F.lit("application/http; msgtype=response")),
+        ("Content-Type", F.when(F.col("is_http"), "application/http; msgtype=response").when(is_dns, "text/dns").otherwise(F.col("mime"))),
         ("Content-Length", F.length("stored")),
     ]
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields]
@@ -87,12 +91,17 @@ def warc_records(records: DataFrame) -> DataFrame:
                     .select(F.concat(head.cast("binary"), F.col("stored")).alias("record")))
 
 
-def convert_archives(spark: SparkSession, arc_path: str, warc_path: str) -> None:
-    """Convert the ARC archives of a folder to gzip-compressed WARC archives in another."""
-    records = warc_records(read_arc(spark.read.format("binaryFile").load(arc_path)))
+def convert_archives(spark: SparkSession, arc_path: str, warc_path: str) -> DataFrame:
+    """Convert the ARC archives of a folder to gzip-compressed WARC archives in another.
+
+    Damaged archives are converted as far as they can be read; returned are the places where
+    that ended: ``archive``, ``position`` (records before it) and ``damage``.
+    """
+    found = read_arc(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(arc_path))
     # The text writer puts out bytes as they are.
-    (records.select(F.col("record").cast("string")).write
+    (warc_records(found.where("damage IS NULL")).select(F.col("record").cast("string")).write
             .option("lineSep", RECORD_SEPARATOR).option("compression", "gzip").text(warc_path))
+    return found.where("damage IS NOT NULL").select("archive", "position", "damage")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
