@@ -5,6 +5,7 @@ Layout under one root (any Hadoop file-system URI)::
     landing/transactions/dt=YYYY-MM-DD/*.csv   files as they land
     bronze/history                             rows loaded before streaming ingest (optional)
     bronze/transactions                        streaming ingest sink (append)
+    bronze/repairs/<version>                   rows repaired since, with the faulty rows they replace
     silver/transactions/<version>              silver, one directory per rebuild
     silver/<table>/<version>                   tables kept beside it, such as the current transactions
     gold/<mart>/<version>                      the three marts, one directory per rebuild
@@ -28,6 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlake.operators.repair import with_repairs, with_repairs_sql
 from txnlake.schema import (
     BRONZE_COLUMNS, BRONZE_SCHEMA, BRONZE_TABLE, GOLD_MARTS, LIVE_SCORED_TABLE, SCORED_DDL, SILVER_TABLE,
 )
@@ -62,6 +64,10 @@ class Lake:
     def bronze_dir(self) -> str:
         return self.path("bronze", "transactions")
 
+    @property
+    def repairs_dir(self) -> str:
+        return self.path("bronze", "repairs")
+
     @property
     def bronze_checkpoint(self) -> str:
         return self.path("_checkpoint", "bronze")
@@ -254,11 +260,14 @@ def bronze_locations(spark: SparkSession, lake: Lake) -> list[str]:
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Bronze: rows loaded before streaming ingest, plus every committed ingested row."""
+    """Bronze: rows loaded before streaming ingest, plus every committed ingested row, with
+    repaired rows in place of faulty ones."""
     out = spark.createDataFrame([], BRONZE_SCHEMA)
     for i, part in enumerate(bronze_locations(spark, lake)):
         rows = read_sink(spark, part, lake.fmt).select(*BRONZE_COLUMNS)
         out = out.unionByName(rows) if i else rows
+    if committed_versions(spark, lake.repairs_dir):
+        out = with_repairs(out, read_current(spark, lake.repairs_dir, lake.fmt))
     return out
 
 
@@ -279,6 +288,8 @@ def register_lake_tables(spark: SparkSession, lake: Lake, database: str | None =
         columns = ", ".join(f"`{c}`" for c in BRONZE_COLUMNS)
         # Reading by location lists the files afresh for each query.
         rows = " UNION ALL ".join(f"SELECT {columns} FROM {lake.fmt}.`{part}`" for part in parts)
+        if committed_versions(spark, lake.repairs_dir):
+            rows = with_repairs_sql(rows, f"{lake.fmt}.`{current_version(spark, lake.repairs_dir)}`")
     else:
         rows = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in BRONZE_SCHEMA) + " WHERE false"
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(BRONZE_TABLE)} AS {rows}")

@@ -137,10 +137,12 @@ def ingested_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     return kept
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Ingested lines that do not parse cleanly: a field count other than 24, or a
     non-empty field among the first 24 that its column's type cannot hold.
 
+    ``columns`` names further columns of ``lines`` to keep.
+
     The line is split once; the 24 checks are one higher-order function over the split
     fields paired with the column names and types, so the split is not repeated per field.
     """
@@ -159,5 +161,5 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     flags = F.zip_with("_fields", meta, check)
     return (parsed.select("line_id", "file_path", "line_no",
                           field_count(F.col("_clean")).cast("int").alias("field_count"),
-                          F.filter(flags, lambda x: x.isNotNull()).alias("bad_fields"))
+                          F.filter(flags, lambda x: x.isNotNull()).alias("bad_fields"), *columns)
                   .where((F.col("field_count") != len(TRANSACTION_FIELDS)) | (F.size("bad_fields") > 0)))
