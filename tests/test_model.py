@@ -5,6 +5,7 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_matches_sql
 from txnlake.operators import model
 from txnlake.plans import jobs
 
@@ -29,6 +30,22 @@ def test_classifier_beats_majority_on_held_out_rows_and_reloads(spark, test_data
     assert stats.tp / (stats.tp + stats.fp) >= 0.5
 
 
+def test_retrained_model_is_compared_on_every_labelled_score(spark, test_data_root):
+    data_dir = f"{test_data_root}/sf0.1"
+    rows = jobs.retrained_model_comparison(spark, data_dir).cache()
+    assert_matches_sql(rows.drop("new_prediction"), """
+        WITH labels AS (SELECT trans_num, CAST(bool_or(is_fraud = 1) AS INT) AS label FROM card_txns WHERE is_fraud IN (0, 1) GROUP BY trans_num)
+        SELECT DISTINCT score_id, model_version, scored_at, label, fraud_prediction AS stored_prediction
+        FROM fraud_scores JOIN labels USING (trans_num) JOIN score_inputs USING (score_id)
+        WHERE fraud_prediction IS NOT NULL AND amt IS NOT NULL AND distancia_cliente_comerciante IS NOT NULL
+          AND category IS NOT NULL AND time_category IS NOT NULL""", data_dir)
+    later = rows.where(F.col("scored_at") >= F.lit(jobs.RETRAIN_CUTOFF).cast("timestamp"))
+    stats = later.selectExpr(
+        "count_if(label = 1 AND new_prediction = 1) AS tp", "count_if(new_prediction = 1) AS flagged", "count_if(label = 1) AS pos").first()
+    assert stats.pos >= 50
+    assert stats.tp / stats.pos >= 0.4 and stats.tp / stats.flagged >= 0.5
+
+
 def test_saved_pipeline_predicts_identically(spark):
     rows = [(float(a), float(d), c, p, float(lbl))
             for a, d, c, p, lbl in [(10, 0.1, "x", "Noite", 0), (500, 2.0, "y", "Noite", 1),

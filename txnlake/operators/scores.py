@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions import count_where
+from txnlake.schema import MODEL_INPUTS, PREDICTION
 
 
 def prediction_counts(scored: DataFrame) -> DataFrame:
@@ -86,6 +87,23 @@ def score_confusion_by_model(scores: DataFrame, bronze: DataFrame) -> DataFrame:
                     .agg(F.sum("_n").cast("bigint").alias("total")))
 
 
+def labelled_scores(scores: DataFrame, inputs: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Distinct scores that a model can be trained on and compared with: ``score_id``,
+    ``model_version``, ``scored_at``, ``label`` (0 or 1), ``stored_prediction`` and the four inputs.
+
+    ``inputs`` holds the model's inputs as logged per ``score_id``.  Scores without a label, a
+    prediction or one of the inputs are left out.
+    """
+    per_score = (scores.where(F.col("trans_num").isNotNull() & F.col(PREDICTION).isNotNull())
+                       .groupBy("score_id")
+                       .agg(F.first(F.struct("model_version", "scored_at", "trans_num", F.col(PREDICTION).alias("stored_prediction"))).alias("s"))
+                       .select("score_id", "s.*"))
+    logged = inputs.select("score_id", *MODEL_INPUTS).dropna().dropDuplicates(["score_id"])
+    labels = transaction_labels(bronze).where(F.col("label").isNotNull())
+    return (per_score.join(logged, "score_id").join(labels, "trans_num")
+                     .select("score_id", "model_version", "scored_at", "label", "stored_prediction", *MODEL_INPUTS))
+
+
 def model_precision_recall(confusion: DataFrame) -> DataFrame:
     """Confusion counts, precision and recall per model version over labels 0/1 and
     predictions 0.0/1.0; a ratio with a zero denominator is NULL."""

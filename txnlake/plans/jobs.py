@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from txnlake.operators import audit, features, insights, marts, model, quality, refine, scores, scoring
 from txnlake.plans import activity, batch, sql
-from txnlake.schema import SILVER_MODEL_INPUTS
+from txnlake.schema import MODEL_INPUTS, SILVER_MODEL_INPUTS
 from txnlake.session import ensure_utc, reliable_checkpoint, scratch_path
 from txnlake.sources import landing
 from txnlake.sources.lake import Lake, publish, read_current
 from txnlake.sources.tables import (
-    ACCESS_REQUESTS, CARD_TXNS, FRAUD_SCORES, LANDING_FILES, read_bronze, read_table,
+    ACCESS_REQUESTS, CARD_TXNS, FRAUD_SCORES, LANDING_FILES, SCORE_INPUTS, read_bronze, read_table,
     table_path,
 )
 from txnlake.streaming import counts as counts_mod
@@ -345,6 +345,8 @@ def rule_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- model training ------------------------------------------------------------------------------
 
 TRAIN_CUTOFF = "2024-07-01"
+# Past scores up to this time serve for retraining, later ones for the comparison.
+RETRAIN_CUTOFF = "2024-10-01"
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,6 +373,20 @@ def train_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(reloaded, rows).select("id_transacao", "data_transacao", "fraude", "fraud_prediction")
 
 
+def retrained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the logged inputs of scores made before the cut-off, save, reload, and set the
+    new prediction beside the stored one for every labelled score."""
+    ensure_utc(spark)
+    rows = scores.labelled_scores(read_table(spark, data_dir, FRAUD_SCORES), read_table(spark, data_dir, SCORE_INPUTS),
+                                  read_bronze(spark, data_dir))
+    rows = reliable_checkpoint(model.as_model_inputs(rows, MODEL_INPUTS), "scored-rows")
+    path = Lake(scratch_path(spark, "retrain")).model_dir("fraud-forest")
+    earlier = rows.where(F.col("scored_at") < F.lit(RETRAIN_CUTOFF).cast("timestamp"))
+    model.fit_fraud_classifier(earlier).write().save(path)
+    return (model.predict(PipelineModel.load(path), rows, "new_prediction")
+                 .select("score_id", "model_version", "scored_at", "label", "stored_prediction", "new_prediction"))
+
+
 def train_learnable_label_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a tree on a label it can learn exactly and reproduce it on every eligible row."""
     built = ((F.col("categoria") == F.lit(scoring.RULE_CATEGORY))

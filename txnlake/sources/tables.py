@@ -13,6 +13,7 @@ from txnlake.schema import BRONZE_COLUMNS
 CARD_TXNS = "card_txns"
 LANDING_FILES = "landing_files"
 FRAUD_SCORES = "fraud_scores"
+SCORE_INPUTS = "score_inputs"
 ACCESS_REQUESTS = "access_requests"
 
 
