@@ -208,6 +208,17 @@ def test_common_lines_stay_in_a_document_that_is_kept(spark):
     assert kept[21] == f"text 1\n{passage}"
 
 
+def test_common_lines_are_counted_by_document(spark):
+    """A made-up notice in 40 documents with only five different texts, and 40 copies of one text."""
+    own = " ".join(f"own{i}" for i in range(30))
+    rows = [(i, f"{own} {i % 5}\nshared notice", "a", "") for i in range(40)] + [(100 + i, f"{own}\nanother notice", "b", "") for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = {r.doc_id: r.text for r in quality.without_common_lines(docs, quality.apply_quality_rules(docs)).collect()}
+    assert len(kept) == 80
+    assert [i for i in sorted(kept) if "shared notice" in kept[i]] == [0]
+    assert sum("another notice" in text for text in kept.values()) == 40
+
+
 def test_fingerprints(docs, empty):
     prints = {r.doc_id: (r.high, r.low) for r in simhash.fingerprint_texts(docs, ["doc_id"]).collect()}
     assert len({prints[i] for i in (10, *range(300, 308))}) == 1

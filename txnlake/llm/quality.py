@@ -1,11 +1,12 @@
 """Quality rules: single-document checks and lines that many documents of a host share.
 
 Navigation, notices and other boilerplate repeat line by line across a host's documents.
-Every line is normalised and hashed, the distinct texts that hold it are counted per host,
+Every line is normalised and hashed, the documents that hold it are counted per host,
 and lines above the limit are removed everywhere but in the first document that is itself
 kept, so no passage of an acceptable document leaves the corpus for good.  A document that
 loses most of its words this way is rejected, unless a line stands in no other document
-that is kept: the first to hold such a line stays whole.  Exact copies of a text count once: deduplication is another step's work.
+that is kept: the first to hold such a line stays whole.  Lines that only copies of a single text
+hold are left alone: deduplication is another step's work.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from txnlake.llm.common import WORD, chunks, documents, spread_join, word_count
 from txnlake.session import reliable_checkpoint
 
-# A line may stand in so many distinct texts of one host.
-MAX_TEXTS = 10
+# A line may stand in so many documents of one host.
+MAX_DOCUMENTS = 10
 # A document must keep this share of its words.
 MIN_KEPT_SHARE = 0.5
 MIN_WORDS = 20
@@ -98,12 +99,13 @@ def with_text_stats(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {kind}, {STATS_SCHEMA}")
 
 
-def common_lines(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """The lines that more than ``max_texts`` texts of a host hold, once for each place:
+def common_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """The lines that more than ``max_documents`` documents of a host hold, once for each place:
     ``doc_id``, ``position`` (among the text's lines, from 0), ``line_hash`` and ``words``.
 
     Lines are compared in lower case with white space collapsed; lines without a word are
-    left alone.  Documents without a host (NULL ``source``) form a host of their own.
+    left alone, and so are lines whose documents are all copies of one text.  Documents without a
+    host (NULL ``source``) form a host of their own.
     """
     normal = F.lower(F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]+", " ")))
     lines = (docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"),
@@ -111,9 +113,10 @@ def common_lines(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
                  .withColumn("normal", normal).where(F.col("normal") != "")
                  .select("doc_id", "text_hash", "position", F.xxhash64("source", "normal").alias("line_hash"),
                          word_count(F.col("normal")).alias("words")))
-    shared = (lines.select("line_hash", "text_hash").distinct()
-                   .groupBy("line_hash").agg(F.count(F.lit(1)).alias("texts"))
-                   .where(F.col("texts") > max_texts).select("line_hash"))
+    shared = (lines.select("line_hash", "doc_id", "text_hash").distinct()
+                   .groupBy("line_hash").agg(F.count(F.lit(1)).alias("documents"),
+                                             (F.min("text_hash") != F.max("text_hash")).alias("in_several_texts"))
+                   .where((F.col("documents") > max_documents) & F.col("in_several_texts")).select("line_hash"))
     return spread_join(lines, shared, ["line_hash"], F.col("doc_id")).select("doc_id", "position", "line_hash", "words")
 
 
@@ -139,7 +142,7 @@ def lines_to_remove(common: DataFrame, stats: DataFrame, min_kept_share: float =
                                    F.sum("words").alias("removed_words")))
 
 
-def apply_quality_rules(docs: DataFrame, max_texts: int = MAX_TEXTS,
+def apply_quality_rules(docs: DataFrame, max_documents: int = MAX_DOCUMENTS,
                         min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """Judge every document of ``docs`` (``doc_id``, ``text``, ``source``).
 
@@ -151,7 +154,7 @@ def apply_quality_rules(docs: DataFrame, max_texts: int = MAX_TEXTS,
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
     stats = reliable_checkpoint(with_text_stats(docs).withColumn("base_failed", base_failed), "text-stats")
-    common = reliable_checkpoint(common_lines(docs, max_texts), "common-lines")
+    common = reliable_checkpoint(common_lines(docs, max_documents), "common-lines")
     lost = F.coalesce(F.col("removed_words"), F.lit(0))
     return (stats.join(lines_to_remove(common, stats, min_kept_share), "doc_id", "left")
                  .withColumn("removed_words", lost)
