@@ -295,7 +295,25 @@ def test_toxicity_on_held_out_rows(spark):
     rows = scores.join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic"), "doc_id").collect()
     toxic, clean = ([r.score for r in rows if r.toxic == label] for label in (1, 0))
     wins = sum((a > b) + 0.5 * (a == b) for a in toxic for b in clean)
-    assert wins / (len(toxic) * len(clean)) > 0.68
+    assert wins / (len(toxic) * len(clean)) > 0.78
+
+
+def test_toxicity_of_odd_rows(spark, docs, empty):
+    """Made-up texts: the toxic ones hold one of a few insults that are made up too."""
+    rnd = random.Random(6)
+    words = lambda n: [rnd.choice(VOCABULARY) for _ in range(n)]
+    insult = lambda: rnd.choice(["zzgrumph you", "vile wugglefop", "quoxbrained jibbet"])
+    sample = [(" ".join([*words(20), *([insult()] if i % 3 == 0 else []), *words(20)]).encode(), int(i % 3 == 0)) for i in range(600)]
+    model = toxicity.train_model(sample)
+    rows = [(1, "", "", ""), (2, None, "", ""), (3, " ".join(words(60)), "", ""), (4, " ".join([*words(30), "vile wugglefop", *words(30)]), "", "")]
+    rows += [rows[3], (5, " ".join(words(200_000)) + " quoxbrained jibbet", "", "")]
+    found = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string, score string, label string"), model).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert len(found) == len(rows) and len({r.score for r in found if r.doc_id == 4}) == 1
+    assert scores[1] == scores[2] and scores[3] < 0.3 < scores[4] and scores[5] > scores[3]
+    assert toxicity.score_toxicity(empty, model).count() == 0
+    unfitted = toxicity.score_toxicity(docs, toxicity.train_model([]))
+    assert unfitted.where("score BETWEEN 0 AND 1").count() == docs.count()
 
 
 def test_mix_does_not_depend_on_partitions(docs):

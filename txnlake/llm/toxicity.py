@@ -2,11 +2,13 @@
 
 Zstandard dictionaries are trained on toxic and on ordinary texts.  A window of text that a
 toxic dictionary compresses better than an ordinary one by some bytes resembles what only
-toxic texts hold.  The number and share of such windows give a calibrated probability.
+toxic texts hold.  How much is saved, and in how many windows, gives a calibrated probability.
 
-A window is one word, written as its overlapping runs of three letters: written plainly, a
-short word is too cheap for a dictionary to save anything.  Two pairs of dictionaries come
-from different texts and both must agree, which removes words that one sample held by chance.
+A window is three words in a row, each written as its overlapping runs of three letters: written
+plainly, a short word is too cheap for a dictionary to save anything.  Two pairs of dictionaries
+come from different texts and both must agree, which removes what one sample held by chance.
+Windows are compared where one of their words alone already saves something; what a word saves is
+remembered, so ordinary text costs little.
 """
 
 from __future__ import annotations
@@ -29,8 +31,13 @@ MAX_SAMPLE = 12_000
 DICTIONARY_BYTES = 16_384
 # Texts are cut into pieces of this size for the training of a dictionary.
 SAMPLE_BYTES = 512
-# Bytes by which both toxic dictionaries must win for a window to count.
-MIN_SAVED = 5
+WINDOW_WORDS = 3
+# Bytes that both toxic dictionaries must save on a word for the windows around it to be compared.
+SUSPECT_BYTES = 2
+# Windows are counted by the bytes saved on them.
+LEVELS = (4, 7, 10)
+# The weights of a text's features where no labelled text is at hand to fit them on.
+UNFITTED_WEIGHTS = [-2.0, 0.2, 0.0, 0.0, 0.0, 0.0, 0.0]
 PREDICT_FROM = 0.3
 PAIRS = 2
 REMEMBERED_WORDS = 300_000
@@ -50,32 +57,44 @@ def letters(word: bytes) -> bytes:
     return b"".join([word[i:i + 3] for i in range(len(word) - 2)])
 
 
-class WindowMarker:
-    """Tells which words the toxic dictionaries compress better."""
+class WindowMeter:
+    """Measures how much better the toxic dictionaries compress the windows of a text."""
 
     def __init__(self, dictionaries: list[tuple[bytes, bytes]]):
         options = zstandard.ZstdCompressionParameters.from_level(
             3, window_log=17, write_content_size=False, write_dict_id=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
         self.pairs = [[zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d), compression_params=options)
                        for d in pair] for pair in dictionaries]
-        self.known: dict[bytes, bool] = {}
-
-    def is_marked(self, word: bytes) -> bool:
-        found = self.known.get(word)
-        if found is None:
-            window = letters(word)
-            found = all(len(ordinary.compress(window)) - len(toxic.compress(window)) >= MIN_SAVED
-                        for ordinary, toxic in self.pairs)
+        self.known: dict[bytes, int] = {}
+
+    def saved(self, words: list[bytes]) -> int:
+        """Bytes that every toxic dictionary saves on a window; 0 if one of them saves none."""
+        window, least = b"".join(map(letters, words)), None
+        for ordinary, toxic in self.pairs:
+            saved = len(ordinary.compress(window)) - len(toxic.compress(window))
+            if saved <= 0:
+                return 0
+            least = saved if least is None else min(least, saved)
+        return least or 0
+
+    def is_suspect(self, word: bytes) -> bool:
+        saved = self.known.get(word)
+        if saved is None:
             if len(self.known) >= REMEMBERED_WORDS:
                 self.known.clear()
-            self.known[word] = found
-        return found
+            saved = self.known[word] = self.saved([word])
+        return saved >= SUSPECT_BYTES
 
-    def features(self, text: bytes) -> tuple[float, float, float]:
-        """A constant, and the number and share of marked windows on a logarithmic scale."""
+    def features(self, text: bytes) -> list[float]:
+        """A constant, the most saved on one window and on three, and the number of windows at each
+        level and their share of the text at the middle one, on logarithmic scales."""
         words = WORDS.findall(text)
-        marked = sum(map(self.is_marked, words))
-        return 1.0, float(np.log1p(marked)), float(np.log1p(100 * marked / max(1, len(words))))
+        starts = {start for at, word in enumerate(words) if self.is_suspect(word)
+                  for start in range(max(0, at - WINDOW_WORDS + 1), at + 1)}
+        saved = sorted((self.saved(words[at:at + WINDOW_WORDS]) for at in starts), reverse=True)
+        counts = [sum(bytes_saved >= level for bytes_saved in saved) for level in LEVELS]
+        return [1.0, float(max(saved, default=0)), sum(saved[:3]) / 3, *np.log1p(counts).tolist(),
+                float(np.log1p(100 * counts[1] / max(1, len(words))))]
 
 
 def probabilities(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -122,9 +141,9 @@ def train_model(sample: list[tuple[bytes, int]]) -> Model:
         dictionaries.append((train_dictionary((text for text, label in part if not label), volume),
                              train_dictionary(toxic, volume)))
     if not sample:
-        return Model(dictionaries, [-2.0, 1.0, 0.0])
-    marker = WindowMarker(dictionaries)
-    features = np.array([marker.features(text) for text, _ in sample])
+        return Model(dictionaries, UNFITTED_WEIGHTS)
+    meter = WindowMeter(dictionaries)
+    features = np.array([meter.features(text) for text, _ in sample])
     return Model(dictionaries, fit_weights(features, np.array([label for _, label in sample])).tolist())
 
 
@@ -141,12 +160,13 @@ def draw_sample(docs: DataFrame, labels: DataFrame, usable: Column, limit: int =
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row of ``docs``, from its whole ``text``
-    alone.  NULL counts as empty, which has the score of a text without marked windows."""
+    alone.  NULL counts as empty, which has the score of a text on which nothing is saved.  Equal
+    texts have equal scores."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marker, weights = WindowMarker(model.dictionaries), np.array(model.weights)
+        meter, weights = WindowMeter(model.dictionaries), np.array(model.weights)
         for batch in batches:
-            features = [marker.features(text.as_py() or b"") for text in batch.column("text").cast(pa.binary())]
-            scores = probabilities(np.array(features).reshape(-1, 3), weights)
+            features = [meter.features(text.as_py() or b"") for text in batch.column("text").cast(pa.binary())]
+            scores = probabilities(np.array(features).reshape(-1, len(weights)), weights)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
