@@ -61,3 +61,19 @@ def test_fraud_within_thirty_days_to_the_second(spark):
             want[merchant] = n + 1, hits + hit, cards | ({card} if hit else set())
     found = {r.merchant: (r.purchases, r.followed, r.cards) for r in current.fraud_origin_merchants(df).collect()}
     assert found == {m: (n, hits, len(cards)) for m, (n, hits, cards) in want.items()}
+
+
+def test_rows_are_shuffled_once(spark, sf0001):
+    plan = current.current_transactions(read_bronze(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_history_and_first_ingested_rows_are_merged_at_once(spark, sf0001):
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"), history=table_path(sf0001, CARD_TXNS))
+    landed = tempfile.mkdtemp(prefix="landed-")
+    spark.createDataFrame([delivery(1, 0, "a", is_fraud=0)], BRONZE_SCHEMA).write.mode("append").parquet(landed)
+    (spark.readStream.schema(BRONZE_SCHEMA).parquet(landed).writeStream.format("parquet").trigger(availableNow=True)
+          .option("checkpointLocation", lake.bronze_checkpoint).start(lake.bronze_dir).awaitTermination())
+    found = refresh_current_transactions(spark, lake)
+    assert found.count() == current.current_transactions(read_bronze(spark, sf0001)).count() + 1
+    assert len(committed_versions(spark, lake.silver_table(CURRENT_TABLE))) == 1

@@ -9,7 +9,7 @@ is delivered again never undoes a correction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions import fraud_flag, is_header_row, rate_percent
@@ -20,6 +20,8 @@ ROW_INDEX = "Unnamed"
 VERSION_COLUMNS = [c for c in TRANSACTION_COLUMNS if c != ROW_INDEX]
 # Deliveries in their order: file paths begin with their date.
 DELIVERY_ORDER = [SOURCE_FILE, ROW_INDEX, *VERSION_COLUMNS]
+# Marks the version of a transaction that counts.
+CURRENT = "current"
 
 # How long after a genuine purchase a fraud on the same card may be its consequence.
 FRAUD_WITHIN_SECONDS = 30 * 24 * 3600
@@ -28,25 +30,27 @@ CARD_SALTS = 8
 
 
 def transaction_versions(bronze: DataFrame) -> DataFrame:
-    """The first delivery of every version of every transaction, as bronze rows.
+    """The first delivery of every version of every transaction, as bronze rows, and whether it is
+    the ``current`` one: the version that was first delivered last.
 
     Header lines and rows without an id are left out.  Versions of several such tables merge by
     applying this to their union, in any order and any number of times.
+
+    The rows are wide, so they are shuffled once: by their id, which serves to tell versions apart
+    as well as to find the last of them.
     """
     earliest = F.min(F.struct(SOURCE_FILE, ROW_INDEX)).alias("earliest")
+    last_first = Window.partitionBy("trans_num").orderBy(*[F.desc(c) for c in DELIVERY_ORDER])
     return (bronze.where(F.col("trans_num").isNotNull() & ~is_header_row())
+                  .repartition("trans_num")
                   .groupBy(*VERSION_COLUMNS).agg(earliest)
-                  .select(*VERSION_COLUMNS, "earliest.*").select(*BRONZE_COLUMNS))
+                  .select(*VERSION_COLUMNS, "earliest.*")
+                  .select(*BRONZE_COLUMNS, (F.row_number().over(last_first) == 1).alias(CURRENT)))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """The version of each transaction that was first delivered last.
-
-    Each task keeps one row per id before the shuffle, so an id with very many versions is no
-    heavier than another.
-    """
-    latest = F.max(F.struct(*DELIVERY_ORDER)).alias("latest")
-    return versions.groupBy("trans_num").agg(latest).select(*[F.col("latest")[c].alias(c) for c in BRONZE_COLUMNS])
+    """The current version of each transaction, as bronze rows."""
+    return versions.where(CURRENT).select(*BRONZE_COLUMNS)
 
 
 def current_transactions(bronze: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keeps the table of current transactions up to date as bronze grows.
 
 Two tables are stored: the first delivery of every version, which is what later deliveries have
-to be held against, and the current rows.  Rows stored before ingest began are read once; after
-that, a stream over bronze brings only what has been ingested since.
+to be held against, and the current rows.  Rows stored before ingest began are read once, together
+with the first ingested ones; after that, a stream over bronze brings only what has been ingested since.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ def merge_transactions(spark: SparkSession, lake: Lake, new_rows: DataFrame) ->
     Merging the same rows again gives the same tables, so a repeated micro-batch does no harm.
     The versions are published first; if the run stops there, the next merge catches up.
     """
-    versions = transaction_versions(new_rows)
     if committed_versions(spark, lake.silver_table(VERSIONS_TABLE)):
-        versions = transaction_versions(versions.union(read_current(spark, lake.silver_table(VERSIONS_TABLE), lake.fmt)))
-    stored = publish(spark, versions, lake.silver_table(VERSIONS_TABLE), lake.fmt)
+        stored = read_current(spark, lake.silver_table(VERSIONS_TABLE), lake.fmt)
+        new_rows = new_rows.union(stored.select(*BRONZE_COLUMNS))
+    stored = publish(spark, transaction_versions(new_rows), lake.silver_table(VERSIONS_TABLE), lake.fmt)
     publish(spark, latest_versions(spark.read.format(lake.fmt).load(stored)), lake.silver_table(CURRENT_TABLE), lake.fmt)
 
 
@@ -37,13 +37,23 @@ def refresh_current_transactions(spark: SparkSession, lake: Lake) -> DataFrame:
     With nothing new in bronze no table is written.
     """
     ensure_utc(spark)
-    if not committed_versions(spark, lake.silver_table(CURRENT_TABLE)):
-        earlier = (spark.read.format(lake.fmt).load(lake.bronze_history_dir) if path_exists(spark, lake.bronze_history_dir)
-                   else spark.createDataFrame([], BRONZE_SCHEMA))
-        merge_transactions(spark, lake, earlier.select(*BRONZE_COLUMNS))
+
+    def started() -> bool:
+        return bool(committed_versions(spark, lake.silver_table(CURRENT_TABLE)))
+
+    def earlier(spark: SparkSession) -> DataFrame:
+        rows = (spark.read.format(lake.fmt).load(lake.bronze_history_dir) if path_exists(spark, lake.bronze_history_dir)
+                else spark.createDataFrame([], BRONZE_SCHEMA))
+        return rows.select(*BRONZE_COLUMNS)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        rows = batch.select(*BRONZE_COLUMNS)
+        merge_transactions(batch.sparkSession, lake, rows if started() else rows.union(earlier(batch.sparkSession)))
+
     if has_sink_log(spark, lake.bronze_dir):
         bronze = spark.readStream.schema(BRONZE_SCHEMA).format(lake.fmt).load(lake.bronze_dir)
         (bronze.writeStream.option("checkpointLocation", lake.checkpoint(CURRENT_TABLE)).trigger(availableNow=True)
-               .foreachBatch(lambda batch, _: merge_transactions(batch.sparkSession, lake, batch.select(*BRONZE_COLUMNS)))
-               .start().awaitTermination())
+               .foreachBatch(merge).start().awaitTermination())
+    if not started():
+        merge_transactions(spark, lake, earlier(spark))
     return read_current(spark, lake.silver_table(CURRENT_TABLE), lake.fmt)
