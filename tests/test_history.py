@@ -52,3 +52,8 @@ def test_later_rows_and_labels_change_nothing(spark):
     everything = found(spark, rows)
     assert found(spark, known) == {r[0]: everything[r[0]] for r in known if r[1]}
     assert found(spark, []) == {}
+
+
+def test_few_shuffles(spark):
+    plan = history.card_history_features(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 5

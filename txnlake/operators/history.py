@@ -3,10 +3,10 @@
 Only earlier transactions count, and labels are never read, so a model trained on these
 features sees what it will see when it scores.
 
-No card's history is brought together in one task.  Transactions are summed per second, so one
-card has at most 86,400 rows a day, and time windows are put together from parts: the day so far,
-the whole days between, and the rest of the day on which the window begins.  For the last part,
-that day's seconds are moved ahead by the window's length, onto the day they are needed on.
+No card's whole history is brought together in one task, only what concerns one of its days.  Time
+windows are put together from parts: the day so far, the whole days between, and the rest of the day
+on which the window begins.  For the last part, that day's transactions are also counted ahead by the
+window's length, onto the day they are needed on.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.operators.current import CARD_SALTS, CURRENT_TRANSACTIONS_SQL
+from txnlake.operators.current import CURRENT_TRANSACTIONS_SQL
 
 DAY_SECONDS = 24 * 3600
 # Windows of activity by the ending of their columns' names, in days.
@@ -28,68 +28,58 @@ def _day(time: Column) -> Column:
     return time - F.pmod(time, F.lit(DAY_SECONDS))
 
 
-def earlier_activity(rows: DataFrame, windows: Mapping[str, int] = WINDOWS) -> DataFrame:
-    """For every card and second with a transaction: seconds since the card's last earlier one, and
-    number and amount of its earlier ones within each window.
+def days_between(rows: DataFrame, windows: Mapping[str, int]) -> DataFrame:
+    """For every card and day with a transaction: the card's last time before that day, and number
+    and amount on the whole days between it and the day on which each window begins."""
+    days = (rows.groupBy("cc_num", _day(F.col("unix_time")).alias("day"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amount"), F.max("unix_time").alias("last")))
+    by_card = Window.partitionBy("cc_num").orderBy("day")
+    between = [F.sum(c).over(by_card.rangeBetween((1 - length) * DAY_SECONDS, -1)).alias(f"{c}_between_{name}")
+               for name, length in windows.items() for c in ("n", "amount") if length > 1]
+    return days.select("cc_num", "day", F.lag("last").over(by_card).alias("last_before"), *between)
 
-    ``rows`` has ``cc_num``, ``unix_time`` and ``amt``, the first two never NULL.
-    """
-    seconds = (rows.groupBy("cc_num", "unix_time")
-                   .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amt"), F.lit(0.0)).alias("amount")))
-    ahead = F.explode(F.array(*[F.lit(d) for d in (0, *windows.values())])).alias("ahead")
-    sums = [F.sum(F.when(F.col("ahead") == d, F.col(c))).alias(f"{c}_{d}") for d in (0, *windows.values()) for c in ("n", "amount")]
-    moved = (seconds.select("*", ahead)
-                    .groupBy("cc_num", (F.col("unix_time") + F.col("ahead") * DAY_SECONDS).alias("unix_time")).agg(*sums)
-                    .withColumn("day", _day(F.col("unix_time"))))
 
+def card_history_features(current: DataFrame, windows: Mapping[str, int] = WINDOWS) -> DataFrame:
+    """Each current transaction with its card's earlier activity: seconds since the last one, number
+    and amount within each window, and whether the card had been used at the merchant before (NULL
+    without a merchant).
+
+    Rows without a card or time are left out.  Transactions of one second do not count for each
+    other.
+    """
+    rows = (current.where(F.col("cc_num").isNotNull() & F.col("unix_time").isNotNull())
+                   .select("trans_num", "cc_num", "merchant", "unix_time", "is_fraud", "amt"))
+    own = F.col("ahead") == 0
+    counted = (rows.select("*", F.explode(F.array(*[F.lit(d) for d in (0, *windows.values())])).alias("ahead"))
+                   .select("cc_num", (F.col("unix_time") + F.col("ahead") * DAY_SECONDS).alias("unix_time"), "ahead", "amt",
+                           *[F.when(own, F.col(c)).alias(c) for c in ("trans_num", "merchant", "is_fraud")]))
+    # A merchant's first use is marked on its day; on any other day the merchant is known.
+    first_uses = (rows.where(F.col("merchant").isNotNull()).groupBy("cc_num", "merchant").agg(F.min("unix_time").alias("unix_time"))
+                      .withColumn("first_use", F.col("unix_time")))
     by_day = Window.partitionBy("cc_num", "day")
-    so_far = by_day.orderBy("unix_time").rowsBetween(Window.unboundedPreceding, -1)
-    from_here = by_day.orderBy(F.desc("unix_time")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = {"last_today": F.max(F.when(F.col("n_0") > 0, F.col("unix_time"))).over(so_far)}
-    for column in ("n", "amount"):
-        parts[f"{column}_today"] = F.sum(f"{column}_0").over(so_far)
-        parts |= {f"{column}_{name}": F.sum(f"{column}_{days}").over(from_here) for name, days in windows.items()}
-    today = moved.select("cc_num", "day", "unix_time", "n_0", *[c.alias(name) for name, c in parts.items()]).where("n_0 > 0")
-
-    days = (seconds.groupBy("cc_num", _day(F.col("unix_time")).alias("day"))
-                   .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.max("unix_time").alias("last")))
-    by_card = Window.partitionBy("cc_num").orderBy("day")
-    between = {f"{c}_between_{name}": F.sum(c).over(by_card.rangeBetween((1 - length) * DAY_SECONDS, -1))
-               for name, length in windows.items() if length > 1 for c in ("n", "amount")}
-    days = days.select("cc_num", "day", F.lag("last").over(by_card).alias("last_before"),
-                       *[c.alias(name) for name, c in between.items()])
+    earlier = by_day.orderBy("unix_time").rangeBetween(Window.unboundedPreceding, -1)
+    from_here = by_day.orderBy(F.desc("unix_time")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = {"last_today": F.max(F.when(own, F.col("unix_time"))).over(earlier)}
+    for column, value in (("n", F.lit(1)), ("amount", F.col("amt"))):
+        parts[f"{column}_today"] = F.sum(F.when(own, value)).over(earlier)
+        parts |= {f"{column}_{name}": F.sum(F.when(F.col("ahead") == days, value)).over(from_here) for name, days in windows.items()}
+    first_use = F.max("first_use").over(Window.partitionBy("cc_num", "day", "merchant"))
+    today = (counted.unionByName(first_uses, allowMissingColumns=True)
+                    .withColumn("day", _day(F.col("unix_time"))).repartition("cc_num", "day")
+                    .withColumns(parts).where(own | F.col("first_use").isNotNull())
+                    .withColumn("first_use", first_use).where(own))
+    before = days_between(rows, windows)
 
     def total(column: str, name: str) -> Column:
-        found = [f"{column}_today", f"{column}_{name}", *[c for c in between if c == f"{column}_between_{name}"]]
+        found = [f"{column}_today", f"{column}_{name}", *[c for c in before.columns if c == f"{column}_between_{name}"]]
         return sum((F.coalesce(F.col(c), F.lit(0)) for c in found), F.lit(0))
 
-    return today.join(days, ["cc_num", "day"]).select(
-        "cc_num", "unix_time",
+    return today.join(before, ["cc_num", "day"]).select(
+        "trans_num", "cc_num", "unix_time", "is_fraud",
         (F.col("unix_time") - F.coalesce("last_today", "last_before")).alias("seconds_since_previous"),
         *[c for name in windows for c in (total("n", name).cast("bigint").alias(f"transactions_{name}"),
-                                          F.round(total("amount", name).cast("double"), 2).alias(f"amount_{name}"))])
-
-
-def card_history_features(current: DataFrame, windows: Mapping[str, int] = WINDOWS) -> DataFrame:
-    """Each current transaction with its card's earlier activity, and whether the card had been
-    used at the merchant before (NULL without a merchant).
-
-    Rows without a card or time are left out.  Transactions of one second do not count for each
-    other.
-    """
-    rows = current.where(F.col("cc_num").isNotNull() & F.col("unix_time").isNotNull())
-    # One card may hold much of the table at one merchant: its rows are dealt over several tasks.
-    first_use = (rows.where(F.col("merchant").isNotNull())
-                     .groupBy("cc_num", "merchant").agg(F.min("unix_time").alias("first_use"))
-                     .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(CARD_SALTS - 1)))))
-    activity = earlier_activity(rows, windows)
-    return (rows.select("trans_num", "cc_num", "merchant", "unix_time", "is_fraud",
-                        F.pmod(F.xxhash64("unix_time"), F.lit(CARD_SALTS)).cast("int").alias("salt"))
-                .join(first_use, ["cc_num", "merchant", "salt"], "left")
-                .join(activity, ["cc_num", "unix_time"])
-                .select("trans_num", "cc_num", "unix_time", "is_fraud",
-                        *[c for c in activity.columns if c not in ("cc_num", "unix_time")],
-                        (F.col("first_use") < F.col("unix_time")).alias("known_merchant")))
+                                          F.round(total("amount", name).cast("double"), 2).alias(f"amount_{name}"))],
+        F.when(F.col("merchant").isNotNull(), F.coalesce(F.col("first_use") < F.col("unix_time"), F.lit(True))).alias("known_merchant"))
 
 
 # --- SQL statement of the same result over ``card_txns``, for DuckDB -----------------------
