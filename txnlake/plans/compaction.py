@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from txnlake.sources.lake import Lake, current_version, folder_bytes, publish, read_current
 
 TARGET_BYTES = 512 << 20
+# A task writes about this much, in several files where these are to be smaller.
+TASK_BYTES = 64 << 20
+# Spark numbers the files of a task with three digits; beyond them, names are out of order.
+FILES_PER_TASK = 500
 
 
 def compact_silver(spark: SparkSession, lake: Lake, target_bytes: int = TARGET_BYTES) -> str:
@@ -19,9 +23,13 @@ def compact_silver(spark: SparkSession, lake: Lake, target_bytes: int = TARGET_B
     old version meanwhile would be missing here.  Rows of one time may fill several files.
     """
     silver = read_current(spark, lake.silver_dir, lake.fmt)
-    files = -(-folder_bytes(spark, current_version(spark, lake.silver_dir)) // target_bytes) or 1
+    stored = folder_bytes(spark, current_version(spark, lake.silver_dir))
+    files = -(-stored // target_bytes) or 1
+    # Many small partitions would make shuffled rows compress badly.
+    tasks = min(files, max(stored // TASK_BYTES, files // FILES_PER_TASK, spark.sparkContext.defaultParallelism))
     order = ["data_transacao", F.xxhash64(*silver.columns)]
-    return publish(spark, silver.repartitionByRange(files, *order).sortWithinPartitions(*order), lake.silver_dir, lake.fmt)
+    rows = silver.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return publish(spark, rows, lake.silver_dir, lake.fmt, rows_per_file=-(-silver.count() // files) if tasks < files else 0)
 
 
 def with_file_number(table: DataFrame) -> DataFrame:
@@ -29,4 +37,4 @@ def with_file_number(table: DataFrame) -> DataFrame:
     rows = table.select("*", F.col("_metadata.file_name").alias("_file"))
     # One row per file.
     number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_file"))
-    return rows.join(rows.select("_file").distinct().withColumn("file_no", number), "_file").drop("_file")
+    return rows.join(F.broadcast(rows.select("_file").distinct().withColumn("file_no", number)), "_file").drop("_file")

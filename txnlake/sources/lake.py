@@ -163,11 +163,12 @@ _written: set[str] = set()
 
 
 def publish(spark: SparkSession, df: DataFrame, table_dir: str, fmt: str = "parquet",
-            name: str | None = None, partition_by: list[str] | None = None, at: datetime.datetime | None = None) -> str:
+            name: str | None = None, partition_by: list[str] | None = None, at: datetime.datetime | None = None,
+            rows_per_file: int = 0) -> str:
     """Replace a table whole: write a new version, dated ``at``, then point readers (and
-    ``name``) at it."""
+    ``name``) at it.  ``rows_per_file`` limits the files' rows, unless it is 0."""
     target = f"{table_dir.rstrip('/')}/{new_version_name(at)}"
-    writer = df.write.format(fmt).mode("errorifexists")
+    writer = df.write.format(fmt).mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
