@@ -319,3 +319,13 @@ def test_toxicity_of_odd_rows(spark, docs, empty):
 def test_mix_does_not_depend_on_partitions(docs):
     first = {tuple(r) for r in mixing.mix_in_order(docs).collect()}
     assert {tuple(r) for r in mixing.mix_in_order(docs.repartition(2)).collect()} == first
+
+
+def test_joins_of_near_duplicates_gather_no_table_on_the_driver(spark):
+    """Small tables, which Spark would broadcast if left to choose."""
+    sets = spark.createDataFrame([(i, [i // 2, 1, 2, 3]) for i in range(8)], "doc_id long, minhash array<long>")
+    joined = minhash.spread_join(sets, sets.select("doc_id").distinct(), ["doc_id"], F.col("doc_id"))
+    found = minhash.near_duplicates(spark.createDataFrame([(i, f"some words and then {i // 2}") for i in range(8)], "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == [i // 2 * 2 for i in range(8)]
+    for table in (joined, found):
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()

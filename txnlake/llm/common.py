@@ -29,6 +29,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def sorted_side(table: DataFrame) -> DataFrame:
+    """``table`` as one side of a join that must not gather it on the driver.
+
+    A table below Spark's limit for broadcasts takes several times its size there and stays for a
+    while, so many such joins in a row fill the driver however small each one is.
+    """
+    return table.hint("merge")
+
+
 def spread_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], by: Column,
                 how: str = "inner", salts: int = SALTS) -> DataFrame:
     """Join ``rows`` with ``facts`` (one row per key) where one key may hold a large part
@@ -36,7 +45,7 @@ def spread_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], by: Column
     and each fact goes to all of them.  ``facts`` should hold few keys beside ``rows``."""
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)).cast("int"))
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+    return dealt.join(sorted_side(copies), [*on, "_salt"], how).drop("_salt")
 
 
 def running_total(rows: DataFrame, value: str, keys: Sequence[str], slot: str,

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import WORD, chunks, documents, spread_join
+from txnlake.llm.common import WORD, chunks, documents, sorted_side, spread_join
 from txnlake.llm.components import connected_components
 from txnlake.session import reliable_checkpoint
 
@@ -104,7 +104,7 @@ def shingle_sets(docs: DataFrame, length: int, ids: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text", filter_place().alias("place")).mapInArrow(work, f"doc_id {kind}, shingles array<long>")
-    return found.dropDuplicates(["doc_id"]).join(ids, "doc_id", "left_semi")
+    return found.dropDuplicates(["doc_id"]).join(sorted_side(ids), "doc_id", "left_semi")
 
 
 def signatures(docs: DataFrame, length: int, hashes: int) -> DataFrame:
@@ -183,7 +183,7 @@ def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     own = sets.select("doc_id", "shingles")
     of_centre = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("centre_shingles"))
     compared = reliable_checkpoint(
-        pairs.join(own, "doc_id").join(of_centre, "centre")
+        pairs.join(sorted_side(own), "doc_id").join(sorted_side(of_centre), "centre")
              .withColumn("common", F.size(F.array_intersect("shingles", "centre_shingles")))
              .select("doc_id", "centre", "common", F.size("shingles").alias("size"),
                      linked(F.col("common"), F.size("shingles"), F.size("centre_shingles"), percent).alias("linked"),
@@ -193,7 +193,7 @@ def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     smallest = (compared.groupBy("centre").agg(F.min("size").alias("smallest"), F.bool_and("linked").alias("all_linked"))
                         .where(~F.col("all_linked")).drop("all_linked"))
     partner = F.greatest(percent / 100 * F.col("size"), F.col("smallest"))
-    members = (compared.join(smallest, "centre").join(component, "doc_id", "left")
+    members = (compared.join(sorted_side(smallest), "centre").join(sorted_side(component), "doc_id", "left")
                        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
                        .withColumn("needed", F.ceil(t * (F.col("size") + partner) - F.col("common") - 1e-6)))
     # Only differences that a failed member shares with another one are worth a comparison.
@@ -205,7 +205,7 @@ def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     member = Window.partitionBy("centre", "doc_id")
     rare = reliable_checkpoint(
         members.select("centre", "doc_id", "component_id", "size", "linked", "needed", F.explode("added").alias("shingle"))
-               .join(differences, ["centre", "shingle"])
+               .join(sorted_side(differences), ["centre", "shingle"])
                .withColumn("place", F.row_number().over(member.orderBy("n", "shingle")))
                .withColumn("last", F.count(F.lit(1)).over(member) - F.greatest("needed", F.lit(1)) + 1)
                .where(F.col("place") <= F.col("last")).select("centre", "shingle", "doc_id", "component_id", "size", "linked"), "rare")
@@ -217,13 +217,13 @@ def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
         right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
         common = F.size(F.array_intersect("left", "right"))
         return (candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                          .join(left, "a").join(right, "b")
+                          .join(sorted_side(left), "a").join(sorted_side(right), "b")
                           .where(linked(common, F.size("left"), F.size("right"), percent)).select("a", "b"))
 
     def with_first(rows: DataFrame, on: list[str]) -> DataFrame:
         """Members with the first of their group, where they are not connected."""
         first = rows.groupBy(*on).agg(F.min(F.struct("doc_id", "component_id")).alias("first"))
-        return (rows.join(first, on).where(F.col("component_id") != F.col("first.component_id"))
+        return (rows.join(sorted_side(first), on).where(F.col("component_id") != F.col("first.component_id"))
                     .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")))
 
     to_firsts = reliable_checkpoint(confirmed(with_first(rare, ["centre", "shingle"]).union(with_first(inside, ["centre"]))), "firsts")
@@ -232,11 +232,11 @@ def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
     def pairs_of(rows: DataFrame, on: list[str]) -> DataFrame:
         """Unconnected pairs of a failed member and another of fitting size, each pair of two failed ones once."""
-        rows = (rows.join(merged, "doc_id", "left").withColumn("component_id", F.coalesce("merged_id", "component_id"))
+        rows = (rows.join(sorted_side(merged), "doc_id", "left").withColumn("component_id", F.coalesce("merged_id", "component_id"))
                     .drop("merged_id"))
         failed = rows.where(~F.col("linked")).drop("linked").withColumnsRenamed(
             {"doc_id": "a", "component_id": "a_component", "size": "a_size", "common": "a_common"})
-        return (failed.join(rows.withColumnRenamed("doc_id", "b"), on)
+        return (failed.join(sorted_side(rows.withColumnRenamed("doc_id", "b")), on)
                       .where((F.col("a_component") != F.col("component_id")) & (F.col("linked") | (F.col("a") < F.col("b"))))
                       .where((100 * F.col("size") >= percent * F.col("a_size")) & (100 * F.col("a_size") >= percent * F.col("size"))))
 
@@ -260,13 +260,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     found = reliable_checkpoint(signatures(docs, shingle_words, 2 * GROUPS * GROUP_HASHES), "signatures")
     filled = found.where(F.col("n_shingles") > 0)
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
-    first = (filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    first = (filled.join(sorted_side(classes.select(F.col("class_id").alias("doc_id"))), "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]).select("doc_id", "minhash"))
     pairs = reliable_checkpoint(bucket_centres(first), "pairs")
     asked = pairs.select("doc_id").union(pairs.select("centre")).distinct()
     sets = reliable_checkpoint(shingle_sets(docs, shingle_words, asked), "sets")
     components = connected_components(connecting_links(pairs, sets, min_similarity))
-    copies = (classes.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
+    copies = (classes.join(sorted_side(components.withColumnRenamed("id", "class_id")), "class_id", "left")
                      .where((F.col("n") > 1) | F.col("component_id").isNotNull())
                      .select("digest", F.coalesce("component_id", "class_id").alias("component_id")))
     return (spread_join(found.select("doc_id", "n_shingles", "digest"), copies, ["digest"], F.col("doc_id"), "left", salts=8)
