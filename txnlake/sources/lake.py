@@ -169,6 +169,8 @@ def publish(spark: SparkSession, df: DataFrame, table_dir: str, fmt: str = "parq
     ``name``) at it.  ``rows_per_file`` limits the files' rows, unless it is 0."""
     target = f"{table_dir.rstrip('/')}/{new_version_name(at)}"
     writer = df.write.format(fmt).mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")  # replaced versions stay for days
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
