@@ -122,6 +122,33 @@ def test_long_passages_only(spark):
     assert found == {1: long_text.encode(), 2: b"xy" + long_text[100:500].encode(), 3: b""}
 
 
+def test_only_split_anchors_are_merged_by_their_windows(spark):
+    """Made-up contexts: those of a whole anchor need nothing from other shards."""
+    rows = [(i, anchor, part, 0, bytearray(b"%010d%c" % (anchor, 65 + i))) for anchor, part in ((1, None), (2, 0), (2, 1), (3, None)) for i in range(3)]
+    contexts = spark.createDataFrame(rows, "doc_id long, anchor long, part long, start long, bytes binary").coalesce(1)
+    found = repeats.repeats_in_shards(contexts, 10).collect()
+    merged = Counter(r.anchor for r in found if r.anchor is not None)
+    assert merged == {2: 6}
+    assert sum(len(r.windows) for r in found if r.anchor is not None) == 8
+
+
+def test_an_anchor_of_many_parts_keeps_its_earliest_windows(spark, monkeypatch):
+    """Made-up texts with one passage between ends of their own; each end comes twice."""
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2_000)
+    rnd = random.Random(9)
+    letters = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
+    passage, ends = letters(110), [letters(60) for _ in range(60)]
+    texts = [rnd.choice(ends) + passage + rnd.choice(ends) for _ in range(150)]
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        windows = [text[at:at + 100] for at in range(len(text) - 99)]
+        gone = {place for at, window in enumerate(windows) if window in seen for place in range(at, at + 100)}
+        seen.update(windows)
+        expected[doc_id] = "".join(c for place, c in enumerate(text) if place not in gone).encode()
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.remaining) for r in found} == expected
+
+
 def test_repeated_windows_of_two_letter_texts():
     rnd = random.Random(1)
     for _ in range(60):

@@ -8,11 +8,12 @@ A byte goes if a string of ``length`` bytes that covers it also starts earlier i
    occur again can hold repeats; that leaves a small part of the text.
 2. Contexts that occur again as a whole are repeats, all but the first.
 3. Different contexts of one anchor may still share windows, as at the ends of a repeated
-   passage.  They are sorted by anchor into shards of bounded size.  Each shard gets a suffix
-   array, by refining the order of its still equal suffixes with twice the length each time,
-   and the common prefixes of neighbours, which show the equal windows.
-4. An anchor's contexts may fill more than one shard.  The windows of a shard's first and
-   last anchor that are new there are merged over the shards.
+   passage.  They are sorted by anchor into shards of bounded size, each with all contexts of
+   its anchors.  Each shard gets a suffix array, by refining the order of its still equal
+   suffixes with twice the length each time, and the common prefixes of neighbours, which show
+   the equal windows.
+4. An anchor whose contexts are too many for one shard is split into parts.  Only its windows
+   that are new in their part are merged over the parts.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from txnlake.session import reliable_checkpoint
 
 MIN_LENGTH = 100
 GRAM = 32
-# Bytes hashed at a time, and bytes of contexts in a shard.
+# Bytes hashed at a time, and bytes of contexts in a shard or a part of an anchor.
 SEGMENT_BYTES = 1 << 18
 SHARD_BYTES = 1 << 19
 FACTOR = 0x9E3779B97F4A7C15
@@ -208,13 +209,14 @@ def repeated_windows(contexts: list[bytes], length: int) -> tuple[np.ndarray, np
 
 
 def repeats_in_shards(contexts: DataFrame, length: int) -> DataFrame:
-    """Repeats among sorted ``contexts`` (``anchor``, ``doc_id``, ``start``, ``bytes``).
+    """Repeats among sorted ``contexts`` (``anchor``, ``part``, ``doc_id``, ``start``, ``bytes``).
 
-    Returns ``doc_id``, ``start``, ``end`` of repeated stretches.  Contexts of a shard's first
-    and last anchor also get a row with ``anchor`` and ``windows``: the places and hashes of
-    their windows that are new in the shard but may repeat one of another shard.
+    ``part`` is NULL unless the anchor is split; all rows of an anchor and part stand together.
+    Returns ``doc_id``, ``start``, ``end`` of repeated stretches.  Contexts of split anchors also
+    get a row with ``anchor`` and ``windows``: the places and hashes of their windows that are
+    new in the part but may repeat one of another part.
     """
-    def shard(ids: list, anchors: list, starts: list, contexts: list[bytes]) -> pa.RecordBatch:
+    def shard(ids: list, anchors: list, parts: list, starts: list, contexts: list[bytes]) -> pa.RecordBatch:
         places, repeated = repeated_windows(contexts, length)
         begins = np.cumsum([0] + [len(c) + 1 for c in contexts])[:-1]
         which = np.searchsorted(begins, places, "right") - 1
@@ -224,30 +226,30 @@ def repeats_in_shards(contexts: DataFrame, length: int) -> DataFrame:
         firsts, lasts = hits[np.append(True, ~joins)[:len(hits)]], hits[np.append(~joins, True)[:len(hits)]]
         rows = [(which[a], int(starts[which[a]] + at[a]), int(starts[which[a]] + at[b]) + length, None, None)
                 for a, b in zip(firsts, lasts, strict=True)]
-        for i in (i for i, anchor in enumerate(anchors) if anchor in (anchors[0], anchors[-1])):
+        for i in (i for i, part in enumerate(parts) if part is not None):
             own = slice(*np.searchsorted(which, (i, i + 1)))
             new = [{"at": starts[i] + int(p), "digest": xxhash.xxh3_64_intdigest(contexts[i][p:p + length]) - (1 << 63)}
                    for p in at[own][~repeated[own]]]
             rows.append((i, None, None, anchors[i], new))
-        owner, start, end, anchor, windows = zip(*rows, strict=True)
+        owner, start, end, anchor, windows = zip(*rows, strict=True) if rows else [()] * 5
         kinds = pa.list_(pa.struct([("at", pa.int64()), ("digest", pa.int64())]))
         return pa.RecordBatch.from_arrays(
             [pa.array(ids).take(pa.array(owner, pa.int64())), pa.array(start, pa.int64()), pa.array(end, pa.int64()),
              pa.array(anchor, pa.int64()), pa.array(windows, kinds)], names=["doc_id", "start", "end", "anchor", "windows"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list] = [[], [], [], []]
+        held: list[tuple] = []
         size = 0
         for batch in batches:
-            for row in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "anchor", "start", "bytes")], strict=True):
-                for column, value in zip(held, row, strict=True):
-                    column.append(value)
-                size += len(row[3])
-                if size >= SHARD_BYTES:
-                    yield shard(*held)
-                    held, size = [[], [], [], []], 0
-        if size:
-            yield shard(*held)
+            for row in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "anchor", "part", "start", "bytes")], strict=True):
+                # Parts of one anchor share windows, which only the merge over parts can settle.
+                if held and row[1:3] != held[-1][1:3] and (size >= SHARD_BYTES or row[1] == held[-1][1]):
+                    yield shard(*zip(*held, strict=True))
+                    held, size = [], 0
+                held.append(row)
+                size += len(row[-1])
+        if held:
+            yield shard(*zip(*held, strict=True))
 
     kind = contexts.schema["doc_id"].dataType.simpleString()
     return contexts.mapInArrow(work, f"doc_id {kind}, start long, end long, anchor long, "
@@ -255,11 +257,11 @@ def repeats_in_shards(contexts: DataFrame, length: int) -> DataFrame:
 
 
 def cut_contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """The bytes of contexts at ``places`` (``doc_id``, ``anchor``, ``start``, ``windows``)."""
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))
+    """The bytes of contexts at ``places`` (``doc_id``, ``anchor``, ``part``, ``start``, ``windows``)."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "part", "start", "windows")).alias("places"))
     found = docs.select("doc_id", F.col("text").cast("binary").alias("data")).join(wanted, "doc_id")
     return (found.select("doc_id", "data", F.explode("places").alias("place"))
-                 .select("doc_id", "place.anchor", "place.start",
+                 .select("doc_id", "place.anchor", "place.part", "place.start",
                          F.expr(f"substring(data, CAST(place.start + 1 AS INT), place.windows + {length - 1})").alias("bytes")))
 
 
@@ -275,13 +277,14 @@ def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH) -> DataFrame:
     copies = (candidates.join(firsts.where(F.col("n") > 1), ["anchor", "context"])
                         .where(F.struct("doc_id", "start", "windows") != F.col("first"))
                         .select("doc_id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end")))
-    varied = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
-    places = firsts.join(varied, "anchor").select("anchor", "first.*")
-    order = ["anchor", "doc_id", "start"]
+    varied = (firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("first.windows") + length).alias("size"))
+                    .where(F.col("n") > 1).select("anchor", F.ceil(F.col("size") / SHARD_BYTES).alias("parts")))
+    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("first.doc_id", "first.start"), "parts"))
+    places = firsts.join(varied, "anchor").select("anchor", part.alias("part"), "first.*")
     contexts = reliable_checkpoint(cut_contexts(docs, places, length), "varied")
     found = reliable_checkpoint(repeats_in_shards(
-        contexts.repartitionByRange(*order).sortWithinPartitions(*order), length), "repeats")
-    # Contexts of one anchor stand in few partitions here; they are dealt out before they grow.
+        contexts.repartitionByRange("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id", "start"), length), "repeats")
+    # Contexts of one part stand in one partition here; they are dealt out before they grow.
     single = (found.where(F.col("anchor").isNotNull()).select("doc_id", "anchor", "windows").repartition("doc_id", "anchor")
                    .select("doc_id", "anchor", F.inline("windows")))
     window = ["anchor", "digest"]
