@@ -356,3 +356,9 @@ def test_joins_of_near_duplicates_gather_no_table_on_the_driver(spark):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == [i // 2 * 2 for i in range(8)]
     for table in (joined, found):
         assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_intermediate_tables_are_stored_compactly(spark):
+    stored = packing.reliable_checkpoint(spark.range(10), "numbers")
+    assert stored.count() == 10
+    assert stored.inputFiles() and all(path.endswith(".zstd.parquet") for path in stored.inputFiles())

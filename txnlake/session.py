@@ -85,5 +85,5 @@ def reliable_checkpoint(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)  # several such tables may exist at once
     return spark.read.parquet(path)
