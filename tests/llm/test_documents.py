@@ -207,6 +207,21 @@ def test_word_encoder_equals_the_tokenizer():
         assert [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)] == expected
 
 
+def test_words_with_other_punctuation_or_capitals_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    tokenizer.encode_special_tokens = True
+    encoder = word_encoder.__wrapped__(tokenizer_file(WORD_TOKENIZER))
+    encoder.ids("madeupword Madeupword, madeupword... MADEUPWORD*** madeupword! madeupword,".encode())
+    assert sorted(encoder.known) == [b"!", b"***", b",", b"...", b"madeupword"]
+    encoder.known.limit = 4  # forgets words all the time
+    for text in ("H\u0331a T\u0308, h\u0331a", "a×, b÷. é., É,. «É». é\u0301, it's It'S x''s, 'll.", "a1b2,c3 été!? ÿ,ÿ ß.\x1c, Ā, ā. 東京, a\u2019s"):
+        ids = encoder.ids(text.encode())
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)] == expected
+
+
 def test_quality_figures_and_common_lines(spark, empty):
     assert quality.text_stats([None, "", "a a\na a\nb #|", "p q r s t u v w " * 3])["n_repeat_words"] == [0, 0, 0, 24]
     assert quality.text_stats(["a a\na a\n \n \nb #|"])["n_dup_lines"] == [1]

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,15 @@ from pyspark.sql import DataFrame
 from txnlake.llm.common import chunks
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-# Words whose ids a worker remembers; then it starts afresh.
-REMEMBERED_WORDS = 200_000
+# Words whose ids a worker remembers at most.
+REMEMBERED_WORDS = 700_000
+# Kinds of bytes: ASCII letters, other visible ASCII, the first byte of the letters from U+00C0 to
+# U+00FF, and their second bytes.
+LETTER, OTHER, LATIN_FIRST, LATIN_SECOND = 1, 2, 4, 8
+KINDS = bytes(LETTER if chr(i) in string.ascii_letters else 0 if chr(i) in string.whitespace else OTHER if i < 0x80
+              else LATIN_FIRST if i == 0xC3 else LATIN_SECOND if i < 0xC0 and i not in (0x97, 0xB7) else 0 for i in range(256))
+# Begins the marks that join with some small letters, but not with their capitals.
+COMBINING = b"\xcc"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,26 +32,49 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Remembered(dict):
+    """Results of ``find`` by key.  When ``limit`` are held, the oldest quarter is forgotten: frequent
+    keys are soon back and rare ones do not pile up."""
+
+    def __init__(self, find: Callable, limit: int = REMEMBERED_WORDS):
+        self.find, self.limit = find, limit
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            for old in list(islice(self, self.limit // 4 + 1)):
+                del self[old]
+        found = self[key] = self.find(key)
+        return found
+
+
+def parts(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text, each also cut where a letter is followed by an ASCII character
+    that is none."""
+    kinds = np.frombuffer(text.translate(KINDS), np.uint8)
+    letter = kinds == LETTER
+    letter[1:] |= (kinds[1:] == LATIN_SECOND) & (kinds[:-1] == LATIN_FIRST)
+    cuts = np.flatnonzero(letter[:-1] & (kinds[1:] == OTHER)) + 1
+    if len(cuts):
+        text = np.insert(np.frombuffer(text, np.uint8), cuts, ord(" ")).tobytes()
+    if COMBINING not in text:
+        text = text.lower()  # of bytes: changes A-Z only
+    return text.split()  # of bytes: ASCII white space only
+
+
 class WordEncoder:
     """Encodes texts for tokenizers whose tokens never span white space.
 
-    The ids of a text are then those of its words in turn, so each different word is
-    encoded once and remembered as bytes, which also makes long texts cheap to join.
+    The ids of a text are then those of its words in turn, so each different word is encoded once
+    and remembered as bytes, which also makes long texts cheap to join.  Words are cut behind
+    letters, where the tokenizer splits anyway, so that punctuation makes no further words.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], code: str = "I"):
-        self.encode, self.code, self.known = encode, code, {}
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        self.known = Remembered(encode)
 
     def ids(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text, as packed integers of the array type ``code`` (I: 32 bits, H: 16)."""
-        words = text.split()  # of bytes: ASCII white space only
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, ids in zip(new, self.encode([w.decode() for w in new]), strict=True):
-                self.known[word] = array(self.code, ids).tobytes()
-        return b"".join([self.known[w] for w in words])
+        """Ids of a UTF-8 text, as packed unsigned 32-bit integers."""
+        return b"".join(map(self.known.__getitem__, parts(text)))
 
 
 @lru_cache(maxsize=2)
@@ -50,8 +82,8 @@ def word_encoder(path: str) -> WordEncoder:
     """The encoder of a tokenizers file whose tokens are lower-case and end with words, such
     as ``WORD_TOKENIZER``; special tokens in a text are ordinary text.
 
-    Most words are plain letters, perhaps with a full stop or comma behind them.  These need
-    none of the tokenizer's normalising and splitting and go straight to its model.
+    Most words are plain letters.  These need none of the tokenizer's normalising and splitting
+    and go straight to its model.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -59,29 +91,17 @@ def word_encoder(path: str) -> WordEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    tokenize = tokenizer.model.tokenize
     in_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-    letters = {i: in_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(256) if chr(i).isalpha()}
-    stops = {stop: array("I", tokenizer.encode(stop, add_special_tokens=False).ids) for stop in (".", ",")}
-    stems: dict[str, array] = {}
-
-    def encode(words: list[str]) -> list[Sequence[int]]:
-        if len(stems) > REMEMBERED_WORDS:
-            stems.clear()
-        out, others = [], []
-        for i, word in enumerate(words):
-            stop = stops.get(word[-1]) if len(word) > 1 else None
-            stem = (word[:-1] if stop else word).lower()
-            if stem.isalpha() and max(stem) <= "ÿ":
-                ids = stems.get(stem)
-                if ids is None:
-                    ids = stems[stem] = array("I", [t.id for t in tokenizer.model.tokenize(stem.translate(letters))])
-                out.append(ids + stop if stop else ids)
-            else:
-                out.append([])
-                others.append(i)
-        for i, found in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False), strict=True):
-            out[i] = found.ids
-        return out
+    letters = {i: in_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
+
+    def encode(part: bytes) -> bytes:
+        word = part.decode()
+        if word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
+            ids = [t.id for t in tokenize(word.lower() if word.isascii() else word.lower().translate(letters))]
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     return WordEncoder(encode)
 
