@@ -222,6 +222,15 @@ def test_words_with_other_punctuation_or_capitals_are_encoded_once():
         assert [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)] == expected
 
 
+def test_members_that_share_too_little_are_not_paired(spark):
+    # Made-up members of one centre: all share 5 differences, the first two share 60 more.
+    rows = [(1, i, i, 100, False, 40, 7, 5) for i in range(100)] + [(1, i, i, 100, False, 40, 8, 65) for i in range(2)]
+    members = spark.createDataFrame(
+        rows, "centre long, doc_id long, component_id long, size int, linked boolean, common int, `group` long, rest long")
+    pairs = minhash.possible_pairs(members, ["centre", "group"], 80)
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1)]
+
+
 def test_quality_figures_and_common_lines(spark, empty):
     assert quality.text_stats([None, "", "a a\na a\nb #|", "p q r s t u v w " * 3])["n_repeat_words"] == [0, 0, 0, 24]
     assert quality.text_stats(["a a\na a\n \n \nb #|"])["n_dup_lines"] == [1]

@@ -166,6 +166,22 @@ def linked(common: Column, size: Column, other: Column, percent: int) -> Column:
     return 100 * common >= percent * (size + other - common)
 
 
+def possible_pairs(rows: DataFrame, on: list[str], percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` within the groups ``on`` that no link connects yet and that may be similar.
+
+    One of them has failed at the centre; two failed ones are paired once.  They share at most
+    the smaller ``common`` inside the centre and the smaller ``rest`` outside it.
+    """
+    t = percent / (100 + percent)
+    failed = rows.where(~F.col("linked")).drop("linked").withColumnsRenamed(
+        {"doc_id": "a", "component_id": "a_component", "size": "a_size", "common": "a_common", "rest": "a_rest"})
+    shared = F.least("a_common", "common") + F.least("a_rest", "rest")
+    return (failed.join(sorted_side(rows.withColumnRenamed("doc_id", "b")), on)
+                  .where((F.col("a_component") != F.col("component_id")) & (F.col("linked") | (F.col("a") < F.col("b"))))
+                  .where((100 * F.col("size") >= percent * F.col("a_size")) & (100 * F.col("a_size") >= percent * F.col("size")))
+                  .where(t * (F.col("a_size") + F.col("size")) <= shared + 1e-6).select("a", "b"))
+
+
 def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar members of each centre's candidates.
 
@@ -196,21 +212,24 @@ def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     members = (compared.join(sorted_side(smallest), "centre").join(sorted_side(component), "doc_id", "left")
                        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
                        .withColumn("needed", F.ceil(t * (F.col("size") + partner) - F.col("common") - 1e-6)))
-    # Only differences that a failed member shares with another one are worth a comparison.
-    differences = (compared.select("centre", F.explode("added").alias("shingle"), (~F.col("linked")).cast("int").alias("failed"))
-                           .groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("failed"))
-                           .where((F.col("n") > 1) & (F.col("failed") > 0)).select("centre", "shingle", "n"))
-    # Two members that share ``needed`` differences also share one when both leave out their
-    # ``needed`` - 1 most common ones.
-    member = Window.partitionBy("centre", "doc_id")
+    # Only differences that a failed member shares with another one are worth a comparison.  Those
+    # that the same members share, such as all shingles of one edit, are one group.
+    differences = (compared.select("doc_id", "centre", F.explode("added").alias("shingle"), (~F.col("linked")).cast("int").alias("failed"))
+                           .groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("failed"),
+                                                             F.bit_xor(F.xxhash64("doc_id")).alias("group"))
+                           .where((F.col("n") > 1) & (F.col("failed") > 0)).select("centre", "shingle", "n", "group"))
+    # ``rest`` counts a member's differences in a group and in all that are more common.  Two
+    # members can share no more than that where their first common group is this one.
+    rest = Window.partitionBy("centre", "doc_id").orderBy(F.desc("n"), F.desc("group")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    about = ["centre", "doc_id", "component_id", "size", "linked", "common"]
     rare = reliable_checkpoint(
-        members.select("centre", "doc_id", "component_id", "size", "linked", "needed", F.explode("added").alias("shingle"))
+        members.select(*about, "needed", F.explode("added").alias("shingle"))
                .join(sorted_side(differences), ["centre", "shingle"])
-               .withColumn("place", F.row_number().over(member.orderBy("n", "shingle")))
-               .withColumn("last", F.count(F.lit(1)).over(member) - F.greatest("needed", F.lit(1)) + 1)
-               .where(F.col("place") <= F.col("last")).select("centre", "shingle", "doc_id", "component_id", "size", "linked"), "rare")
+               .groupBy(*about, "needed", "n", "group").agg(F.count(F.lit(1)).alias("shingles"))
+               .withColumn("rest", F.sum("shingles").over(rest))
+               .where(F.col("rest") >= F.greatest("needed", F.lit(1))).select(*about, "group", "rest"), "rare")
     # Where nothing outside the centre is needed, the shares inside it decide.
-    inside = members.where(F.col("needed") <= 0).select("centre", "doc_id", "component_id", "size", "linked", "common")
+    inside = members.where(F.col("needed") <= 0).select(*about, F.lit(0).cast("long").alias("rest"))
 
     def confirmed(candidates: DataFrame) -> DataFrame:
         left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
@@ -226,23 +245,15 @@ def connecting_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
         return (rows.join(sorted_side(first), on).where(F.col("component_id") != F.col("first.component_id"))
                     .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")))
 
-    to_firsts = reliable_checkpoint(confirmed(with_first(rare, ["centre", "shingle"]).union(with_first(inside, ["centre"]))), "firsts")
+    to_firsts = reliable_checkpoint(confirmed(with_first(rare, ["centre", "group"]).union(with_first(inside, ["centre"]))), "firsts")
     merged = connected_components(component.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(to_firsts))
     merged = merged.select(F.col("id").alias("doc_id"), F.col("component_id").alias("merged_id"))
 
-    def pairs_of(rows: DataFrame, on: list[str]) -> DataFrame:
-        """Unconnected pairs of a failed member and another of fitting size, each pair of two failed ones once."""
-        rows = (rows.join(sorted_side(merged), "doc_id", "left").withColumn("component_id", F.coalesce("merged_id", "component_id"))
-                    .drop("merged_id"))
-        failed = rows.where(~F.col("linked")).drop("linked").withColumnsRenamed(
-            {"doc_id": "a", "component_id": "a_component", "size": "a_size", "common": "a_common"})
-        return (failed.join(sorted_side(rows.withColumnRenamed("doc_id", "b")), on)
-                      .where((F.col("a_component") != F.col("component_id")) & (F.col("linked") | (F.col("a") < F.col("b"))))
-                      .where((100 * F.col("size") >= percent * F.col("a_size")) & (100 * F.col("a_size") >= percent * F.col("size"))))
-
-    enough_inside = t * (F.col("a_size") + F.col("size")) <= F.least("a_common", "common") + 1e-6
-    more = (pairs_of(rare, ["centre", "shingle"]).select("a", "b")
-            .union(pairs_of(inside, ["centre"]).where(enough_inside).select("a", "b")))
+    def open_pairs(rows: DataFrame, on: list[str]) -> DataFrame:
+        now = rows.join(sorted_side(merged), "doc_id", "left").withColumn("component_id", F.coalesce("merged_id", "component_id"))
+        return possible_pairs(now.drop("merged_id"), on, percent)
+
+    more = open_pairs(rare, ["centre", "group"]).union(open_pairs(inside, ["centre"]))
     return to_centres.union(to_firsts).union(confirmed(more))
 
 
