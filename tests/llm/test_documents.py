@@ -367,6 +367,33 @@ def test_toxicity_of_odd_rows(spark, docs, empty):
     assert unfitted.where("score BETWEEN 0 AND 1").count() == docs.count()
 
 
+def test_toxicity_finds_rare_insults_with_changing_endings(spark):
+    """Made-up texts: a toxic one has a single insult among 200 words, made up too, one of many
+    and with changing endings."""
+    rnd = random.Random(8)
+    syllables = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "er", "is")]
+    word = lambda: "".join(rnd.choice(syllables) for _ in range(rnd.randint(1, 3)))
+    insults = "zzgrum wuggle quoxbr jibbet hyzzle vobbly cwmpet xylfop jaxxon huvvel yobbeq zwickl quuzle vexhop wyrzel chuvvy".split()
+    insult = lambda: rnd.choice(insults) + word()
+    text = lambda toxic: " ".join(insult() if toxic and i == 100 else word() for i in range(200))
+    model = toxicity.train_model([(text(i % 7 == 0).encode(), int(i % 7 == 0)) for i in range(1000)])
+    rows = [(i, text(i % 2)) for i in range(200)]
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    bound = sorted(scores[i] for i in range(0, 200, 2))[90]
+    assert sum(scores[i] > bound for i in range(1, 200, 2)) >= 95
+
+
+def test_copies_do_not_make_their_words_typical_of_toxic_texts():
+    """Made-up texts: fifty toxic texts that differ in their last word only, and fifty with an insult that is made up."""
+    rnd = random.Random(9)
+    words = lambda n: " ".join(rnd.choice(VOCABULARY) for _ in range(n)).encode()
+    copied = words(30) + b" harmless " + words(30)
+    toxic = [b" " + copied + b" %d " % i for i in range(50)] + [b" " + words(30) + b" wugglefop " + words(30) for _ in range(50)]
+    telling, ratios = toxicity.telling_runs(toxic, [b" " + words(60) + b" " for _ in range(500)])
+    assert toxicity.fragments(copied, telling, ratios) == []
+    assert any(b"wuggle" in fragment for fragment in toxicity.fragments(toxic[-1], telling, ratios))
+
+
 def test_mix_does_not_depend_on_partitions(docs):
     first = {tuple(r) for r in mixing.mix_in_order(docs).collect()}
     assert {tuple(r) for r in mixing.mix_in_order(docs.repartition(2)).collect()} == first
