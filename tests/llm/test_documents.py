@@ -283,6 +283,23 @@ def test_fingerprints(docs, empty):
     assert simhash.fingerprint_texts(empty, ["doc_id"]).count() == 0
 
 
+def test_fingerprints_of_odd_rows(spark):
+    """Made-up texts without words, shorter and longer than a term, and keys that are NULL or come twice."""
+    words = "one two three four five six seven"
+    rows = [(1, None), (2, " \t\n"), (3, "one"), (4, "one two three\tfour"), (5, words), (6, f"{words} " * 3), (None, words[:23]),
+            (7, "one two three"), (7, "a b c d e f g h"), (7, None), (8, words[24:]), (8, words[24:])]
+    found = simhash.fingerprint_texts(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"])
+    assert {r.doc_id: r.print for r in found.select("doc_id", simhash.as_text(F.col("high"), F.col("low")).alias("print")).collect()} == {
+        None: "9214a1ed0a7313dec039404a561fe9c4", 1: "0" * 32, 2: "0" * 32, 3: "85243f34b631494a0f1ce9d63941fbab",
+        4: "1817dc1667ede4c80e20b3c0ab68c297", 5: "c00428e54c31735cc2a46150573da9c0", 6: "c40008e14e45f25ec0ae69c0175507c1",
+        7: "8bb9d09ecafef9ea46a19d9922678395", 8: "9d0e18cbbe951050418f0f1cea8274e4"}
+
+
+def test_fingerprints_cut_a_text_into_words_once(docs):
+    plan = simhash.fingerprint_texts(docs, ["doc_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_near_copies_are_found(spark):
     """Made-up texts, each with a copy in which three words far apart are changed."""
     rnd = random.Random(5)

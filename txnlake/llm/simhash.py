@@ -29,25 +29,26 @@ BLOCKS = 9
 HALVES = ("high", "low")
 
 
-def runs(words: Column, length: int) -> Column:
-    """Hashes of all runs of ``length`` items of an array of hashes, built by joining runs
-    of half the length."""
+def runs(words: Column, length: int, start: Column) -> Column:
+    """Hash of the run of ``length`` items from place ``start`` of an array of hashes, built by
+    joining runs of half the length."""
     if length == 1:
-        return words
+        return F.get(words, start)
     half = length // 2
-    short = runs(words, half)
-    n = F.greatest(F.size(words) - (length - 1), F.lit(0))
-    joined = F.zip_with(F.slice(short, F.lit(1), n), F.slice(short, F.lit(half + 1), n), lambda a, b: F.xxhash64(a, b))
-    if length % 2:
-        joined = F.zip_with(joined, F.slice(words, F.lit(length), n), lambda a, b: F.xxhash64(a, b))
-    return joined
+    joined = F.xxhash64(runs(words, half, start), runs(words, half, start + half))
+    return F.xxhash64(joined, F.get(words, start + (length - 1))) if length % 2 else joined
 
 
-def term_hashes(text: Column, length: int = TERM_WORDS) -> Column:
-    """Hashes of a text's terms; a text of fewer words is one term, one without words none."""
-    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
-    whole = F.filter(F.array(F.when(F.size(words) > 0, F.xxhash64(words))), lambda h: h.isNotNull())
-    return F.when(F.size(words) < length, whole).otherwise(runs(words, length))
+def term_hashes(texts: DataFrame, keys: Sequence[str], length: int = TERM_WORDS) -> DataFrame:
+    """``keys`` and ``high``, the hash of a term, for every term of ``text``.
+
+    A text of fewer words is one term; one without words has a single row without a hash.
+    Every term refers to the words several times, so these are hashed in a projection of their own.
+    """
+    hashed = texts.select(*keys, F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)).alias("_words"))
+    words, n = F.col("_words"), F.size("_words")
+    return (hashed.select("*", F.explode(F.sequence(F.lit(0), F.greatest(n - length, F.lit(0)))).alias("_start"))
+                  .select(*keys, F.when(n >= length, runs(words, length, F.col("_start"))).when(n > 0, F.xxhash64(words)).alias("high")))
 
 
 def fingerprint_texts(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,8 +58,7 @@ def fingerprint_texts(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     blank texts have the fingerprint 0.
     """
     pair = F.lit((1 << 32) + 1)
-    terms = (texts.select(*keys, F.explode_outer(term_hashes(F.col("text"))).alias("high"))
-                  .withColumn("low", F.when(F.col("high").isNotNull(), F.xxhash64(F.lit(1), "high"))))
+    terms = term_hashes(texts, keys).withColumn("low", F.when(F.col("high").isNotNull(), F.xxhash64(F.lit(1), "high")))
     votes = terms.groupBy(*keys).agg(
         F.count("high").alias("_n"),
         *[F.coalesce(F.sum(F.shiftrightunsigned(half, bit).bitwiseAND(pair)), F.lit(0)).alias(f"_{half}{bit}")
